@@ -341,14 +341,26 @@ FROM dim_c GROUP BY customer_id HAVING count(*) > 1
 """
 
 COLUMN_CHECKS_SQL = """
-WITH pairs AS (
-    UNPIVOT INCLUDE NULLS (SELECT transaction, CAST(order_date AS VARCHAR) AS order_date,
-                    CAST(customer_id AS VARCHAR) AS customer_id, customer_name, country,
-                    CAST(product_id AS VARCHAR) AS product_id, product_category,
-                    CAST(quantity AS VARCHAR) AS quantity, CAST(price AS VARCHAR) AS price,
-                    payment_method, order_status
-             FROM raw_orders)
-    ON COLUMNS(*) INTO NAME column_name VALUE value
+WITH texts AS (
+    SELECT transaction, CAST(order_date AS VARCHAR) AS order_date,
+           CAST(customer_id AS VARCHAR) AS customer_id, customer_name, country,
+           CAST(product_id AS VARCHAR) AS product_id, product_category,
+           CAST(quantity AS VARCHAR) AS quantity, CAST(price AS VARCHAR) AS price,
+           payment_method, order_status
+    FROM raw_orders
+),
+pairs AS (
+    SELECT 'transaction' AS column_name, transaction AS value FROM texts
+    UNION ALL SELECT 'order_date' AS column_name, order_date AS value FROM texts
+    UNION ALL SELECT 'customer_id' AS column_name, customer_id AS value FROM texts
+    UNION ALL SELECT 'customer_name' AS column_name, customer_name AS value FROM texts
+    UNION ALL SELECT 'country' AS column_name, country AS value FROM texts
+    UNION ALL SELECT 'product_id' AS column_name, product_id AS value FROM texts
+    UNION ALL SELECT 'product_category' AS column_name, product_category AS value FROM texts
+    UNION ALL SELECT 'quantity' AS column_name, quantity AS value FROM texts
+    UNION ALL SELECT 'price' AS column_name, price AS value FROM texts
+    UNION ALL SELECT 'payment_method' AS column_name, payment_method AS value FROM texts
+    UNION ALL SELECT 'order_status' AS column_name, order_status AS value FROM texts
 ),
 counts AS (SELECT column_name, value, count(*) AS n FROM pairs GROUP BY ALL),
 per_column AS (

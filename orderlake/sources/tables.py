@@ -109,17 +109,20 @@ class VersionedTable:
 
 
 def replace_table(df: DataFrame, name: str, *, bucket_by: tuple[int, str] | None = None,
-                  sort_by: list[str] | None = None) -> DataFrame:
+                  sort_by: list[str] | None = None, path: str | None = None) -> DataFrame:
     """Rebuild catalog table ``name`` from ``df``, replacing it only on success.
 
     The rows are written under a temporary name first; the old table is dropped
     and the new one renamed into place only after that write has finished.
     Parquet tables cannot overwrite a table that the query itself reads, which
-    the temporary name also avoids.
+    the temporary name also avoids.  With ``path`` the table's files live in
+    a folder of their own below it (an external table on shared storage).
     """
     spark = df.sparkSession
     tmp = f"{name}__build_{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("overwrite").format("parquet").option("compression", "zstd")
+    if path is not None:
+        writer = writer.option("path", f"{path.rstrip('/')}/{tmp}")
     if bucket_by is not None:
         writer = writer.bucketBy(bucket_by[0], bucket_by[1])
         if sort_by:
