@@ -387,3 +387,127 @@ SELECT s.line_no, s.transaction FROM source_orders s
 WHERE s.transaction IS NOT NULL AND s.transaction <> ''
   AND NOT EXISTS (SELECT 1 FROM raw_orders r WHERE r.transaction = s.transaction)
 """
+
+# ---- the topic, landed files and the source file ----
+
+_FIELDS = ["transaction", "order_date", "customer_id", "customer_name", "country", "product_id",
+           "product_category", "quantity", "price", "payment_method", "order_status"]
+_IS_OBJECT = "(json_type(TRY_CAST(value AS JSON)) = 'OBJECT')"
+
+DECODE_ORDER_MESSAGES_SQL = f"""
+SELECT msg_id, coalesce({_IS_OBJECT}, false) AS ok,
+""" + ",\n".join(
+    f"       CASE WHEN {_IS_OBJECT} THEN TRY_CAST(value AS JSON) ->> '{f}' END AS {f}" for f in _FIELDS
+) + """
+FROM order_messages WHERE error IS NULL
+"""
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT value, CAST(count(*) AS BIGINT) AS copies, min(msg_id) AS first_msg_id, max(msg_id) AS last_msg_id
+FROM order_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1
+"""
+
+MESSAGE_ARRIVAL_LAG_SQL = f"""
+WITH ok AS (
+    SELECT broker_ts, TRY_CAST(value AS JSON) ->> 'order_date' AS order_date
+    FROM order_messages WHERE error IS NULL AND {_IS_OBJECT}
+)
+SELECT CAST(date_diff('day', CAST(strptime(order_date, '%Y-%m-%d') AS DATE), CAST(broker_ts AS DATE)) AS INTEGER)
+           AS lag_days,
+       CAST(count(*) AS BIGINT) AS messages
+FROM ok
+WHERE regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL
+GROUP BY 1
+"""
+
+LANDING_LAYOUT_SQL = """
+SELECT file_key, CAST(year(written_at) AS INTEGER) AS year, CAST(month(written_at) AS INTEGER) AS month,
+       CAST(day(written_at) AS INTEGER) AS day, batch_no,
+       strftime(written_at, 'year_%Y_month_%m_day_%d_batch_%Y%m%d_%H%M%S_') || lpad(CAST(batch_no AS VARCHAR), 4, '0')
+           AS label
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY CAST(written_at AS DATE) ORDER BY written_at, file_key) - 1
+                     AS INTEGER) AS batch_no
+      FROM landed_files)
+"""
+
+REPLAYED_LANDED_FILES_SQL = """
+SELECT f.file_key, first.file_key AS original_key
+FROM landed_files f
+JOIN (SELECT body, arg_min(file_key, (written_at, file_key)) AS file_key FROM landed_files GROUP BY body) first
+  ON f.body = first.body
+WHERE f.file_key <> first.file_key
+"""
+
+OFFSET_SLICE_SQL = """
+SELECT line_no, CAST(16 + count(*) OVER () AS BIGINT) AS next_offset, transaction, order_date, customer_id,
+       customer_name, country, product_id, product_category, quantity, price, payment_method, order_status
+FROM (SELECT * FROM source_orders ORDER BY line_no LIMIT 8 OFFSET 16)
+"""
+
+DRAIN_SOURCE_IN_SLICES_SQL = """
+SELECT slice_no, CAST(count(*) AS INTEGER) AS rows, min(line_no) AS first_line_no, max(line_no) AS last_line_no,
+       max(pos) AS next_offset
+FROM (SELECT line_no, row_number() OVER (ORDER BY line_no) AS pos,
+             CAST((row_number() OVER (ORDER BY line_no) - 1) // 8 AS BIGINT) AS slice_no
+      FROM source_orders)
+GROUP BY slice_no
+"""
+
+_RULES = {
+    "order_date": "regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(v, '%Y-%m-%d') IS NOT NULL",
+    "customer_id": "regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL",
+    "product_id": "regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL",
+    "quantity": "regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL",
+    "price": "regexp_full_match(v, '-?[0-9]{0,8}([.][0-9]{0,2})?') AND regexp_matches(v, '[0-9]')",
+    "transaction": "octet_length(encode(v)) <= 20",
+    "order_status": "octet_length(encode(v)) <= 20",
+    "customer_name": "octet_length(encode(v)) <= 100",
+    "country": "octet_length(encode(v)) <= 50",
+    "product_category": "octet_length(encode(v)) <= 50",
+    "payment_method": "octet_length(encode(v)) <= 50",
+}
+
+SOURCE_FIELD_ERRORS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS column_name,
+       CAST(count(*) FILTER (WHERE v IS NULL OR v = '') AS BIGINT) AS empty_values,
+       CAST(count(*) FILTER (WHERE v IS NOT NULL AND v <> '' AND NOT coalesce({_RULES[f]}, false)) AS BIGINT)
+           AS bad_values
+FROM (SELECT {f} AS v FROM source_orders)"""
+    for f in _FIELDS
+)
+
+# ---- silver maintenance and layer builds ----
+
+_TIE_BREAK = """order_date DESC, customer_id DESC NULLS LAST, customer_name DESC NULLS LAST,
+                 country DESC NULLS LAST, product_id DESC NULLS LAST, product_category DESC NULLS LAST,
+                 quantity DESC NULLS LAST, price DESC NULLS LAST, payment_method DESC NULLS LAST,
+                 order_status DESC NULLS LAST"""
+
+INCREMENTAL_SILVER_UPSERT_SQL = LAYERS_CTE + f"""
+, combined AS (
+    SELECT transaction, order_date, customer_id, customer_name, country, product_id, product_category,
+           quantity, price, payment_method, order_status FROM orders_current
+    UNION ALL
+    SELECT * FROM kept
+)
+SELECT transaction, order_date, customer_id, customer_name, country, product_id, product_category,
+       quantity, price, payment_method, order_status, CAST(1 AS INTEGER) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction ORDER BY {_TIE_BREAK}) AS r FROM combined)
+WHERE r = 1
+"""
+
+INSERT_UNSEEN_TRANSACTIONS_SQL = LAYERS_CTE + """
+SELECT * FROM silver s
+WHERE NOT EXISTS (SELECT 1 FROM orders_current c WHERE c.transaction IS NOT DISTINCT FROM s.transaction)
+"""
+
+WRITE_BUCKETED_GOLD_SQL = FCT_ORDER_SQL
+
+BUILD_LAYERS_SQL = LAYERS_CTE + """
+SELECT 'bronze_orders' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM raw_orders
+UNION ALL SELECT 'silver_orders', count(*) FROM silver
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_c
+UNION ALL SELECT 'dim_product', count(*) FROM dim_p
+UNION ALL SELECT 'fct_order', count(*) FROM fct
+"""

@@ -72,3 +72,25 @@ def test_query_matches_reference_sql(spark, folder, query, sql, ordered):
     actual = query(spark, data_dir).collect()
     expected = duck(data_dir).execute(sql).fetchall()
     assert_same_rows([tuple(r) for r in actual], expected, ordered=ordered)
+
+
+STATEFUL_CASES = [
+    ("incremental_silver_upsert", S.INCREMENTAL_SILVER_UPSERT_SQL),
+    ("insert_unseen_transactions", S.INSERT_UNSEEN_TRANSACTIONS_SQL),
+    ("write_bucketed_gold", S.WRITE_BUCKETED_GOLD_SQL),
+    ("build_layers_counts", S.BUILD_LAYERS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,sql", STATEFUL_CASES, ids=[c[0] for c in STATEFUL_CASES])
+def test_table_writing_query_matches_reference_sql(spark, folder, name, sql):
+    import os
+
+    from orderlake.jobs import streams
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    actual = getattr(streams, name)(spark, data_dir).collect()
+    expected = duck(data_dir).execute(sql).fetchall()
+    assert_same_rows([tuple(r) for r in actual], expected)
