@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.sequence import with_position
-from orderlake.session import new_run_dir
+from orderlake.session import new_run_dir, use_utc
 from orderlake.sources import landing, messages, source_file
 from orderlake.sources.landed_diagnostics import replayed_files
 from orderlake.sources.tables import read_table
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landed_files")
+    return read_table(use_utc(spark), data_dir, "landed_files")
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_messages")
+    return read_table(use_utc(spark), data_dir, "order_messages")
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "source_orders")
+    return read_table(use_utc(spark), data_dir, "source_orders")
 
 
 def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:

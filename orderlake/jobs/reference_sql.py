@@ -511,3 +511,19 @@ UNION ALL SELECT 'dim_customer', count(*) FROM dim_c
 UNION ALL SELECT 'dim_product', count(*) FROM dim_p
 UNION ALL SELECT 'fct_order', count(*) FROM fct
 """
+
+# ---- further reports ----
+
+REVENUE_BY_LATEST_COUNTRY_SQL = LAYERS_CTE + f"""
+SELECT country, {_REVENUE} AS revenue, {_ORDERS} AS orders FROM star
+GROUP BY country ORDER BY revenue DESC NULLS LAST, country NULLS LAST
+"""
+
+MONTHLY_REPEAT_CUSTOMERS_SQL = LAYERS_CTE + f"""
+SELECT month, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE orders >= 2) AS BIGINT) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE orders >= 2) AS DOUBLE) / count(*) AS repeat_share
+FROM (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, customer_id, {_ORDERS} AS orders
+      FROM fct GROUP BY ALL)
+GROUP BY month ORDER BY month
+"""

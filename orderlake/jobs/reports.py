@@ -14,14 +14,21 @@ from orderlake.operators import diagnostics, quality, reports
 from orderlake.operators.cleanse import bronze
 from orderlake.operators.layers import Layers, layers_from_raw
 from orderlake.operators.star import join_customer, join_product, orders_in_country
+from orderlake.plans.layers import BuiltLayers, build_layers, gate
 from orderlake.schemas import DEFAULT_AS_OF
+from orderlake.session import new_run_dir, use_utc
 from orderlake.sources.tables import as_view, read_table
 
 AS_OF = DEFAULT_AS_OF
 
 
 def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_orders")
+    return read_table(use_utc(spark), data_dir, "raw_orders")
+
+
+def _published(spark: SparkSession, data_dir: str, gold_tables: tuple[str, ...]) -> BuiltLayers:
+    """Write silver once below the shared folder and build the named gold tables from it."""
+    return build_layers(spark, raw_orders(spark, data_dir), new_run_dir(spark, "layers"), AS_OF, "v1", gold_tables)
 
 
 def _layers(spark: SparkSession, data_dir: str) -> Layers:
@@ -34,19 +41,21 @@ def bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).silver
+    """Silver, written as a table and read back."""
+    return _published(spark, data_dir, ()).silver
 
 
 def fct_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).fct_order
+    """The order fact, built from written silver and published as a gold table."""
+    return _published(spark, data_dir, ("fct_order",)).gold["fct_order"]
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).dim_customer
+    return _published(spark, data_dir, ("dim_customer",)).gold["dim_customer"]
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).dim_product
+    return _published(spark, data_dir, ("dim_product",)).gold["dim_product"]
 
 
 def dim_customer_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,14 +216,13 @@ def column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold checks over gold built in-plan; use ``plans.layers`` to gate a real build."""
-    lay = _layers(spark, data_dir)
-    return quality.quality_report(lay.fct_order, lay.dim_customer)
+    """Publish gold, then run the gate on it; the report is returned (the gate would fail the run)."""
+    return gate(_published(spark, data_dir, ("dim_customer", "fct_order")), fail=False)
 
 
 def quality_gate_with_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    lay = _layers(spark, data_dir)
-    return quality.quality_report_with_threshold(lay.fct_order, lay.dim_customer, threshold=0.05)
+    """As the gate, tolerating up to 5% of customer rows with country 'unknown'."""
+    return gate(_published(spark, data_dir, ("dim_customer", "fct_order")), fail=False, unknown_share=0.05)
 
 
 def duplicate_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,3 +249,11 @@ def reconcile_source_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.reconcile_source_to_raw(
         read_table(spark, data_dir, "source_orders"), raw_orders(spark, data_dir)
     )
+
+
+def revenue_by_latest_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_by_latest_country(_layers(spark, data_dir).star)
+
+
+def monthly_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_repeat_customers(_layers(spark, data_dir).fct_order)

@@ -18,14 +18,14 @@ from orderlake.plans.gold_layout import write_bucketed_fact
 from orderlake.plans.increment import PipelinePaths, run_increment
 from orderlake.plans.layers import build_layers
 from orderlake.plans.upsert import unseen_transactions, upsert_silver
-from orderlake.session import new_run_dir
+from orderlake.session import new_run_dir, use_utc
 from orderlake.sources.tables import VersionedTable, read_table
 from orderlake.streaming import landing, silver
 from orderlake.streaming.topic import subscribe_files
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return subscribe_files(spark, os.path.join(data_dir, "order_messages.parquet"))
+    return subscribe_files(use_utc(spark), os.path.join(data_dir, "order_messages.parquet"))
 
 
 def land_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,8 @@ def batch_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     The topic's whole history is replayed by broker receipt time, so every
     window is closed; on a live stream the same function runs with a watermark.
     """
-    return landing.arrival_batches(read_table(spark, data_dir, "order_messages"), "30 seconds", max_rows=8)
+    messages = read_table(use_utc(spark), data_dir, "order_messages")
+    return landing.arrival_batches(messages, "30 seconds", max_rows=8)
 
 
 def _silver_stream(spark: SparkSession, data_dir: str) -> str:
@@ -97,25 +98,25 @@ def streaming_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_layers_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "layers")
-    built = build_layers(spark, read_table(spark, data_dir, "raw_orders"), run_dir, AS_OF, "v1")
+    built = build_layers(spark, read_table(use_utc(spark), data_dir, "raw_orders"), run_dir, AS_OF, "v1")
     return built.row_counts()
 
 
 def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge raw_orders into orders_current and publish the result as a new silver version."""
     table = VersionedTable(spark, f"{new_run_dir(spark, 'silver-upsert')}/silver_orders")
-    current = read_table(spark, data_dir, "orders_current")
-    merged = upsert_silver(current, read_table(spark, data_dir, "raw_orders"), AS_OF)
+    current = read_table(use_utc(spark), data_dir, "orders_current")
+    merged = upsert_silver(current, read_table(use_utc(spark), data_dir, "raw_orders"), AS_OF)
     return table.publish(merged, "merged")
 
 
 def insert_unseen_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append to a copy of orders_current the silver rows of unseen transactions; return those rows."""
     run_dir = new_run_dir(spark, "silver-insert")
-    current = read_table(spark, data_dir, "orders_current")
+    current = read_table(use_utc(spark), data_dir, "orders_current")
     current.write.parquet(f"{run_dir}/silver_orders")
     new_rows = unseen_transactions(
-        spark.read.parquet(f"{run_dir}/silver_orders"), read_table(spark, data_dir, "raw_orders"), AS_OF
+        spark.read.parquet(f"{run_dir}/silver_orders"), read_table(use_utc(spark), data_dir, "raw_orders"), AS_OF
     )
     new_rows.write.mode("overwrite").parquet(f"{run_dir}/appended")
     appended = spark.read.parquet(f"{run_dir}/appended")
@@ -125,14 +126,14 @@ def insert_unseen_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_bucketed_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "bucketed-gold")
-    fct = layers_from_raw(read_table(spark, data_dir, "raw_orders"), AS_OF).fct_order
+    fct = layers_from_raw(read_table(use_utc(spark), data_dir, "raw_orders"), AS_OF).fct_order
     return write_bucketed_fact(fct, "fct_order_bucketed", f"{run_dir}/tables", buckets=8)
 
 
 def run_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three daily increments over the source file (the last finds nothing new); the final fact."""
     paths = PipelinePaths(new_run_dir(spark, "pipeline"))
-    source = read_table(spark, data_dir, "source_orders")
+    source = read_table(use_utc(spark), data_dir, "source_orders")
     total = source.count()
     half_slices = max(1, (total // 8) // 2)
     result = None

@@ -257,3 +257,28 @@ def monthly_revenue_by_country_category(star_rows: DataFrame) -> DataFrame:
     return star_rows.groupBy(
         F.trunc("order_date", "month").alias("month"), "country", "product_category"
     ).agg(total_revenue().alias("revenue"), total_orders().alias("orders"), total_quantity().alias("units"))
+
+
+def revenue_by_latest_country(star_rows: DataFrame) -> DataFrame:
+    """Revenue and distinct orders per country, each order counted once under its customer's latest country."""
+    return (
+        star_rows.groupBy("country")
+        .agg(total_revenue().alias("revenue"), total_orders().alias("orders"))
+        .orderBy(F.col("revenue").desc_nulls_last(), F.col("country").asc_nulls_last())
+    )
+
+
+def monthly_repeat_customers(fct: DataFrame) -> DataFrame:
+    """Per month: ordering customers, those with two or more orders, and their share."""
+    per_customer = fct.groupBy(F.trunc("order_date", "month").alias("month"), "customer_id").agg(
+        total_orders().alias("_orders")
+    )
+    return (
+        per_customer.groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if(F.col("_orders") >= 2).alias("repeat_customers"),
+        )
+        .withColumn("repeat_share", (F.col("repeat_customers") / F.col("customers")).cast("double"))
+        .orderBy("month")
+    )

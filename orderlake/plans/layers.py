@@ -43,20 +43,35 @@ def build_layers(
     root: str,
     as_of: str | date | None,
     version: str,
+    gold_tables: tuple[str, ...] = GOLD_TABLES,
 ) -> BuiltLayers:
-    """Publish bronze as a view over ``raw``, write silver, then build gold from it."""
+    """Publish bronze as a view over ``raw``, write silver, then build gold from it.
+
+    ``gold_tables`` limits the gold tables rebuilt (all three by default).
+    """
     bronze_view = as_view(bronze(raw), "bronze_orders")
     silver_table = VersionedTable(spark, f"{root}/silver_orders").publish(silver(bronze_view, as_of), version)
     builders = {"dim_customer": dim_customer, "dim_product": dim_product, "fct_order": fct_order}
     gold = {}
-    for name in GOLD_TABLES:
+    for name in gold_tables:
         gold[name] = VersionedTable(spark, f"{root}/{name}").publish(builders[name](silver_table), version)
     return BuiltLayers(bronze_view, silver_table, gold)
 
 
-def gate(layers: BuiltLayers, fail: bool = True) -> DataFrame:
-    """Run the three checks on the written gold; raise on the first failure when ``fail``."""
-    report = quality.quality_report(layers.gold["fct_order"], layers.gold["dim_customer"])
+def gate(layers: BuiltLayers, fail: bool = True, unknown_share: float | None = None) -> DataFrame:
+    """Run the three checks on the written gold; raise on the first failure when ``fail``.
+
+    The report is computed once and returned (from a small written copy) even
+    when the gate raises; ``unknown_share`` tolerates that share of customer
+    rows with country 'unknown'.
+    """
+    fct, customers = layers.gold["fct_order"], layers.gold["dim_customer"]
+    if unknown_share is None:
+        report = quality.quality_report(fct, customers)
+    else:
+        report = quality.quality_report_with_threshold(fct, customers, unknown_share)
+    rows = [tuple(r) for r in report.collect()]
+    report = layers.silver.sparkSession.createDataFrame(rows, quality.REPORT_SCHEMA)
     if fail:
         quality.enforce(report)
     return report

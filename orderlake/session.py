@@ -27,6 +27,13 @@ def build_session(master: str | None = None, app_name: str = "orderlake", **conf
     return spark
 
 
+def use_utc(spark: SparkSession) -> SparkSession:
+    """Pin the session time zone to UTC: every date and time of the pipeline is UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -58,6 +58,8 @@ CASES = [
     (J.customer_dimension_conflicts, S.CUSTOMER_DIMENSION_CONFLICTS_SQL, False),
     (J.column_checks, S.COLUMN_CHECKS_SQL, False),
     (J.reconcile_source_to_raw, S.RECONCILE_SOURCE_TO_RAW_SQL, False),
+    (J.revenue_by_latest_country, S.REVENUE_BY_LATEST_COUNTRY_SQL, True),
+    (J.monthly_repeat_customers, S.MONTHLY_REPEAT_CUSTOMERS_SQL, True),
 ]
 
 
