@@ -27,7 +27,7 @@ def test_no_python_in_the_plan(spark, small_dir, query):
 
 
 def test_filters_reach_the_scan(spark, small_dir):
-    plan = _plan(reports.silver_orders(spark, small_dir))
+    plan = _plan(reports.daily_revenue(spark, small_dir))
     assert "PushedFilters: [IsNotNull(customer_id)" in plan or "IsNotNull(customer_id)" in plan
     assert "LessThanOrEqual(order_date,2024-12-31)" in plan
 
@@ -38,12 +38,12 @@ def test_columns_are_pruned(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [reports.silver_orders, reports.daily_status_mix, reports.customer_order_summary, ingest.landing_layout]
+    "query", [reports.daily_revenue, reports.daily_status_mix, reports.customer_order_summary, ingest.landing_layout]
 )
 def test_no_single_partition_exchange(spark, small_dir, query):
     assert "SinglePartition" not in _plan(query(spark, small_dir))
 
 
 def test_dedupe_combines_before_the_shuffle(spark, small_dir):
-    plan = _plan(reports.silver_orders(spark, small_dir))
+    plan = _plan(reports.daily_revenue(spark, small_dir))
     assert "partial_max" in plan
