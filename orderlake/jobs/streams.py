@@ -36,10 +36,11 @@ def land_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_landing_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start landing, stop it at once (possibly mid-write), restart twice from the checkpoint."""
+    """Start landing, stop it while its first batch is being written, restart twice from the checkpoint."""
     run_dir = new_run_dir(spark, "resume")
     out, ckpt = f"{run_dir}/landing", f"{run_dir}/_checkpoints"
     first = landing.land(_topic(spark, data_dir), out, ckpt, interval="1 second")
+    landing.wait_for_planned_batch(spark, f"{ckpt}/landing", 0)
     first.stop()
     for _ in range(2):
         landing.land(_topic(spark, data_dir), out, ckpt).await_done()

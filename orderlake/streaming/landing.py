@@ -117,6 +117,21 @@ def land(
     return LandingRun(landing_path, quarantine_path, [land_query, quarantine_query])
 
 
+def wait_for_planned_batch(spark: SparkSession, checkpoint: str, batch_id: int, timeout_s: float = 120.0) -> None:
+    """Block until the query with this checkpoint has logged the offsets of ``batch_id``.
+
+    From then on the batch is being written; stopping the query there is the
+    interesting case for recovery (a batch planned but not committed).
+    """
+    path = f"{checkpoint.rstrip('/')}/offsets/{batch_id}"
+    deadline = time.monotonic() + timeout_s
+    fs, jpath, _ = _jvm_fs(spark, path)
+    while not fs.exists(jpath):
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"batch {batch_id} was not planned within {timeout_s} s")
+        time.sleep(0.05)
+
+
 def read_landed(spark: SparkSession, landing_path: str) -> DataFrame:
     """The landed records read back (only committed batches), as text fields."""
     return spark.read.schema(WIRE_SCHEMA).options(**CSV_READ_OPTIONS).csv(landing_path).select(*ORDER_FIELDS)
