@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators.sequence import with_position
 from orderlake.session import new_run_dir, use_utc
 from orderlake.sources import landing, messages, source_file
 from orderlake.sources.landed_diagnostics import replayed_files
@@ -93,7 +92,3 @@ def publish_source_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     source_file.publish(source, f"{run_dir}/topic", cursor, n=8)
     source_file.publish(source, f"{run_dir}/topic", cursor, n=8)
     return spark.read.parquet(f"{run_dir}/topic").select("line_no", "slice_no", "value")
-
-
-def source_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_position(_source(spark, data_dir), "line_no")

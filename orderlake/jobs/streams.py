@@ -28,9 +28,16 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscribe_files(use_utc(spark), os.path.join(data_dir, "order_messages.parquet"))
 
 
+def _spread(spark: SparkSession) -> int:
+    # The topic table is one file, hence one input partition; spread the small files' writes.
+    return spark.sparkContext.defaultParallelism
+
+
 def land_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "land")
-    run = landing.land(_topic(spark, data_dir), f"{run_dir}/landing", f"{run_dir}/_checkpoints")
+    run = landing.land(
+        _topic(spark, data_dir), f"{run_dir}/landing", f"{run_dir}/_checkpoints", spread=_spread(spark)
+    )
     run.await_done()
     return landing.read_landed(spark, f"{run_dir}/landing")
 
@@ -39,11 +46,11 @@ def resume_landing_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start landing, stop it while its first batch is being written, restart twice from the checkpoint."""
     run_dir = new_run_dir(spark, "resume")
     out, ckpt = f"{run_dir}/landing", f"{run_dir}/_checkpoints"
-    first = landing.land(_topic(spark, data_dir), out, ckpt, interval="1 second")
+    first = landing.land(_topic(spark, data_dir), out, ckpt, interval="1 second", spread=_spread(spark))
     landing.wait_for_planned_batch(spark, f"{ckpt}/landing", 0)
     first.stop()
     for _ in range(2):
-        landing.land(_topic(spark, data_dir), out, ckpt).await_done()
+        landing.land(_topic(spark, data_dir), out, ckpt, spread=_spread(spark)).await_done()
     return landing.read_landed(spark, out)
 
 
@@ -55,7 +62,12 @@ def _fail_twice(batch_id: int, attempt: int) -> bool:
 def retry_failed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "retry")
     query = landing.land_with_retry(
-        _topic(spark, data_dir), f"{run_dir}/out", f"{run_dir}/_checkpoint", attempts=3, fail=_fail_twice
+        _topic(spark, data_dir),
+        f"{run_dir}/out",
+        f"{run_dir}/_checkpoint",
+        attempts=3,
+        fail=_fail_twice,
+        spread=_spread(spark),
     )
     query.awaitTermination()
     return landing.read_retry_output(spark, f"{run_dir}/out")
@@ -63,7 +75,9 @@ def retry_failed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "batch-metrics")
-    query = landing.land_with_retry(_topic(spark, data_dir), f"{run_dir}/out", f"{run_dir}/_checkpoint")
+    query = landing.land_with_retry(
+        _topic(spark, data_dir), f"{run_dir}/out", f"{run_dir}/_checkpoint", spread=_spread(spark)
+    )
     query.awaitTermination()
     return landing.read_batch_metrics(spark, f"{run_dir}/out")
 
@@ -139,5 +153,14 @@ def run_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     half_slices = max(1, (total // 8) // 2)
     result = None
     for max_slices in (half_slices, None, None):
-        result = run_increment(spark, source, paths, AS_OF, slice_size=8, max_slices=max_slices, fail_on_gate=False)
+        result = run_increment(
+            spark,
+            source,
+            paths,
+            AS_OF,
+            slice_size=8,
+            max_slices=max_slices,
+            fail_on_gate=False,
+            landing_spread=_spread(spark),
+        )
     return result.layers.gold["fct_order"]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans.layers import BuiltLayers, build_layers, gate
-from orderlake.sources.landing import RawTable, read_landed_dir
+from orderlake.sources.landing import RawTable
 from orderlake.sources.source_file import Cursor, publish
 from orderlake.streaming.landing import land, landed_files
 
@@ -77,18 +77,15 @@ def run_increment(
     max_slices: int | None = 1,
     max_rows_per_file: int = 8,
     fail_on_gate: bool = True,
+    landing_spread: int | None = None,
 ) -> IncrementResult:
     """Carry the next ``max_slices`` slices of ``source`` through the whole pipeline."""
     sent = publish(source, paths.topic, Cursor(spark, paths.cursor), n=slice_size, max_slices=max_slices)
     messages = _topic_stream(spark, paths.topic)
-    run = land(messages, paths.landing, paths.landing_checkpoint, max_rows=max_rows_per_file)
+    run = land(messages, paths.landing, paths.landing_checkpoint, max_rows=max_rows_per_file, spread=landing_spread)
     run.await_done()
-    files = landed_files(spark, paths.landing)
     raw = RawTable(spark, paths.raw).ensure()
-    if files:
-        loaded = raw.load(read_landed_dir(spark, files), only_new=True)
-    else:
-        loaded = {"files": 0, "rows": 0, "rejected": 0}
+    loaded = raw.load_paths(landed_files(spark, paths.landing))
     version = f"build-{uuid.uuid4().hex[:12]}"
     built = build_layers(spark, raw.read(), paths.layers, as_of, version)
     report = gate(built, fail=fail_on_gate)

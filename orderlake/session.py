@@ -39,13 +39,12 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their intermediate tables, stream checkpoints and landed files
     below it, so that they survive the loss of an executor.  The setting must
-    name a folder every executor can reach.
+    name a folder every executor can reach.  Without it, the session's table
+    warehouse (also shared storage on a cluster) is used.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_orderlake_work"
     return path.rstrip("/")
 
 

@@ -24,12 +24,17 @@ from orderlake.sources.tables import path_exists
 FIELD_COUNT = "field_count"
 
 
+def canonical_key(path: Column) -> Column:
+    """One spelling per file: local paths come as ``file:///x`` or ``file:/x``."""
+    return F.regexp_replace(path, "^file:///", "file:/")
+
+
 def read_landed_dir(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every file below ``path`` (or every file of a list) as ``(file_key, written_at, body)``."""
     paths = [path] if isinstance(path, str) else path
     files = spark.read.option("recursiveFileLookup", True).text(paths, wholetext=True)
     return files.select(
-        F.col("_metadata.file_path").alias("file_key"),
+        canonical_key(F.col("_metadata.file_path")).alias("file_key"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("body"),
     )
@@ -159,6 +164,28 @@ class RawTable:
             return None
         return self.spark.read.parquet(self.manifest_path)
 
+    def new_paths(self, paths: list[str]) -> list[str]:
+        """The paths among ``paths`` that are not in the manifest yet.
+
+        Only file names are compared, before any file is read; the result is
+        the increment's new files, which are then read whole.
+        """
+        known = self.loaded_keys()
+        if known is None or not paths:
+            return list(paths)
+        listed = self.spark.createDataFrame([(p,) for p in paths], "path string")
+        listed = listed.withColumn("file_key", canonical_key(F.col("path")))
+        fresh = listed.join(known.select(canonical_key(F.col("file_key")).alias("file_key")), "file_key", "left_anti")
+        return [r["path"] for r in fresh.collect()]
+
+    def load_paths(self, paths: list[str]) -> dict[str, int]:
+        """Load the landed files at ``paths`` that were not loaded before."""
+        self.ensure()
+        fresh = self.new_paths(paths)
+        if not fresh:
+            return {"files": 0, "rows": 0, "rejected": 0}
+        return self.load(read_landed_dir(self.spark, fresh), only_new=False)
+
     def load(self, files: DataFrame, only_new: bool = True) -> dict[str, int]:
         """Append the valid records of ``files``; quarantine the rest with their file key.
 

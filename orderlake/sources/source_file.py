@@ -7,7 +7,7 @@ counts the rows already sent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.jsontext import encode_order
@@ -33,27 +33,33 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def next_slice(source: DataFrame, offset: int, n: int, order_by: str = "line_no") -> tuple[DataFrame, Column]:
-    """Rows at positions ``offset+1 .. offset+n`` by ``order_by`` and the advanced cursor.
+def offset_slice(source: DataFrame, offset: int, n: int, order_by: str = "line_no") -> DataFrame:
+    """Rows at positions ``offset+1 .. offset+n`` by ``order_by``, with the advanced cursor.
 
-    The cursor is returned as a Column (``offset`` + rows taken) so that it is
-    computed with the slice instead of by a separate job.
+    Positions are computed distributed (:func:`with_position`), so a large
+    offset costs no more than a small one.  ``next_offset`` is ``offset`` plus
+    the rows taken, the same on every row (a window over at most ``n`` rows).
     """
-    taken = source.orderBy(order_by).offset(offset).limit(n)
-    # The window spans the slice only (at most n rows).
+    taken = with_position(source, order_by).where(
+        (F.col("position") > offset) & (F.col("position") <= offset + n)
+    )
     next_offset = F.lit(offset) + F.count(F.lit(1)).over(Window.partitionBy())
-    return taken, next_offset
-
+    return taken.select(order_by, next_offset.cast("bigint").alias("next_offset"), *ORDER_FIELDS)
 
-def offset_slice(source: DataFrame, offset: int, n: int) -> DataFrame:
-    """One slice with ``next_offset`` on every row (a slice has at most ``n`` rows)."""
-    taken, next_offset = next_slice(source, offset, n)
-    return taken.select("line_no", next_offset.cast("bigint").alias("next_offset"), *ORDER_FIELDS)
 
+def slices(source: DataFrame, n: int, start: int = 0, after_line_no: int | None = None) -> DataFrame:
+    """Rows not sent yet, with their ``position`` in the whole source and ``slice_no``.
 
-def slices(source: DataFrame, n: int, start: int = 0) -> DataFrame:
-    """Every remaining row with its ``position`` and ``slice_no`` (slices of ``n`` after ``start``)."""
-    ranked = with_position(source, "line_no").where(F.col("position") > start)
+    ``start`` rows were sent before.  With ``after_line_no`` (the last line
+    sent) the unsent rows are found with a range filter that reaches the
+    Parquet scan, and only they are numbered; otherwise every row is numbered
+    and the first ``start`` are skipped.
+    """
+    if after_line_no is not None:
+        remaining = source.where(F.col("line_no") > after_line_no)
+        ranked = with_position(remaining, "line_no").withColumn("position", F.col("position") + start)
+    else:
+        ranked = with_position(source, "line_no").where(F.col("position") > start)
     return ranked.withColumn("slice_no", F.floor((F.col("position") - 1) / n).cast("bigint"))
 
 
@@ -97,18 +103,24 @@ def field_errors(source: DataFrame) -> DataFrame:
 
 
 class Cursor:
-    """The producer's saved cursor (rows already sent), kept as a small text file."""
+    """The producer's saved cursor: rows already sent and the last ``line_no`` sent.
+
+    Kept as a small text file on shared storage, replaced atomically.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def get(self) -> int:
+    def get(self) -> tuple[int, int | None]:
         text = read_text_file(self.spark, self.path)
-        return int(text) if text else 0
+        if not text:
+            return 0, None
+        sent, _, last = text.strip().partition(" ")
+        return int(sent), (int(last) if last else None)
 
-    def set(self, value: int) -> None:
-        write_text_file(self.spark, self.path, str(value))
+    def set(self, sent: int, last_line_no: int | None) -> None:
+        write_text_file(self.spark, self.path, f"{sent} {'' if last_line_no is None else last_line_no}".strip())
 
 
 def publish(
@@ -126,8 +138,8 @@ def publish(
     then does the cursor move, so a rerun resumes at the cursor and resends
     nothing.  Messages carry no key.
     """
-    start = cursor.get()
-    rows = slices(source, n, start)
+    start, last_line = cursor.get()
+    rows = slices(source, n, start, after_line_no=last_line)
     if max_slices is not None:
         rows = rows.where(F.col("position") <= start + n * max_slices)
     messages = rows.select(
@@ -137,11 +149,14 @@ def publish(
         encode_order().alias("value"),
     ).persist()
     try:
-        stats = messages.agg(F.count(F.lit(1)).alias("sent"), F.max("position").alias("last")).first()
+        stats = messages.agg(
+            F.count(F.lit(1)).alias("sent"), F.max("position").alias("last"), F.max("line_no").alias("last_line")
+        ).first()
         messages.drop("position").write.mode("append").parquet(topic_path)
     finally:
         messages.unpersist()
     sent = int(stats["sent"])
-    next_offset = int(stats["last"]) if sent else start
-    cursor.set(next_offset)
-    return {"rows_sent": sent, "next_offset": next_offset}
+    if sent:
+        cursor.set(int(stats["last"]), int(stats["last_line"]))
+        return {"rows_sent": sent, "next_offset": int(stats["last"])}
+    return {"rows_sent": 0, "next_offset": start}

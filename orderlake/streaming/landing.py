@@ -86,6 +86,7 @@ def land(
     *,
     max_rows: int = 8,
     interval: str | None = None,
+    spread: int | None = None,
 ) -> LandingRun:
     """Start landing a message stream; returns the running queries.
 
@@ -94,9 +95,16 @@ def land(
     checkpoint) with their original text.  With ``interval`` the queries run
     on a processing-time trigger (flush every interval, files of at most
     ``max_rows``); without it they drain what is available and stop.
+
+    A source with few partitions (one topic partition, one exported file)
+    writes all files of a batch from one task.  ``spread`` deals each batch
+    round-robin over that many write tasks first: one shuffle of the batch,
+    worth it when files are small and many.
     """
     decoded = decode(messages, keep=["value"])
     good = with_write_date(landing_records(decoded))
+    if spread:
+        good = good.repartition(spread)
     quarantine_path = f"{landing_path.rstrip('/')}/_quarantine"
     land_query = _trigger(
         good.writeStream.format("csv")
@@ -147,16 +155,11 @@ class DeadLettered(Exception):
 
 
 def _count_files(spark: SparkSession, path: str) -> int:
+    """Data files below ``path``, listed in one call on the JVM side (hidden files excluded)."""
     fs, jpath, _ = _jvm_fs(spark, path)
     if not fs.exists(jpath):
         return 0
-    files = fs.listFiles(jpath, True)
-    n = 0
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            n += 1
-    return n
+    return len(spark.read.format("text").load(path).inputFiles())
 
 
 def land_with_retry(
@@ -169,6 +172,7 @@ def land_with_retry(
     fail: Callable[[int, int], bool] | None = None,
     interval: str | None = None,
     backoff_seconds: float = 0.0,
+    spread: int | None = None,
 ) -> StreamingQuery:
     """Land each micro-batch with up to ``attempts`` tries, dead-lettering on the last failure.
 
@@ -178,6 +182,7 @@ def land_with_retry(
     written again rather than twice.  Per-batch counts go to
     ``<root>/_metrics/batch_id=b``.  ``fail(batch_id, attempt)`` may return
     true to make an attempt fail (failure injection for drills and tests).
+    ``spread`` is as in :func:`land`.
     """
     root = root.rstrip("/")
 
@@ -186,6 +191,8 @@ def land_with_retry(
         decoded = decode(batch, keep=["value"]).persist()
         try:
             records = landing_records(decoded)
+            if spread:
+                records = records.repartition(spread)
             destination = None
             for attempt in range(1, attempts + 1):
                 try:
