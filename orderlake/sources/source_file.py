@@ -102,6 +102,17 @@ def field_errors(source: DataFrame) -> DataFrame:
     ).select("c.*")
 
 
+def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Send ``value`` messages to a Kafka topic without a key (needs Spark's Kafka package)."""
+    (
+        messages.select(F.col("value").cast("string").alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .save()
+    )
+
+
 class Cursor:
     """The producer's saved cursor: rows already sent and the last ``line_no`` sent.
 
