@@ -13,13 +13,16 @@ Empty fields load as NULL; text is kept verbatim.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.functions import csvtext
 from orderlake.functions.rules import rule_for, typed_value
 from orderlake.schemas import ORDER_FIELDS, RAW_SCHEMA
-from orderlake.sources.tables import path_exists
+from orderlake.sources.tables import hadoop_fs, path_exists
 
 FIELD_COUNT = "field_count"
 
@@ -137,10 +140,12 @@ def accepted_rows(files: DataFrame) -> DataFrame:
 class RawTable:
     """The typed raw order table at a path, with a manifest of loaded files.
 
-    Loads append; nothing is ever replaced.  Each append is one Spark write,
-    which the output committer makes visible only when every task succeeded,
-    so a failed load leaves the table as it was.  The manifest of loaded file
-    keys is appended after the rows, and lets a load pick only new files.
+    Loads append; nothing is ever replaced.  Each load writes its rows under
+    its own ``load_id`` folder, then its rejects, and last its entries in the
+    manifest of loaded files.  The manifest entry is the commit: readers see
+    only rows of loads that reached the manifest, so a load that fails at any
+    point leaves the table as it was, and a retried load cannot double rows.
+    The manifest also lets a load pick only files not loaded before.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -152,17 +157,26 @@ class RawTable:
 
     def ensure(self) -> "RawTable":
         """Create the table if it does not exist yet."""
-        if not path_exists(self.spark, self.rows_path):
-            self.spark.createDataFrame([], RAW_SCHEMA).write.mode("append").parquet(self.rows_path)
+        for path in (self.rows_path, self.manifest_path):
+            if not path_exists(self.spark, path):
+                fs, jpath, _ = hadoop_fs(self.spark, path)
+                fs.mkdirs(jpath)
         return self
 
+    def _committed(self) -> DataFrame:
+        return self.spark.read.schema("file_key string, load_id string").parquet(self.manifest_path)
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(RAW_SCHEMA).parquet(self.rows_path)
+        """Rows of committed loads only."""
+        stored = T.StructType(RAW_SCHEMA.fields + [T.StructField("load_id", T.StringType())])
+        rows = self.spark.read.schema(stored).parquet(self.rows_path)
+        loads = self._committed().select("load_id").distinct()
+        return rows.join(loads, "load_id", "left_semi").select(*ORDER_FIELDS)
 
     def loaded_keys(self) -> DataFrame | None:
         if not path_exists(self.spark, self.manifest_path):
             return None
-        return self.spark.read.parquet(self.manifest_path)
+        return self._committed().select("file_key")
 
     def new_paths(self, paths: list[str]) -> list[str]:
         """The paths among ``paths`` that are not in the manifest yet.
@@ -197,20 +211,21 @@ class RawTable:
         todo = files
         known = self.loaded_keys()
         if only_new and known is not None:
-            todo = files.join(known.select("file_key"), "file_key", "left_anti")
+            todo = files.join(known, "file_key", "left_anti")
+        load_id = uuid.uuid4().hex
         checked = validated(records(todo)).persist()
         try:
-            good = checked.where(F.col("reason").isNull()).select(*ORDER_FIELDS)
-            bad = checked.where(F.col("reason").isNotNull()).select("file_key", "record_no", "reason", "fields")
-            good.write.mode("append").parquet(self.rows_path)
-            bad.write.mode("append").parquet(self.quarantine_path)
-            keys = todo.select("file_key").distinct()
-            keys.write.mode("append").parquet(self.manifest_path)
             stats = checked.agg(
                 F.count_distinct("file_key").alias("files"),
                 F.count_if(F.col("reason").isNull()).alias("rows"),
                 F.count_if(F.col("reason").isNotNull()).alias("rejected"),
             ).first()
+            good = checked.where(F.col("reason").isNull()).select(*ORDER_FIELDS)
+            bad = checked.where(F.col("reason").isNotNull()).select("file_key", "record_no", "reason", "fields")
+            good.write.parquet(f"{self.rows_path}/load_id={load_id}")
+            bad.write.parquet(f"{self.quarantine_path}/load_id={load_id}")
+            # The manifest entry commits the load; files without records are recorded too.
+            todo.select("file_key").distinct().write.parquet(f"{self.manifest_path}/load_id={load_id}")
         finally:
             checked.unpersist()
         return {"files": int(stats["files"]), "rows": int(stats["rows"]), "rejected": int(stats["rejected"])}

@@ -20,7 +20,8 @@ def as_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def _jvm_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, the path as a Hadoop ``Path``, and the JVM view."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,13 +29,13 @@ def _jvm_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _jvm_fs(spark, path)
+    fs, jpath, _ = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
-    fs, jpath, _ = _jvm_fs(spark, path)
+    fs, jpath, _ = hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
@@ -42,7 +43,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically (write to a hidden name, then rename)."""
-    fs, jpath, jvm = _jvm_fs(spark, path)
+    fs, jpath, jvm = hadoop_fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f"_{jpath.getName()}.{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
     try:
@@ -56,7 +57,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, jpath, jvm = _jvm_fs(spark, path)
+    fs, jpath, jvm = hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return None
     stream = fs.open(jpath)

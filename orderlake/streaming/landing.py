@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.jsontext import json_object
 from orderlake.schemas import ORDER_FIELDS, WIRE_SCHEMA
 from orderlake.sources.messages import decode, landing_records
-from orderlake.sources.tables import _jvm_fs
+from orderlake.sources.tables import hadoop_fs
 
 # CSV in Python's dialect: doubled quotes, spaces kept, header line first.
 CSV_WRITE_OPTIONS = {
@@ -133,7 +133,7 @@ def wait_for_planned_batch(spark: SparkSession, checkpoint: str, batch_id: int,
     """
     path = f"{checkpoint.rstrip('/')}/offsets/{batch_id}"
     deadline = time.monotonic() + timeout_s
-    fs, jpath, _ = _jvm_fs(spark, path)
+    fs, jpath, _ = hadoop_fs(spark, path)
     while not fs.exists(jpath):
         if time.monotonic() > deadline:
             raise TimeoutError(f"batch {batch_id} was not planned within {timeout_s} s")
@@ -156,7 +156,7 @@ class DeadLettered(Exception):
 
 def _count_files(spark: SparkSession, path: str) -> int:
     """Data files below ``path``, listed in one call on the JVM side (hidden files excluded)."""
-    fs, jpath, _ = _jvm_fs(spark, path)
+    fs, jpath, _ = hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return 0
     return len(spark.read.format("text").load(path).inputFiles())
@@ -242,7 +242,7 @@ def read_retry_output(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for destination in ("landed", "dead_letter"):
         path = f"{root}/{destination}"
-        fs, jpath, _ = _jvm_fs(spark, path)
+        fs, jpath, _ = hadoop_fs(spark, path)
         if fs.exists(jpath):
             parts.append(
                 spark.read.schema(WIRE_SCHEMA)

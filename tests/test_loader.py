@@ -82,3 +82,13 @@ def test_failed_load_leaves_raw_unchanged(spark, tmp_path):
     # Loading the same file again adds nothing: it is in the manifest.
     assert table.load(good)["rows"] == 0
     assert table.read().count() == 1
+
+
+def test_rows_of_an_unfinished_load_stay_invisible(spark, tmp_path):
+    table = landing.RawTable(spark, str(tmp_path / "raw")).ensure()
+    # Rows written by a load that stopped before its manifest entry (made-up values).
+    orphan = spark.createDataFrame(
+        [("T9", None, None, None, None, None, None, None, None, None, None)], landing.RAW_SCHEMA
+    )
+    orphan.write.parquet(f"{table.rows_path}/load_id=unfinished")
+    assert table.read().count() == 0
