@@ -56,6 +56,7 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps({
             "rows_sent": result.rows_sent,
             "next_offset": result.next_offset,
+            "messages_landed": result.messages_landed,
             "files_loaded": result.files_loaded,
             "rows_loaded": result.rows_loaded,
             "rows_rejected": result.rows_rejected,

@@ -60,6 +60,7 @@ class PipelinePaths:
 class IncrementResult:
     rows_sent: int
     next_offset: int
+    messages_landed: int
     files_loaded: int
     rows_loaded: int
     rows_rejected: int
@@ -84,6 +85,7 @@ def run_increment(
     messages = _topic_stream(spark, paths.topic)
     run = land(messages, paths.landing, paths.landing_checkpoint, max_rows=max_rows_per_file, spread=landing_spread)
     run.await_done()
+    landed = run.metrics()
     raw = RawTable(spark, paths.raw).ensure()
     loaded = raw.load_paths(landed_files(spark, paths.landing))
     version = f"build-{uuid.uuid4().hex[:12]}"
@@ -92,6 +94,7 @@ def run_increment(
     return IncrementResult(
         rows_sent=sent["rows_sent"],
         next_offset=sent["next_offset"],
+        messages_landed=landed["messages_read"],
         files_loaded=loaded["files"],
         rows_loaded=loaded["rows"],
         rows_rejected=loaded["rejected"],

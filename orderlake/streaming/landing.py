@@ -61,6 +61,7 @@ def with_write_date(records: DataFrame) -> DataFrame:
 class LandingRun:
     """The queries of one landing run and where they write."""
 
+    spark: SparkSession
     landing_path: str
     quarantine_path: str
     queries: list[StreamingQuery] = field(default_factory=list)
@@ -74,9 +75,16 @@ class LandingRun:
             q.stop()
 
     def metrics(self) -> dict[str, int]:
-        """Messages read and records landed by this run's micro-batches."""
-        landed_rows = sum(p.get("numInputRows", 0) for p in (self.queries[0].recentProgress or []))
-        return {"messages_read": int(landed_rows)}
+        """Messages read and records landed by this run, and committed files in the landing folder."""
+        progress = self.queries[0].recentProgress or []
+        read = sum(p.get("numInputRows", 0) for p in progress)
+        landed = sum((p.get("sink") or {}).get("numOutputRows", 0) or 0 for p in progress)
+        spark = self.spark
+        return {
+            "messages_read": int(read),
+            "records_landed": int(max(landed, 0)),
+            "files_total": len(landed_files(spark, self.landing_path)),
+        }
 
 
 def land(
@@ -122,7 +130,7 @@ def land(
         .outputMode("append"),
         interval,
     ).start(quarantine_path)
-    return LandingRun(landing_path, quarantine_path, [land_query, quarantine_query])
+    return LandingRun(messages.sparkSession, landing_path, quarantine_path, [land_query, quarantine_query])
 
 
 def wait_for_planned_batch(spark: SparkSession, checkpoint: str, batch_id: int, timeout_s: float = 120.0) -> None:
