@@ -412,7 +412,8 @@ WITH ok AS (
     SELECT broker_ts, TRY_CAST(value AS JSON) ->> 'order_date' AS order_date
     FROM order_messages WHERE error IS NULL AND {_IS_OBJECT}
 )
-SELECT CAST(date_diff('day', CAST(strptime(order_date, '%Y-%m-%d') AS DATE), CAST(broker_ts AS DATE)) AS INTEGER)
+SELECT CAST(date_diff('day', CAST(strptime(order_date, '%Y-%m-%d') AS DATE),
+                     CAST(timezone('UTC', broker_ts) AS DATE)) AS INTEGER)
            AS lag_days,
        CAST(count(*) AS BIGINT) AS messages
 FROM ok
@@ -422,13 +423,14 @@ GROUP BY 1
 """
 
 LANDING_LAYOUT_SQL = """
-SELECT file_key, CAST(year(written_at) AS INTEGER) AS year, CAST(month(written_at) AS INTEGER) AS month,
-       CAST(day(written_at) AS INTEGER) AS day, batch_no,
-       strftime(written_at, 'year_%Y_month_%m_day_%d_batch_%Y%m%d_%H%M%S_') || lpad(CAST(batch_no AS VARCHAR), 4, '0')
+WITH f AS (SELECT file_key, timezone('UTC', written_at) AS utc FROM landed_files)
+SELECT file_key, CAST(year(utc) AS INTEGER) AS year, CAST(month(utc) AS INTEGER) AS month,
+       CAST(day(utc) AS INTEGER) AS day, batch_no,
+       strftime(utc, 'year_%Y_month_%m_day_%d_batch_%Y%m%d_%H%M%S_') || lpad(CAST(batch_no AS VARCHAR), 4, '0')
            AS label
-FROM (SELECT *, CAST(row_number() OVER (PARTITION BY CAST(written_at AS DATE) ORDER BY written_at, file_key) - 1
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY CAST(utc AS DATE) ORDER BY utc, file_key) - 1
                      AS INTEGER) AS batch_no
-      FROM landed_files)
+      FROM f)
 """
 
 REPLAYED_LANDED_FILES_SQL = """

@@ -58,7 +58,8 @@ def odd_dir() -> str:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone far from UTC, so that reference SQL must state its UTC conversions.
+    con.execute("SET TimeZone = 'Pacific/Kiritimati'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
