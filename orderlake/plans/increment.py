@@ -87,7 +87,7 @@ def run_increment(
     run.await_done()
     landed = run.metrics()
     raw = RawTable(spark, paths.raw).ensure()
-    loaded = raw.load_paths(landed_files(spark, paths.landing))
+    loaded = raw.load_paths(landed_files(spark, paths.landing), root=paths.landing)
     version = f"build-{uuid.uuid4().hex[:12]}"
     built = build_layers(spark, raw.read(), paths.layers, as_of, version)
     report = gate(built, fail=fail_on_gate)

@@ -192,13 +192,25 @@ class RawTable:
         fresh = listed.join(known.select(canonical_key(F.col("file_key")).alias("file_key")), "file_key", "left_anti")
         return [r["path"] for r in fresh.collect()]
 
-    def load_paths(self, paths: list[str]) -> dict[str, int]:
-        """Load the landed files at ``paths`` that were not loaded before."""
+    def load_paths(self, paths: list[str], root: str | None = None) -> dict[str, int]:
+        """Load the landed files at ``paths`` that were not loaded before.
+
+        With ``root`` (the landing folder holding them) the files are read
+        through the folder, selected by path; this is much cheaper than
+        naming thousands of files one by one.
+        """
         self.ensure()
         fresh = self.new_paths(paths)
         if not fresh:
             return {"files": 0, "rows": 0, "rejected": 0}
-        return self.load(read_landed_dir(self.spark, fresh), only_new=False)
+        if root is None:
+            files = read_landed_dir(self.spark, fresh)
+        else:
+            keys = self.spark.createDataFrame([(p,) for p in fresh], "path string").select(
+                canonical_key(F.col("path")).alias("file_key")
+            )
+            files = read_landed_dir(self.spark, root).join(keys, "file_key", "left_semi")
+        return self.load(files, only_new=False)
 
     def load(self, files: DataFrame, only_new: bool = True) -> dict[str, int]:
         """Append the valid records of ``files``; quarantine the rest with their file key.

@@ -63,6 +63,7 @@ def test_load_only_new_files_and_reload_all(spark, small_dir):
 
 def test_failed_load_leaves_raw_unchanged(spark, tmp_path):
     table = landing.RawTable(spark, str(tmp_path / "raw")).ensure()
+    # A made-up landed file with one valid record.
     good = spark.createDataFrame(
         [("a.csv", "transaction,order_date,customer_id,customer_name,country,product_id,product_category,"
                    "quantity,price,payment_method,order_status\nT1,2024-01-01,1,Ann,US,2,Toys,1,1.50,PayPal,Shipped\n")],
