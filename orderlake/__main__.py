@@ -1,6 +1,7 @@
 """Command line: run a named report or one daily increment.
 
     python -m orderlake report daily_revenue --data /data/orders
+    python -m orderlake layers --data /data/orders --root /shared/orderlake/layers --as-of 2024-12-31
     python -m orderlake increment --source /data/source_orders.parquet --root /shared/orderlake --as-of 2024-12-31
 """
 
@@ -9,9 +10,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import uuid
 
 from orderlake.jobs import ingest, reports
 from orderlake.plans.increment import PipelinePaths, run_increment
+from orderlake.plans.layers import build_layers, gate
 from orderlake.session import build_session
 
 
@@ -31,6 +34,11 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("name", choices=sorted(_named_reports()))
     rep.add_argument("--data", required=True, help="folder holding <table>.parquet")
     rep.add_argument("--rows", type=int, default=50)
+    lay = sub.add_parser("layers", help="rebuild silver and gold from raw_orders and run the quality gate")
+    lay.add_argument("--data", required=True, help="folder holding raw_orders.parquet")
+    lay.add_argument("--root", required=True, help="shared folder for the published tables")
+    lay.add_argument("--as-of", required=True)
+    lay.add_argument("--no-gate", action="store_true", help="report the quality gate without failing")
     inc = sub.add_parser("increment", help="publish, land, load, rebuild and gate one increment")
     inc.add_argument("--source", required=True, help="source orders (Parquet with line_no and 11 text fields)")
     inc.add_argument("--root", required=True, help="shared folder for the pipeline's state")
@@ -43,6 +51,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if args.command == "report":
         _named_reports()[args.name](spark, args.data).show(args.rows, truncate=False)
+    elif args.command == "layers":
+        built = build_layers(spark, reports.raw_orders(spark, args.data), args.root, args.as_of, uuid.uuid4().hex[:12])
+        built.row_counts().show(truncate=False)
+        gate(built, fail=not args.no_gate).show(truncate=False)
     else:
         result = run_increment(
             spark,

@@ -26,13 +26,15 @@ GOLD_TABLES = ("dim_customer", "dim_product", "fct_order")
 
 @dataclass
 class BuiltLayers:
-    bronze: DataFrame
+    bronze: DataFrame | None
     silver: DataFrame
     gold: dict[str, DataFrame]
 
     def row_counts(self) -> DataFrame:
         spark = self.silver.sparkSession
-        rows = [("bronze_orders", self.bronze.count()), ("silver_orders", self.silver.count())]
+        rows = [("silver_orders", self.silver.count())]
+        if self.bronze is not None:
+            rows.insert(0, ("bronze_orders", self.bronze.count()))
         rows += [(name, df.count()) for name, df in self.gold.items()]
         return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
@@ -58,6 +60,21 @@ def build_layers(
     return BuiltLayers(bronze_view, silver_table, gold)
 
 
+def open_layers(spark: SparkSession, root: str) -> BuiltLayers:
+    """The current versions of silver and gold written by :func:`build_layers` under ``root``."""
+    current = {}
+    for name in ("silver_orders",) + GOLD_TABLES:
+        table = VersionedTable(spark, f"{root}/{name}").read()
+        if table is None:
+            raise FileNotFoundError(f"no published version of {name} under {root}")
+        current[name] = table
+    return BuiltLayers(
+        bronze=None,
+        silver=current["silver_orders"],
+        gold={name: current[name] for name in GOLD_TABLES},
+    )
+
+
 def gate(layers: BuiltLayers, fail: bool = True, unknown_share: float | None = None) -> DataFrame:
     """Run the three checks on the written gold; raise on the first failure when ``fail``.
 
