@@ -11,15 +11,18 @@ from orderlake.schemas import ORDER_FIELDS
 # Strict JSON: single-quoted text is not JSON.
 _STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 _OBJECT = T.MapType(T.StringType(), T.StringType())
+# The whole body is one object: JSON whitespace, a brace ... a brace, JSON whitespace.
+_ONE_OBJECT = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
 
 
 def json_object(value: Column) -> Column:
     """The body parsed as a JSON object of text values, or NULL when it is not one.
 
     Strings are decoded (escapes resolved); numbers and booleans keep their
-    JSON text and JSON ``null`` becomes NULL.
+    JSON text and JSON ``null`` becomes NULL.  Text after the object makes the
+    body invalid, as it does for a strict JSON parser.
     """
-    return F.from_json(value, _OBJECT, _STRICT)
+    return F.when(value.rlike(_ONE_OBJECT), F.from_json(value, _OBJECT, _STRICT))
 
 
 def order_fields(obj: Column) -> list[Column]:
