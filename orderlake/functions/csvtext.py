@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One record: quoted sections (which may hold line breaks) or any character
-# other than a quote or a line break, up to the end of the line.
-RECORD = r'(?:"(?:[^"]|"")*"|[^"\n])*'
+# One record: quoted sections (which may hold line breaks), an unterminated
+# quoted section running to the end of the text, or any character other than
+# a quote or a line break, up to the end of the line.
+RECORD = r'(?:"(?:[^"]|"")*"|"(?:[^"]|"")*$|[^"\n])*'
 # One field after its leading comma: quoted or plain.
 FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
-# Text that is not a well-formed sequence of fields (a stray quote).
+# A well-formed record: every field plain text or one properly quoted section.
 WELL_FORMED = r'^(?:"(?:[^"]|"")*"|[^,"]*)(?:,(?:"(?:[^"]|"")*"|[^,"]*))*$'
 
 
