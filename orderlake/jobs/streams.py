@@ -47,7 +47,8 @@ def resume_landing_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "resume")
     out, ckpt = f"{run_dir}/landing", f"{run_dir}/_checkpoints"
     first = landing.land(_topic(spark, data_dir), out, ckpt, interval="1 second", spread=_spread(spark))
-    landing.wait_for_planned_batch(spark, f"{ckpt}/landing", 0)
+    for query_checkpoint in ("landing", "quarantine"):
+        landing.wait_for_planned_batch(spark, f"{ckpt}/{query_checkpoint}", 0)
     first.stop()
     for _ in range(2):
         landing.land(_topic(spark, data_dir), out, ckpt, spread=_spread(spark)).await_done()
