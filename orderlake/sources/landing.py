@@ -48,22 +48,22 @@ def landing_layout(files: DataFrame) -> DataFrame:
 
     ``batch_no`` is a file's 0-based rank by (written_at, file_key) among the
     files of its UTC day.  A busy day is not ranked in one task: files are
-    first counted per minute of the day, each minute's offset within its day
-    comes from a running sum over those counts (at most 1440 rows per day),
-    and the files are then numbered within their minute.
+    first counted per second of the day, each second's offset within its day
+    comes from a running sum over those counts (at most 86,400 rows per day),
+    and the files are then numbered within their second.
     """
     ts = F.col("written_at")
     keyed = files.select(
         "file_key",
         "written_at",
         F.to_date(ts).alias("_day"),
-        (F.hour(ts) * 60 + F.minute(ts)).alias("_minute"),
+        F.floor(F.unix_micros(ts) / 1_000_000).alias("_second"),
     )
-    per_minute = keyed.groupBy("_day", "_minute").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_day").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_minute.select("_day", "_minute", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_day", "_minute").orderBy("written_at", "file_key")
-    ranked = keyed.join(offsets, ["_day", "_minute"]).withColumn(
+    per_second = keyed.groupBy("_day", "_second").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_day").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_second.select("_day", "_second", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_day", "_second").orderBy("written_at", "file_key")
+    ranked = keyed.join(offsets, ["_day", "_second"]).withColumn(
         "batch_no", (F.col("_offset") + F.row_number().over(within) - 1).cast("int")
     )
     return ranked.select(
