@@ -47,3 +47,9 @@ def test_no_single_partition_exchange(spark, small_dir, query):
 def test_dedupe_combines_before_the_shuffle(spark, small_dir):
     plan = _plan(reports.daily_revenue(spark, small_dir))
     assert "partial_max" in plan
+
+
+@pytest.mark.parametrize("query", [reports.top_customers_per_country, reports.top_products_per_category])
+def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir, query):
+    plan = _plan(query(spark, small_dir))
+    assert "WindowGroupLimit" in plan
