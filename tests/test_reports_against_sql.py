@@ -89,10 +89,10 @@ STATEFUL_CASES = [
 def test_table_writing_query_matches_reference_sql(spark, folder, name, sql):
     import os
 
-    from orderlake.jobs import streams
+    from orderlake.jobs import tables
     from tests.conftest import data_root
 
     data_dir = os.path.join(data_root(), folder)
-    actual = getattr(streams, name)(spark, data_dir).collect()
+    actual = getattr(tables, name)(spark, data_dir).collect()
     expected = duck(data_dir).execute(sql).fetchall()
     assert_same_rows([tuple(r) for r in actual], expected)

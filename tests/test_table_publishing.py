@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.jobs import streams
+from orderlake.jobs import tables
 from orderlake.sources.tables import VersionedTable
 
 
@@ -20,7 +20,7 @@ def test_failed_build_keeps_previous_version(spark, tmp_path):
 
 
 def test_bucketed_fact_layout(spark, small_dir):
-    streams.write_bucketed_gold(spark, small_dir)
+    tables.write_bucketed_gold(spark, small_dir)
     detail = {r["col_name"]: r["data_type"] for r in spark.sql("DESCRIBE TABLE EXTENDED fct_order_bucketed").collect()}
     assert "customer_id" in detail["Bucket Columns"]
     assert "order_date" in detail["Sort Columns"]
