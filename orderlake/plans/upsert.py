@@ -11,19 +11,45 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake.operators.cleanse import clean_rows, dedupe_latest, silver
 from orderlake.schemas import ORDER_FIELDS, SILVER_COLUMNS
 
 
+# Most distinct transactions of new rows that are broadcast to split silver
+# into touched and untouched rows (about 20-40 MB of keys).
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
 def merge_silver(current: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Latest version per transaction among current silver rows and new cleaned rows."""
     return dedupe_latest(current.select(*ORDER_FIELDS).unionByName(cleaned.select(*ORDER_FIELDS)))
 
 
+def merge_touched(current: DataFrame, cleaned: DataFrame, key_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """:func:`merge_silver`, re-deciding only the transactions that the new rows touch.
+
+    The distinct transactions of the new rows are counted first; when there
+    are at most ``key_limit`` of them they are broadcast, and silver rows of
+    other transactions pass through without a shuffle or sort.  Only the
+    touched silver rows and the new rows go through the de-duplication.  Above
+    the limit the same plan runs with shuffle joins.  NULL transactions match
+    each other (they form one group).  ``current`` must hold one row per
+    transaction, as silver does.
+    """
+    keys = cleaned.select("transaction").distinct()
+    small = keys.count() <= key_limit
+    side = F.broadcast(keys) if small else keys
+    same = current["transaction"].eqNullSafe(side["transaction"])
+    untouched = current.join(side, same, "left_anti").select(*SILVER_COLUMNS)
+    touched = current.join(side, same, "left_semi").select(*ORDER_FIELDS)
+    return untouched.unionByName(merge_silver(touched, cleaned))
+
+
 def upsert_silver(current: DataFrame, raw: DataFrame, as_of: str | date | None) -> DataFrame:
     """Existing silver with new raw rows merged in (filtered and cleaned first)."""
-    return merge_silver(current, clean_rows(raw, as_of))
+    return merge_touched(current, clean_rows(raw, as_of))
 
 
 def unseen_transactions(current: DataFrame, raw: DataFrame, as_of: str | date | None) -> DataFrame:
