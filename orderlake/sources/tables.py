@@ -113,24 +113,34 @@ def replace_table(df: DataFrame, name: str, *, bucket_by: tuple[int, str] | None
                   sort_by: list[str] | None = None, path: str | None = None) -> DataFrame:
     """Rebuild catalog table ``name`` from ``df``, replacing it only on success.
 
-    The rows are written under a temporary name first; the old table is dropped
-    and the new one renamed into place only after that write has finished.
-    Parquet tables cannot overwrite a table that the query itself reads, which
-    the temporary name also avoids.  With ``path`` the table's files live in
-    a folder of their own below it (an external table on shared storage).
+    The rows are written as a new table under a temporary name first.  With
+    ``path`` (an external table on shared storage) the existing table is then
+    pointed at the new files in one catalog update, so readers see either the
+    old or the new rows; the temporary entry is dropped, its files kept.
+    Without ``path`` the old managed table is dropped and the new one renamed
+    into place.  Parquet tables cannot overwrite a table that the query itself
+    reads, which the temporary name also avoids.
     """
     spark = df.sparkSession
     tmp = f"{name}__build_{uuid.uuid4().hex[:8]}"
+    location = None if path is None else f"{path.rstrip('/')}/{tmp}"
     writer = df.write.mode("overwrite").format("parquet").option("compression", "zstd")
-    if path is not None:
-        writer = writer.option("path", f"{path.rstrip('/')}/{tmp}")
+    if location is not None:
+        writer = writer.option("path", location)
     if bucket_by is not None:
         writer = writer.bucketBy(bucket_by[0], bucket_by[1])
         if sort_by:
             writer = writer.sortBy(*sort_by)
     writer.saveAsTable(tmp)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {tmp} RENAME TO {name}")
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {tmp} RENAME TO {name}")
+    elif location is not None:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.sql(f"DROP TABLE {tmp}")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"ALTER TABLE {tmp} RENAME TO {name}")
     return spark.table(name)
 
 

@@ -28,3 +28,16 @@ def test_bucketed_fact_layout(spark, small_dir):
     # Grouping by customer_id uses the buckets: the fact is not shuffled.
     plan = spark.table("fct_order_bucketed").groupBy("customer_id").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(customer_id" not in plan
+
+
+def test_external_table_is_repointed_in_place(spark, tmp_path):
+    from orderlake.sources.tables import replace_table
+
+    first = spark.range(3).withColumnRenamed("id", "customer_id")
+    replace_table(first, "swap_probe", bucket_by=(2, "customer_id"), path=str(tmp_path))
+    second = spark.range(10, 15).withColumnRenamed("id", "customer_id")
+    out = replace_table(second, "swap_probe", bucket_by=(2, "customer_id"), path=str(tmp_path))
+    assert sorted(r["customer_id"] for r in out.collect()) == [10, 11, 12, 13, 14]
+    detail = {r["col_name"]: r["data_type"] for r in spark.sql("DESCRIBE TABLE EXTENDED swap_probe").collect()}
+    assert "customer_id" in detail["Bucket Columns"]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("swap_probe__build")]
