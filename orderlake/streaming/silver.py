@@ -53,16 +53,20 @@ def start_silver_stream(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checked = typed_records(decode(batch, keep=["value"]))
-        checked.where(F.col("reason").isNotNull()).select(
-            F.lit(batch_id).alias("batch_id"), "fields", "reason"
-        ).write.mode("overwrite").parquet(f"{root}/_rejects/batch_id={batch_id}")
-        cleaned = clean_rows(checked.where(F.col("reason").isNull()).select(*ORDER_FIELDS), as_of)
-        silver_table = VersionedTable(spark, f"{root}/silver_orders")
-        current = silver_table.read()
-        merged = dedupe_latest(cleaned) if current is None else merge_touched(current, cleaned)
-        version = f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-        new_silver = silver_table.publish(merged, version)
+        # The batch is decoded once and used by the rejects, the key count and the merge.
+        checked = typed_records(decode(batch, keep=["value"])).persist()
+        try:
+            checked.where(F.col("reason").isNotNull()).select(
+                F.lit(batch_id).alias("batch_id"), "fields", "reason"
+            ).write.mode("overwrite").parquet(f"{root}/_rejects/batch_id={batch_id}")
+            cleaned = clean_rows(checked.where(F.col("reason").isNull()).select(*ORDER_FIELDS), as_of)
+            silver_table = VersionedTable(spark, f"{root}/silver_orders")
+            current = silver_table.read()
+            merged = dedupe_latest(cleaned) if current is None else merge_touched(current, cleaned)
+            version = f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+            new_silver = silver_table.publish(merged, version)
+        finally:
+            checked.unpersist()
         if with_reports:
             fct = fct_order(new_silver)
             VersionedTable(spark, f"{root}/daily_revenue").publish(reports.daily_revenue(fct), version)
