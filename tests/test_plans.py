@@ -53,3 +53,14 @@ def test_dedupe_combines_before_the_shuffle(spark, small_dir):
 def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir, query):
     plan = _plan(query(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_column_checks_use_one_shuffle_of_pairs(spark, small_dir):
+    plan = _plan(reports.column_checks(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning(column_name") == 2
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_star_lookup_forces_no_broadcast(spark, small_dir):
+    logical = reports.star_lookup(spark, small_dir)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in logical.lower()
