@@ -149,10 +149,14 @@ def test_streaming_silver_and_reports_equal_batch_silver(spark, tmp_path):
     assert after == before
 
 
-def test_streaming_silver_query_on_table(spark, small_dir):
-    con = _duck_over_raw(_typed_raw(_landed_expected("sf0.001")))
-    got = [tuple(r) for r in streams.streaming_silver_upsert(spark, small_dir).collect()]
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_streaming_silver_query_on_table(spark, folder):
+    con = _duck_over_raw(_typed_raw(_landed_expected(folder)))
+    data_dir = os.path.join(data_root(), folder)
+    got = [tuple(r) for r in streams.streaming_silver_upsert(spark, data_dir).collect()]
     assert_same_rows(got, con.execute(S.SILVER_ORDERS_SQL).fetchall())
+    revenue = [tuple(r) for r in streams.streaming_daily_revenue(spark, data_dir).collect()]
+    assert_same_rows(revenue, con.execute(S.DAILY_REVENUE_SQL).fetchall())
 
 
 def test_run_increment_loads_every_source_row_once(spark, small_dir):
