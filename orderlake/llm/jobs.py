@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe_trie, sharding, token_records, wordpiece
+from orderlake.llm import bpe_trie, class_lm, language_id, quality_pu, sharding, simhash, string_tiling, token_records, voronoi, wordpiece
+from orderlake.llm.components import kept
 from orderlake.llm.workers import share_package
 from orderlake.session import new_run_dir
 from orderlake.sources.tables import read_table
 
 SHARDS = 24
 END_OF_DOCUMENT = 2
+# Least quality score of a document worth keeping.
+GOOD_ENOUGH = 0.3
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -69,3 +72,58 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-piece count of every document, for sizing a training run."""
     documents = read_documents(spark, data_dir)
     return documents.select("doc_id", wordpiece.piece_count(F.col("text"), tokenizer_file("byte_bpe_50k.json")).alias("n_tokens"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and the group of near copies it belongs to."""
+    return simhash.near_copies(read_documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches among all embeddings for each one whose id is divisible by 50."""
+    vectors = voronoi.quantised(read_table(share_package(spark), data_dir, "embeddings"), "vec_id", "embedding")
+    return voronoi.top_k(vectors.where("id % 50 = 0"), vectors, 5).withColumnRenamed("id", "vec_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, with the item and the share of its words found."""
+    leaks = string_tiling.contaminated(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return leaks.drop("text_hash")
+
+
+def remainder(column: str, by: int) -> Column:
+    """A stable fold number of a key column; a null key counts as empty text."""
+    return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))) % by
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; a quarter of the documents is held out from learning."""
+    documents = read_documents(spark, data_dir).withColumn("held_out", remainder("doc_id", 4) == 2)
+    model = language_id.fit(documents.where("not held_out"))
+    return documents.select("doc_id", "held_out", language_id.identify(F.col("text"), model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.entropy", "found.rejected")
+
+
+def quality_model(documents: DataFrame, labels: DataFrame) -> quality_pu.QualityModel:
+    """Fitted on ``documents``, trusting those that ``labels`` marks as good."""
+    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    return quality_pu.fit(documents.select("doc_id", "text").join(good, "doc_id", "left"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document; a fifth of the documents is held out from learning."""
+    documents = read_documents(spark, data_dir).withColumn("held_out", remainder("doc_id", 5) == 0)
+    model = quality_model(documents.where("not held_out"), read_table(spark, data_dir, "labels"))
+    scored = documents.select("doc_id", "held_out", quality_pu.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_ENOUGH).cast("int"))
+
+
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of every document under a class-based and a unigram model; a fifth is held out from learning."""
+    held_out = remainder("doc_id", 5) == 1
+    documents = read_documents(spark, data_dir)
+    training = documents.where(~held_out).select(F.col("text").cast("binary").alias("text"))
+    counts = kept(class_lm.word_counts(training), "word-counts")
+    model = class_lm.fit(training, counts)
+    scored = class_lm.score(documents, model, counts)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
