@@ -14,7 +14,7 @@ import functools
 import json
 import math
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from orderlake.llm.chunks import ChunkEncoder, id_lists
 
 
+# Token pairs whose boundary is remembered.
+MAX_PAIRS = 500_000
+
+
 class TrieEncoder:
     """Encodes byte-level words with a vocabulary and its ranked merges."""
 
@@ -70,6 +74,8 @@ class TrieEncoder:
 
     def encode(self, words: Iterable[str], out: dict[str, bytes]) -> None:
         """Add the encodings of byte-level words to ``out``, as little-endian unsigned 32-bit integers."""
+        if len(self.stays) > MAX_PAIRS:
+            self.stays.clear()
         before, last = "", [(0, -1)]
         for word in sorted(words):
             shared, most = 0, min(len(before), len(word), len(last)) - 1
@@ -116,8 +122,11 @@ def encode(text: Column, tokenizer: str) -> Column:
     """
 
     @F.arrow_udf("array<int>")
-    def run(texts: pa.Array) -> pa.Array:
-        return id_lists(trie_encoder(tokenizer).encode(t.as_py() for t in texts))
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = trie_encoder(tokenizer)
+        for texts in batches:
+            yield id_lists(encoder.encode(t.as_py() for t in texts))
+        encoder.forget()
 
     return run(text)
 

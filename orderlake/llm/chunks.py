@@ -19,8 +19,8 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
-# Chunks and pieces remembered by one Python worker before it starts afresh.
-MAX_CHUNKS = 600_000
+# Chunks remembered by one task before it starts afresh.
+MAX_CHUNKS = 400_000
 # Characters of text split at a time, to bound the lists of chunks.
 SLICE_CHARS = 1_000_000
 # Characters that str.split() takes for white space and the tokenizer does not.
@@ -87,12 +87,16 @@ class ChunkEncoder(dict):
         pieces = set().union(*(self.normalised_pieces(part) for c in new for part in self.cut.split(c)))
         self.learn(pieces - self.pieces.keys())
 
+    def forget(self) -> None:
+        """Give the memory back: after a task, the worker may wait for other work."""
+        self.clear()
+        self.pieces.clear()
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Each text's ids; a null text has none."""
         for group in slices(texts):
             if len(self) > MAX_CHUNKS:
-                self.clear()
-                self.pieces.clear()
+                self.forget()
             words = [split_chunks(t) if t else [] for t in group]
             if self.learn:
                 self.learn_ahead(words)

@@ -174,10 +174,11 @@ def fit(labelled: DataFrame) -> LanguageModels:
     of the text, is counted on the executors.
     """
     rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("h"))
-    ranked = rows.withColumn("r", F.row_number().over(Window.partitionBy("lang").orderBy("h", "text")))
-    sample = ranked.where(F.col("r") <= DOCUMENTS_PER_LANGUAGE)
-    held = F.col("r") % CALIBRATE_ONE_IN == 0
-    counted = sample.where(~held | (F.col("r") == 1)).select("lang", "text").mapInArrow(_ngram_counts, "lang string, key long, n long")
+    # Only hashes are ranked; the chosen texts are read where they lie.
+    ranked = rows.select("lang", "h").withColumn("r", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
+    last = ranked.where(F.col("r") <= DOCUMENTS_PER_LANGUAGE).groupBy("lang").agg(F.max("h").alias("last"))
+    sample = rows.join(last, "lang").where("h <= last").select("lang", "text", ((F.pmod("h", F.lit(CALIBRATE_ONE_IN)) == 0) & (F.col("h") != F.col("last"))).alias("held"))
+    counted = sample.where("not held").select("lang", "text").mapInArrow(_ngram_counts, "lang string, key long, n long")
     table = counted.groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
     counts = {}
     for language, part in table.groupby("lang"):
@@ -187,7 +188,7 @@ def fit(labelled: DataFrame) -> LanguageModels:
     if not counts:
         raise ValueError("no text with a language to learn from")
     model = LanguageModels.fitted(sorted(counts), counts)
-    model.calibrate((r.lang, r.text) for r in sample.where(held).select("lang", "text").toLocalIterator())
+    model.calibrate((r.lang, r.text) for r in sample.where("held").select("lang", "text").collect() if r.lang in counts)
     return model
 
 

@@ -103,6 +103,7 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer: str, *, ke
                     names=["key", "file", "offset", "width", "n_tokens", "start_in_file"],
                 )
         finally:
+            encoder.forget()
             if out:
                 out.close()
 

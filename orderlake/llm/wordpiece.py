@@ -14,7 +14,7 @@ from __future__ import annotations
 import functools
 import json
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import regex
@@ -121,13 +121,12 @@ def piece_count(text: Column, vocabulary: str) -> Column:
     """
 
     @F.arrow_udf("long")
-    def run(texts: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counts = chunk_counts(vocabulary)
-        out = []
-        for text in texts:
+        for texts in batches:
             if len(counts) > MAX_CHUNKS:
                 counts.clear()
-            out.append(sum(map(counts.__getitem__, (text.as_py() or "").split())))
-        return pa.array(out, pa.int64())
+            yield pa.array([sum(map(counts.__getitem__, (t.as_py() or "").split())) for t in texts], pa.int64())
+        counts.clear()
 
     return run(text)
