@@ -176,8 +176,11 @@ def fit(labelled: DataFrame) -> LanguageModels:
     rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("h"))
     # Only hashes are ranked; the chosen texts are read where they lie.
     ranked = rows.select("lang", "h").withColumn("r", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
-    last = ranked.where(F.col("r") <= DOCUMENTS_PER_LANGUAGE).groupBy("lang").agg(F.max("h").alias("last"))
-    sample = rows.join(last, "lang").where("h <= last").select("lang", "text", ((F.pmod("h", F.lit(CALIBRATE_ONE_IN)) == 0) & (F.col("h") != F.col("last"))).alias("held"))
+    last = {r.lang: r.h for r in ranked.where(F.col("r") <= DOCUMENTS_PER_LANGUAGE).groupBy("lang").agg(F.max("h").alias("h")).collect()}
+    if not last:
+        raise ValueError("no text with a language to learn from")
+    limit = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])[F.col("lang")]
+    sample = rows.where(F.col("h") <= limit).select("lang", "text", ((F.pmod("h", F.lit(CALIBRATE_ONE_IN)) == 0) & (F.col("h") != limit)).alias("held"))
     counted = sample.where("not held").select("lang", "text").mapInArrow(_ngram_counts, "lang string, key long, n long")
     table = counted.groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
     counts = {}
@@ -185,8 +188,6 @@ def fit(labelled: DataFrame) -> LanguageModels:
         keys = part["key"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(keys)
         counts[language] = keys[order], part["n"].to_numpy(np.float64)[order]
-    if not counts:
-        raise ValueError("no text with a language to learn from")
     model = LanguageModels.fitted(sorted(counts), counts)
     model.calibrate((r.lang, r.text) for r in sample.where("held").select("lang", "text").collect() if r.lang in counts)
     return model
