@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 # One record: quoted sections (which may hold line breaks), an unterminated
 # quoted section running to the end of the text, or any character other than
-# a quote or a line break, up to the end of the line.
-RECORD = r'(?:"(?:[^"]|"")*"|"(?:[^"]|"")*$|[^"\n])*'
+# a quote or a line break, up to the end of the line.  All repeats are
+# possessive: they never back up, so the length of a text costs no stack.
+RECORD = r'(?:[^"\n]++|"(?:[^"]++|"")*+(?:"|\z))*+'
 # One field after its leading comma: quoted or plain.
-FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 # A well-formed record: every field plain text or one properly quoted section.
-WELL_FORMED = r'^(?:"(?:[^"]|"")*"|[^,"]*)(?:,(?:"(?:[^"]|"")*"|[^,"]*))*$'
+WELL_FORMED = r'^(?:"(?:[^"]++|"")*+"|[^,"]*+)(?:,(?:"(?:[^"]++|"")*+"|[^,"]*+))*+\z'
 
 
 def split_records(body: Column) -> Column:
@@ -30,7 +31,7 @@ def split_records(body: Column) -> Column:
     """
     # Each record is matched together with the line end before it, so no
     # match is ever empty and the regex engine never skips a character.
-    trimmed = F.regexp_replace(body, r"\n$", "")
+    trimmed = F.regexp_replace(body, r"\n\z", "")
     return F.regexp_extract_all(F.concat(F.lit("\n"), trimmed), F.lit(f"\\n({RECORD})"), 1)
 
 
@@ -51,5 +52,5 @@ def is_well_formed(record: Column) -> Column:
 def unquote(field: Column) -> Column:
     """Field value: outer quotes removed and doubled quotes undone."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, 1 << 30), r'"$', "")
+    inner = F.regexp_replace(F.substring(field, 2, 1 << 30), r'"\z', "")
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -8,11 +8,15 @@ from pyspark.sql import types as T
 
 from orderlake.schemas import ORDER_FIELDS
 
-# Strict JSON: single-quoted text is not JSON.
-_STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
-_OBJECT = T.MapType(T.StringType(), T.StringType())
+# Strict JSON: neither single-quoted text nor NaN is JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+_OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# An object without nested values, and in it the next number with a fraction or exponent.
+_FLAT = rf'(?s)^[^"{{}}\[\]]*+\{{(?:[^"{{}}\[\]]++|{_STRING})*+\}}[ \t\n\r]*+\z'
+_NEXT_NUMBER = rf'(?s)\G((?:[^"0-9-]++|{_STRING}|-?(?:0|[1-9][0-9]*+)(?![0-9.eE+-]))*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])'
 # The whole body is one object: JSON whitespace, a brace ... a brace, JSON whitespace.
-_ONE_OBJECT = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
+_ONE_OBJECT = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*\z"
 
 
 def json_object(value: Column) -> Column:
@@ -22,7 +26,11 @@ def json_object(value: Column) -> Column:
     JSON text and JSON ``null`` becomes NULL.  Text after the object makes the
     body invalid, as it does for a strict JSON parser.
     """
-    return F.when(value.rlike(_ONE_OBJECT), F.from_json(value, _OBJECT, _STRICT))
+    # Quoted, a number keeps its digits as written.
+    kept = F.when(value.rlike(_FLAT), F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"')).otherwise(value)
+    # As the only element of an array, the body must be one whole object.
+    parsed = F.from_json(F.concat(F.lit("["), kept, F.lit("]")), _OBJECTS, _STRICT)
+    return F.when(value.rlike(_ONE_OBJECT) & (F.size(parsed) == 1), parsed[0])
 
 
 def order_fields(obj: Column) -> list[Column]:

@@ -17,7 +17,7 @@ def distinct_count_with_null(col: str | Column) -> Column:
     return F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))
 
 
-def approx_distinct_count_with_null(col: str | Column, rsd: float = 0.01) -> Column:
+def approx_distinct_count_with_null(col: str | Column, rsd: float = 0.02) -> Column:
     """HyperLogLog++ estimate of the distinct values of ``col``, NULL counting once."""
     c = F.col(col) if isinstance(col, str) else col
     return F.approx_count_distinct(c, rsd) + F.max(F.when(c.isNull(), 1).otherwise(0))

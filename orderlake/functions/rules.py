@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from orderlake.schemas import TEXT_BYTE_LIMITS
 
-# Shapes accepted for typed columns.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INT_SHAPE = r"^-?[0-9]+$"
-PRICE_SHAPE = r"^-?[0-9]{0,8}(\.[0-9]{0,2})?$"
+# Shapes accepted for typed columns, up to the very end of the text; there is no year 0.
+DATE_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INT_SHAPE = r"^-?[0-9]+\z"
+PRICE_SHAPE = r"^-?[0-9]{0,8}(\.[0-9]{0,2})?\z"
 PRICE_HAS_DIGIT = r"[0-9]"
 
 INT_COLUMNS = ("customer_id", "product_id", "quantity")

@@ -25,7 +25,11 @@ REPORT_SCHEMA = "check_name string, bad_rows bigint, passed boolean"
 
 
 class QualityGateError(ValueError):
-    """Raised when a quality check finds bad rows."""
+    """Raised when a quality check finds bad rows; ``report`` holds the rows of all checks."""
+
+    def __init__(self, message: str, report: list[tuple[str, int, bool]]):
+        super().__init__(message)
+        self.report = report
 
 
 def check_unique(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -92,7 +96,7 @@ def enforce(report: DataFrame) -> list[tuple[str, int, bool]]:
     rows = [(r["check_name"], r["bad_rows"], r["passed"]) for r in report.collect()]
     for name, bad, passed in rows:
         if not passed:
-            raise QualityGateError(f"quality check {name} failed with {bad} bad rows")
+            raise QualityGateError(f"quality check {name} failed with {bad} bad rows", rows)
     return rows
 
 

@@ -84,7 +84,7 @@ def customers_per_country(customers: DataFrame) -> DataFrame:
     return customers.groupBy("country").agg(F.count_distinct("customer_id").alias("customers"))
 
 
-def approx_customers_per_country(customers: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_customers_per_country(customers: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per country (exact set of countries)."""
     return customers.groupBy("country").agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
 
@@ -99,7 +99,7 @@ def sales_kpis(fct: DataFrame) -> DataFrame:
     )
 
 
-def approx_total_orders(fct: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_total_orders(fct: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct orders and products (NULL counting once) in one pass."""
     return fct.agg(
         approx_distinct_count_with_null("transaction", rsd).alias("total_orders"),

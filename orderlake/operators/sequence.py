@@ -5,26 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Width of the value ranges that rows are numbered in; as values are unique, also the most rows of one range.
+RANGE = 250_000
 
-def with_position(df: DataFrame, order_col: str, name: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add the 1-based position of each row by ``order_col`` (unique, not NULL).
 
-    The rows are range-partitioned on ``order_col`` so that each partition
-    holds one contiguous stretch of the order.  Rows are counted per
-    partition, the running total of those counts (one row per partition) gives
-    each partition's starting offset, and rows are then numbered within their
-    partition.  No task ever holds more than one range partition.
+def with_position(df: DataFrame, order_col: str, name: str = "position") -> DataFrame:
+    """Add the 1-based position of each row by ``order_col`` (a unique integer, not NULL).
+
+    A row's range follows from its value alone, so counting and numbering agree
+    whatever way Spark plans them.  Rows are counted per range, the running
+    total of those counts gives each range's starting offset, and rows are then
+    numbered within their range.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id())
-    counts = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range partition: a bounded table, safe to broadcast.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_part").orderBy(order_col)
+    ranged = df.withColumn("_range", F.floor(F.col(order_col) / RANGE))
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(order_col)
     return (
-        parted.join(F.broadcast(offsets), "_part")
+        ranged.join(offsets, "_range")
         .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-        .drop("_part", "_offset")
+        .drop("_range", "_offset")
     )

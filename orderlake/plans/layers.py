@@ -78,8 +78,8 @@ def open_layers(spark: SparkSession, root: str) -> BuiltLayers:
 def gate(layers: BuiltLayers, fail: bool = True, unknown_share: float | None = None) -> DataFrame:
     """Run the three checks on the written gold; raise on the first failure when ``fail``.
 
-    The report is computed once and returned (from a small written copy) even
-    when the gate raises; ``unknown_share`` tolerates that share of customer
+    The report is computed once and returned; when the gate raises, the error
+    carries it as ``report``.  ``unknown_share`` tolerates that share of customer
     rows with country 'unknown'.
     """
     fct, customers = layers.gold["fct_order"], layers.gold["dim_customer"]

@@ -14,7 +14,7 @@ from orderlake.functions.jsontext import encode_order
 from orderlake.functions.rules import rule_for
 from orderlake.operators.sequence import with_position
 from orderlake.schemas import ORDER_FIELDS, WIRE_SCHEMA
-from orderlake.sources.tables import read_text_file, write_text_file
+from orderlake.sources.tables import path_exists, read_text_file, write_text_file
 
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -134,6 +134,17 @@ class Cursor:
         write_text_file(self.spark, self.path, f"{sent} {'' if last_line_no is None else last_line_no}".strip())
 
 
+def sent_so_far(spark: SparkSession, topic_path: str, cursor: Cursor) -> tuple[int, int | None]:
+    """Rows sent and the last line sent: the cursor, and what the topic holds beyond it."""
+    start, last_line = cursor.get()
+    if not path_exists(spark, topic_path):
+        return start, last_line
+    topic = spark.read.schema("line_no bigint").parquet(topic_path)
+    beyond = topic if last_line is None else topic.where(F.col("line_no") > last_line)
+    more = beyond.agg(F.count("line_no").alias("n"), F.max("line_no").alias("last")).first()
+    return start + more.n, last_line if more.last is None else more.last
+
+
 def publish(
     source: DataFrame,
     topic_path: str,
@@ -146,10 +157,10 @@ def publish(
     Rows after the saved cursor are numbered, cut into slices of ``n`` and
     written as one append (``max_slices`` limits how many slices a run sends,
     e.g. 1 for one slice a day).  The append is committed as a whole; only
-    then does the cursor move, so a rerun resumes at the cursor and resends
-    nothing.  Messages carry no key.
+    then does the cursor move.  A run that stopped in between is noticed by the
+    lines on the topic, so a rerun resends nothing.  Messages carry no key.
     """
-    start, last_line = cursor.get()
+    start, last_line = sent_so_far(source.sparkSession, topic_path, cursor)
     rows = slices(source, n, start, after_line_no=last_line)
     if max_slices is not None:
         rows = rows.where(F.col("position") <= start + n * max_slices)

@@ -41,34 +41,40 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def _numbered(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """The numbered files of a small text value, oldest first."""
+    fs, jpath, jvm = hadoop_fs(spark, path)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}.[0-9]*")) or []
+    return sorted((int(s.getPath().getName().rpartition(".")[2]), s.getPath().toString()) for s in found)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically (write to a hidden name, then rename)."""
+    """Replace a small text value; readers see the old or the new one, also after a stop at any point.
+
+    Every value is a file ``<path>.<number>`` of its own, written under a hidden
+    name and then renamed; the greatest number counts.  Nothing is deleted.
+    """
     fs, jpath, jvm = hadoop_fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f"_{jpath.getName()}.{uuid.uuid4().hex}")
+    number = max((n for n, _ in _numbered(spark, path)), default=0) + 1
+    tmp = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f"_{jpath.getName()}-{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    if not fs.rename(tmp, jpath):
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{path}.{number:08d}")):
         raise OSError(f"could not publish {path}")
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, jpath, jvm = hadoop_fs(spark, path)
-    if not fs.exists(jpath):
+    """The latest value written by :func:`write_text_file`, or None."""
+    numbered = _numbered(spark, path)
+    if not numbered:
         return None
+    fs, jpath, jvm = hadoop_fs(spark, numbered[-1][1])
     stream = fs.open(jpath)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 

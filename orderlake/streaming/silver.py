@@ -8,10 +8,8 @@ current only after the write; the daily revenue and KPI tables are refreshed
 the same way.  The merge is idempotent, so a batch replayed after a restart
 from the checkpoint leaves silver unchanged.
 
-Each batch rewrites silver, but only the transactions it touches are
-re-decided: the rest of silver is scanned and written without a shuffle
-(see :func:`orderlake.plans.upsert.merge_touched`).  A long-running
-deployment still uses a trigger interval that batches many messages.
+Each batch rewrites silver, so a long-running deployment uses a trigger
+interval that batches many messages.
 """
 
 from __future__ import annotations
@@ -26,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.operators import reports
 from orderlake.operators.cleanse import clean_rows, dedupe_latest
 from orderlake.operators.star import fct_order
-from orderlake.plans.upsert import merge_touched
+from orderlake.plans.upsert import merge_silver
 from orderlake.schemas import ORDER_FIELDS
 from orderlake.sources.landing import validated
 from orderlake.sources.messages import decode, landing_records
@@ -53,7 +51,7 @@ def start_silver_stream(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The batch is decoded once and used by the rejects, the key count and the merge.
+        # The batch is decoded once and used by the rejects and the merge.
         checked = typed_records(decode(batch, keep=["value"])).persist()
         try:
             checked.where(F.col("reason").isNotNull()).select(
@@ -62,7 +60,7 @@ def start_silver_stream(
             cleaned = clean_rows(checked.where(F.col("reason").isNull()).select(*ORDER_FIELDS), as_of)
             silver_table = VersionedTable(spark, f"{root}/silver_orders")
             current = silver_table.read()
-            merged = dedupe_latest(cleaned) if current is None else merge_touched(current, cleaned)
+            merged = dedupe_latest(cleaned) if current is None else merge_silver(current, cleaned)
             version = f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
             new_silver = silver_table.publish(merged, version)
         finally:

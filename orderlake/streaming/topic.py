@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.sources.tables import hadoop_fs
+
 # Columns of the order topic as exported to Parquet.
 MESSAGE_SCHEMA = (
     "msg_id bigint, topic_partition int, partition_offset bigint, broker_ts timestamp, value string, error string"
@@ -26,13 +28,14 @@ def subscribe_files(
 ) -> DataFrame:
     """Stream the message files of a folder, oldest first.
 
-    ``path`` may also name one Parquet file; its folder is then watched for
-    that file name only.
+    ``path`` may also name one file; its folder is then watched for that file
+    name only.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
+    fs, jpath, _ = hadoop_fs(spark, path)
+    if not fs.getFileStatus(jpath).isDirectory():
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

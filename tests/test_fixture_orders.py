@@ -108,8 +108,9 @@ def test_quality_gate_reports_and_fails_on_country(layers):
     report = quality.quality_report(layers.fct_order, layers.dim_customer)
     rows = [(r["check_name"], r["bad_rows"], r["passed"]) for r in report.collect()]
     assert rows == [("duplicate_transaction", 0, True), ("invalid_country", 2, False), ("negative_quantity", 0, True)]
-    with pytest.raises(quality.QualityGateError, match="invalid_country failed with 2"):
+    with pytest.raises(quality.QualityGateError, match="invalid_country failed with 2") as failed:
         quality.enforce(report)
+    assert len(failed.value.report) == 3
 
 
 def test_star_needs_unique_dimensions(layers):
