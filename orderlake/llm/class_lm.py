@@ -30,15 +30,15 @@ from orderlake.llm.components import kept
 # The token after each text's last word; no word holds white space.
 END = b"\n"
 # Words clustered one by one, groups of endings, and classes.
-SINGLE_WORDS, GROUPS, CLASSES = 1000, 1024, 48
+SINGLE_WORDS, GROUPS, CLASSES = 600, 512, 48
 ENDING = 3
 # Words whose counts travel to the texts.
-FREQUENT_WORDS = 150_000
+FREQUENT_WORDS = 100_000
 SWEEPS = 8
 # Words counted by a task before it hands on its sums.
 TASK_WORDS = 400_000
-# Added to every count, and the weight of single classes against pairs of them.
-ADDED, CLASS_WEIGHT = 0.5, 5.0
+# Added to every word's count, and to that of a type within its class.
+ADDED, UNSEEN = 0.5, 0.05
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -72,6 +72,12 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def class_pairs(pairs: np.ndarray, of: np.ndarray, classes: int) -> np.ndarray:
+    """Counts of adjacent classes from those of adjacent types."""
+    member = np.eye(classes)[of]
+    return member.T @ pairs @ member
+
+
 def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarray:
     """The class of each type, from counts of adjacent types (``pairs[first, second]``).
 
@@ -86,8 +92,7 @@ def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) ->
     def f(x: np.ndarray) -> np.ndarray:
         return x * np.log(np.maximum(x, 1))
 
-    table = np.zeros((classes, classes))
-    np.add.at(table, (of[:, None], of[None, :]), pairs)
+    table = class_pairs(pairs, of, classes)
     each = np.arange(classes)
     for _ in range(sweeps):
         moved = 0
@@ -156,9 +161,9 @@ def _pair_counts(texts: DataFrame, model: ClassModel) -> np.ndarray:
         pair = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(table[pair])], names=["pair", "n"])
 
-    found = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(size * size)
-    table[found["pair"].to_numpy(np.int64)] = found["n"]
+    table[found["pair"].to_numpy()] = found["n"].to_numpy()
     return table.reshape(size, size)
 
 
@@ -180,7 +185,8 @@ def fit(texts: DataFrame, counts: DataFrame) -> ClassModel:
         if words > FREQUENT_WORDS:
             break
         least = step.least
-    frequent = sorted(((r.n, bytes(r.word)) for r in counts.where(F.col("n") >= F.lit(float(least))).toLocalIterator()), reverse=True)
+    found = counts.where(F.col("n") >= F.lit(float(least))).toArrow()
+    frequent = sorted(zip(found["n"].to_pylist(), found["word"].to_pylist()), reverse=True)
     # The end of a text is always known.
     frequent = [(n, w) for n, w in frequent if w != END]
     ends = counts.where(F.col("word") == F.lit(END)).first()
@@ -199,11 +205,12 @@ def fit(texts: DataFrame, counts: DataFrame) -> ClassModel:
 
     pairs = _pair_counts(texts, model)
     model.classes = exchange_clusters(pairs, CLASSES)
-    steps = np.zeros((CLASSES, CLASSES))
-    np.add.at(steps, (model.classes[:, None], model.classes[None, :]), pairs)
+    steps = class_pairs(pairs, model.classes, CLASSES)
     single = (steps.sum(0) + ADDED) / (steps.sum() + ADDED * CLASSES)
-    model.follow = np.log10((steps + CLASS_WEIGHT * single) / (steps.sum(1, keepdims=True) + CLASS_WEIGHT))
-    seen = pairs.sum(0) + ADDED
+    # The more classes have followed one, the more of its chances go by single classes.
+    kinds = (steps > 0).sum(1, keepdims=True) + 1
+    model.follow = np.log10((steps + kinds * single) / (steps.sum(1, keepdims=True) + kinds))
+    seen = pairs.sum(0) + UNSEEN
     model.emit = np.log10(seen / np.bincount(model.classes, seen, CLASSES)[model.classes])
     model.inside = np.log10(sizes[0] + ADDED * (sizes[1] + 1))
     return model

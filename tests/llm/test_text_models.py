@@ -90,6 +90,7 @@ def test_quality_learns_without_negatives(spark):
 
 def test_class_model_beats_single_words_on_new_text(spark, monkeypatch):
     monkeypatch.setattr(class_lm, "FREQUENT_WORDS", 30)  # most words then go through the join
+    monkeypatch.setattr(class_lm, "CLASSES", 4)  # as the texts have two kinds of words
     rng = random.Random(4)
     kinds = [[f"a{i}x" for i in range(60)], [f"b{i}y" for i in range(60)]]
     texts = [" ".join(rng.choice(kinds[i % 2]) for i in range(50)) for _ in range(200)]
@@ -105,7 +106,7 @@ def test_class_model_beats_single_words_on_new_text(spark, monkeypatch):
         assert r.n_tokens == len(words) and r.n_known == sum(w in c for w in words)
         assert r.base_score == pytest.approx(sum(math.log10((c[w] + 0.5) / total) for w in words))
     new = [r for r in got if r.doc_id is not None and r.doc_id < 90]
-    assert sum(r.score - r.base_score for r in new) / sum(r.n_tokens for r in new) > 0.1
+    assert sum(r.score - r.base_score for r in new) / sum(r.n_tokens for r in new) > 0.2
 
 
 def test_pipeline_on_odd_tables(spark, odd_dir):
