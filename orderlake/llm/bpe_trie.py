@@ -55,21 +55,28 @@ class TrieEncoder:
 
         Merges run by rank and, within a rank, from the left.
         """
-        known = self.stays.get((left, right))
-        if known is None:
-            rank = self.rank
-            known = self.stays[left, right] = not any(
-                (r := rank.get((a, b))) is not None and r < a_until and r <= b_until
-                for a, a_until in self.edge(left, 1) for b, b_until in self.edge(right, 0)
-            )
-        return known
+        rank, ours = self.rank, self.edge(right, 0)
+        for a, a_until in self.edge(left, 1):
+            for b, b_until in ours:
+                r = rank.get((a, b))
+                if r is not None and r < a_until and r <= b_until:
+                    self.stays[left, right] = False
+                    return False
+        self.stays[left, right] = True
+        return True
 
     def last_token(self, word: str, end: int, last: list[tuple[int, int]], suffix: str = "") -> tuple[int, int]:
         """Start and id of the last token of ``word[:end]``; ``last`` has them for shorter prefixes."""
+        get, stays = self.vocab.get, self.stays
         for start in range(max(0, end - self.longest), end):
-            token = self.vocab.get(word[start:end] + suffix)
-            if token is not None and (start == 0 or self.boundary_stays(last[start][1], token)):
-                return start, token
+            token = get(word[start:end] + suffix)
+            if token is not None:
+                if start == 0:
+                    return start, token
+                left = last[start][1]
+                known = stays.get((left, token))
+                if known or known is None and self.boundary_stays(left, token):
+                    return start, token
         raise ValueError(f"no token of the vocabulary ends {word[:end]!r}")
 
     def encode(self, words: Iterable[str], out: dict[str, bytes]) -> None:

@@ -84,8 +84,13 @@ class ChunkEncoder(dict):
     def learn_ahead(self, group: list[list[str]]) -> None:
         """Have the pieces of all new chunks of a run of texts encoded together."""
         new = set().union(*group) - self.keys()
-        pieces = set().union(*(self.normalised_pieces(part) for c in new for part in self.cut.split(c)))
+        plain = {c: self.normalised_pieces(c) for c in new if not self.cut.search(c)}
+        pieces = {p for ps in plain.values() for p in ps}
+        for chunk in new - plain.keys():
+            pieces.update(p for part in self.cut.split(chunk) for p in self.normalised_pieces(part))
         self.learn(pieces - self.pieces.keys())
+        known = self.pieces
+        self.update({c: known[ps[0]] if len(ps) == 1 else b"".join([known[p] for p in ps]) for c, ps in plain.items()})
 
     def forget(self) -> None:
         """Give the memory back: after a task, the worker may wait for other work."""
