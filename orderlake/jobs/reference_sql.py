@@ -79,6 +79,15 @@ DIM_CUSTOMER_LATEST_SQL = LAYERS_CTE + "SELECT * FROM latest_c"
 DIM_PRODUCT_LATEST_SQL = LAYERS_CTE + "SELECT * FROM latest_p"
 STAR_LOOKUP_SQL = LAYERS_CTE + "SELECT * FROM star"
 
+CATEGORY_PRICE_BANDS_SQL = LAYERS_CTE + f"""
+SELECT product_category,
+  CASE WHEN price IS NULL THEN NULL WHEN price < 0 THEN 'negative' WHEN price >= 500 THEN '500+'
+       WHEN price >= 100 THEN '100-499.99' WHEN price >= 50 THEN '50-99.99' WHEN price >= 10 THEN '10-49.99'
+       ELSE '0-9.99' END AS price_band,
+  CAST(sum(quantity) AS BIGINT) AS units, {_REVENUE} AS revenue
+FROM star GROUP BY ALL
+"""
+
 BRONZE_ORDERS_SQL = "SELECT * FROM raw_orders"
 
 JOIN_CUSTOMER_SQL = LAYERS_CTE + """

@@ -70,6 +70,10 @@ def star_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _layers(spark, data_dir).star
 
 
+def category_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_price_bands(_layers(spark, data_dir).star)
+
+
 def join_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     lay = _layers(spark, data_dir)
     return join_customer(lay.fct_order, lay.dim_customer)

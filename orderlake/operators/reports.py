@@ -49,6 +49,21 @@ def _share_of_total(df: DataFrame, measure: str) -> Column:
     return (F.col(measure) / total).cast("double")
 
 
+def price_band(price: Column) -> Column:
+    """The band of a unit price, e.g. ``10-49.99``; NULL for a NULL price."""
+    band = F.when(price < 0, "negative")
+    for limit, name in ((10, "0-9.99"), (50, "10-49.99"), (100, "50-99.99"), (500, "100-499.99")):
+        band = band.when(price < limit, name)
+    return band.when(price >= 500, "500+")
+
+
+def category_price_bands(star: DataFrame) -> DataFrame:
+    """Units and revenue per product category and unit-price band."""
+    return star.groupBy("product_category", price_band(F.col("price")).alias("price_band")).agg(
+        total_quantity().alias("units"), total_revenue().alias("revenue")
+    )
+
+
 def daily_revenue(fct: DataFrame) -> DataFrame:
     """Revenue per order date, ascending; days without orders are absent."""
     return fct.groupBy("order_date").agg(total_revenue().alias("revenue")).orderBy("order_date")

@@ -18,6 +18,7 @@ CASES = [
     (J.dim_customer_latest, S.DIM_CUSTOMER_LATEST_SQL, False),
     (J.dim_product_latest, S.DIM_PRODUCT_LATEST_SQL, False),
     (J.star_lookup, S.STAR_LOOKUP_SQL, False),
+    (J.category_price_bands, S.CATEGORY_PRICE_BANDS_SQL, False),
     (J.join_customer_rows, S.JOIN_CUSTOMER_SQL, False),
     (J.join_product_rows, S.JOIN_PRODUCT_SQL, False),
     (J.orders_in_us_and_canada, S.ORDERS_IN_COUNTRY_SQL, False),
