@@ -34,3 +34,19 @@ def unseen_transactions(current: DataFrame, raw: DataFrame, as_of: str | date |
     return candidates.join(seen, candidates["transaction"].eqNullSafe(seen["transaction"]), "left_anti").select(
         *SILVER_COLUMNS
     )
+
+
+def change_feed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``after`` that ``before`` lacks (``insert``) or holds with other values (``update``).
+
+    Both have one row per transaction, NULL being one.  ``changed_columns``
+    names the columns of an update that differ, NULL being equal to NULL.
+    """
+    old = before.select(F.struct(*ORDER_FIELDS).alias("old"))
+    both = after.select(*ORDER_FIELDS).join(old, F.col("transaction").eqNullSafe(F.col("old.transaction")), "left")
+    differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in ORDER_FIELDS]))
+    new = F.col("old").isNull()
+    compared = both.select(
+        F.when(new, "insert").otherwise("update").alias("change"), F.when(~new, differing).alias("changed_columns"), *ORDER_FIELDS
+    )
+    return compared.where((F.col("change") == "insert") | (F.size("changed_columns") > 0))

@@ -7,7 +7,7 @@ source gives them after ``value`` is cast to text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.jsontext import json_object, order_fields
@@ -52,3 +52,35 @@ def arrival_lag(messages: DataFrame) -> DataFrame:
     dated = decoded.where(is_calendar_date(F.col("order_date")))
     lag = F.datediff(F.to_date("broker_ts"), F.to_date("order_date", "yyyy-MM-dd")).cast("int")
     return dated.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def schema_drift(messages: DataFrame) -> DataFrame:
+    """Field names and JSON types that messages carry, how often and since when.
+
+    An order field that a message lacks counts with the type ``missing``.  Of a
+    name repeated within one object the last value counts.  Counts are combined
+    before the shuffle, which carries one row per name and type.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    bodies = messages.where(F.col("error").isNull() & json_object(F.col("value").cast("string")).isNotNull())
+    values = bodies.select("broker_ts", F.try_parse_json("value").cast("map<string,variant>").alias("_fields"))
+    carried = F.transform(
+        F.map_entries("_fields"), lambda e: F.struct(e["key"].alias("field_name"), _json_type(e["value"]).alias("json_type"))
+    )
+    lacking = F.transform(
+        F.array_except(F.array(*map(F.lit, ORDER_FIELDS)), F.map_keys("_fields")),
+        lambda name: F.struct(name.alias("field_name"), F.lit("missing").alias("json_type")),
+    )
+    found = values.select("broker_ts", F.explode(F.concat(carried, lacking)).alias("f")).select("broker_ts", "f.*")
+    return (
+        found.groupBy("field_name", "json_type")
+        .agg(F.count(F.lit(1)).alias("messages"), F.min("broker_ts").alias("first_seen"), F.max("broker_ts").alias("last_seen"))
+        .withColumn("expected", F.col("field_name").isin(ORDER_FIELDS) & (F.col("json_type") == "string"))
+    )
+
+
+def _json_type(value: Column) -> Column:
+    """The JSON name of a variant value's type; every kind of number is one type."""
+    name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    same = name.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY")
+    return F.when(name == "VOID", "null").when(same, F.lower(name)).otherwise("number")
