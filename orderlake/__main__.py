@@ -16,6 +16,7 @@ from orderlake.jobs import ingest, reports
 from orderlake.plans.increment import PipelinePaths, run_increment
 from orderlake.plans.layers import build_layers, gate
 from orderlake.session import build_session
+from orderlake.sources.source_file import read_orders_csv
 
 
 def _named_reports() -> dict:
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     lay.add_argument("--as-of", required=True)
     lay.add_argument("--no-gate", action="store_true", help="report the quality gate without failing")
     inc = sub.add_parser("increment", help="publish, land, load, rebuild and gate one increment")
-    inc.add_argument("--source", required=True, help="source orders (Parquet with line_no and 11 text fields)")
+    inc.add_argument("--source", required=True, help="source orders: a headed CSV file, or Parquet with line_no and 11 text fields")
     inc.add_argument("--root", required=True, help="shared folder for the pipeline's state")
     inc.add_argument("--as-of", required=True)
     inc.add_argument("--slice-size", type=int, default=8)
@@ -58,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         result = run_increment(
             spark,
-            spark.read.parquet(args.source),
+            read_orders_csv(spark, args.source) if args.source.endswith(".csv") else spark.read.parquet(args.source),
             PipelinePaths(args.root),
             args.as_of,
             slice_size=args.slice_size,

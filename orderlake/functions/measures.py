@@ -38,6 +38,11 @@ def total_orders() -> Column:
     return distinct_count_with_null("transaction")
 
 
+def order_rows() -> Column:
+    """Orders among rows of the fact, or of a many-to-one join on it: it has one row per transaction, NULL included."""
+    return F.count(F.lit(1))
+
+
 def total_products() -> Column:
     """Distinct products, NULL counting as one."""
     return distinct_count_with_null("product_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.session import new_run_dir, use_utc
-from orderlake.sources import landing, messages, source_file
+from orderlake.sources import backlog, landing, messages, source_file
 from orderlake.sources.landed_diagnostics import replayed_files
 from orderlake.sources.tables import read_table
 
@@ -92,3 +92,19 @@ def publish_source_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     source_file.publish(source, f"{run_dir}/topic", cursor, n=8)
     source_file.publish(source, f"{run_dir}/topic", cursor, n=8)
     return spark.read.parquet(f"{run_dir}/topic").select("line_no", "slice_no", "value")
+
+
+def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.schema_drift(_messages(spark, data_dir))
+
+
+def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    commits, manifest = (read_table(spark, data_dir, name) for name in ("landing_commits", "load_manifest"))
+    return backlog.landing_backlog(_messages(spark, data_dir), commits, _files(spark, data_dir), manifest)
+
+
+def compact_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy all landed records to few columnar files, then again (nothing new); the copy read back."""
+    path = new_run_dir(spark, "compacted-landing")
+    landing.compact(_files(spark, data_dir), path)
+    return landing.compact(_files(spark, data_dir), path)

@@ -538,3 +538,79 @@ FROM (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, customer_id
       FROM fct GROUP BY ALL)
 GROUP BY month ORDER BY month
 """
+
+CANCELLATION_SPIKES_SQL = LAYERS_CTE + """,
+days AS (
+    SELECT order_date, count(*) AS n, count(*) FILTER (order_status = 'Cancelled') AS c FROM fct GROUP BY order_date
+),
+before AS (
+    SELECT *, sum(n) OVER w AS bn, sum(c) OVER w AS bc FROM days
+    WINDOW w AS (ORDER BY order_date RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+SELECT order_date, n AS orders, c AS cancelled, c / n AS share, CAST(bc AS DOUBLE) / bn AS baseline_share,
+       coalesce(c * bn > 2 * bc * n, false) AS spike
+FROM before
+"""
+
+CUSTOMER_HISTORY_SQL = LAYERS_CTE + """,
+days AS (
+    SELECT customer_id, order_date, customer_name, country FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id, order_date ORDER BY transaction DESC NULLS LAST) AS r FROM silver)
+    WHERE r = 1
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date)
+            - row_number() OVER (PARTITION BY customer_id, customer_name, country ORDER BY order_date) AS island
+    FROM days
+),
+periods AS (
+    SELECT customer_id, customer_name, country, min(order_date) AS valid_from
+    FROM numbered GROUP BY customer_id, customer_name, country, island
+)
+SELECT *, lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
+FROM periods WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)
+"""
+
+CUSTOMER_FOLLOW_UP_SQL = LAYERS_CTE + """,
+per_customer AS (SELECT customer_id, count(*) AS orders, sum(total_amount) AS revenue FROM fct GROUP BY customer_id),
+totals AS (SELECT count(*) AS n, sum(orders) AS o, count(revenue) AS rn, sum(revenue) AS r FROM per_customer),
+judged AS (
+    SELECT customer_id, orders, revenue,
+           CASE WHEN orders * n > o AND revenue * rn < r THEN 'upsell'
+                WHEN orders = 1 AND revenue * rn > r THEN 'churn_risk' END AS reason
+    FROM per_customer, totals
+)
+SELECT j.customer_id, c.customer_name, reason, orders, CAST(revenue AS DECIMAL(31, 2)) AS revenue
+FROM judged j LEFT JOIN latest_c c USING (customer_id) WHERE reason IS NOT NULL
+"""
+
+LANDING_BACKLOG_SQL = """
+WITH waiting AS (
+    SELECT CAST(timezone('UTC', broker_ts) AS DATE) AS day, 1 AS m, 0 AS f FROM order_messages o
+    WHERE error IS NULL AND NOT EXISTS (
+        SELECT 1 FROM landing_commits c
+        WHERE c.committed_at IS NOT NULL AND c.topic_partition = o.topic_partition
+          AND o.partition_offset BETWEEN c.first_offset AND c.last_offset)
+    UNION ALL
+    SELECT CAST(timezone('UTC', written_at) AS DATE), 0, 1 FROM landed_files l
+    WHERE NOT EXISTS (SELECT 1 FROM load_manifest m WHERE m.loaded_at IS NOT NULL AND m.file_key = l.file_key)
+)
+SELECT day, CAST(sum(m) AS BIGINT) AS messages, CAST(sum(f) AS BIGINT) AS files FROM waiting GROUP BY day
+"""
+
+_CHANGED = ", ".join(
+    f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END"
+    for c in ("transaction", "order_date", "customer_id", "customer_name", "country", "product_id", "product_category",
+              "quantity", "price", "payment_method", "order_status")
+)
+SILVER_CHANGE_FEED_SQL = f"""
+WITH after AS ({INCREMENTAL_SILVER_UPSERT_SQL}),
+compared AS (
+    SELECT a.*, b.rn IS NULL AS is_new, list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed
+    FROM after a LEFT JOIN orders_current b ON a.transaction IS NOT DISTINCT FROM b.transaction
+)
+SELECT CASE WHEN is_new THEN 'insert' ELSE 'update' END AS change, CASE WHEN NOT is_new THEN changed END AS changed_columns,
+       transaction, order_date, customer_id, customer_name, country, product_id, product_category, quantity, price,
+       payment_method, order_status
+FROM compared WHERE is_new OR len(changed) > 0
+"""

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import diagnostics, quality, reports
+from orderlake.operators import customers, diagnostics, quality, reports, trends
 from orderlake.operators.cleanse import bronze
-from orderlake.operators.layers import Layers, layers_from_raw
+from orderlake.operators.layers import Layers, layers_from_raw, layers_from_silver
 from orderlake.operators.star import join_customer, join_product, orders_in_country
 from orderlake.plans.layers import BuiltLayers, build_layers, gate
 from orderlake.schemas import DEFAULT_AS_OF
@@ -71,7 +71,7 @@ def star_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_price_bands(_layers(spark, data_dir).star)
+    return reports.category_price_bands(_layers(spark, data_dir).orders_with_category)
 
 
 def join_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_customers_per_country(_layers(spark, data_dir).dim_customer)
+    return reports.approx_customers_per_country(_layers(spark, data_dir).silver)
 
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,15 +188,15 @@ def most_common_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_customers_per_country(_layers(spark, data_dir).star, n=3)
+    return reports.top_customers_per_country(_layers(spark, data_dir).orders_with_customer, n=3)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_products_per_category(_layers(spark, data_dir).star, n=3)
+    return reports.top_products_per_category(_layers(spark, data_dir).orders_with_category, n=3)
 
 
 def payment_method_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.payment_method_by_country(_layers(spark, data_dir).star)
+    return reports.payment_method_by_country(_layers(spark, data_dir).orders_with_customer)
 
 
 def monthly_revenue_by_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,8 +256,27 @@ def reconcile_source_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_latest_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.revenue_by_latest_country(_layers(spark, data_dir).star)
+    return reports.revenue_by_latest_country(_layers(spark, data_dir).orders_with_customer)
 
 
 def monthly_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_repeat_customers(_layers(spark, data_dir).fct_order)
+
+
+def cancellation_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.cancellation_spikes(_layers(spark, data_dir).fct_order)
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per category for the four weeks after 30 November 2024, from the orders up to then."""
+    as_of = "2024-11-30"
+    return trends.category_demand_forecast(layers_from_raw(raw_orders(spark, data_dir), as_of).silver, as_of)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_history(_layers(spark, data_dir).silver)
+
+
+def customer_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = layers_from_silver(_published(spark, data_dir, ()).silver)
+    return customers.customer_follow_up(reports.customer_order_summary(lay.fct_order), lay.latest_customers)

@@ -80,13 +80,18 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing batches of a consumer flushing every 30 seconds (and at 8 rows), by arrival time.
+    """Land the topic with a flush every 30 seconds and files of at most 8 records; records per landed file.
 
-    The topic's whole history is replayed by broker receipt time, so every
-    window is closed; on a live stream the same function runs with a watermark.
+    The consumer is stopped after its first flush, which takes all that is on the topic.
     """
-    messages = read_table(use_utc(spark), data_dir, "order_messages")
-    return landing.arrival_batches(messages, "30 seconds", max_rows=8)
+    run_dir = new_run_dir(spark, "timed-flush")
+    out = f"{run_dir}/landing"
+    run = landing.land(_topic(spark, data_dir), out, f"{run_dir}/_checkpoints", interval="30 seconds", spread=_spread(spark))
+    try:
+        run.await_flush()
+    finally:
+        run.stop()
+    return landing.landed_file_sizes(spark, out)
 
 
 def _silver_stream(spark: SparkSession, data_dir: str) -> str:

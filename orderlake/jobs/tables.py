@@ -12,7 +12,7 @@ from orderlake.jobs.reports import AS_OF
 from orderlake.operators.layers import layers_from_raw
 from orderlake.plans.gold_layout import write_bucketed_fact
 from orderlake.plans.layers import build_layers
-from orderlake.plans.upsert import unseen_transactions, upsert_silver
+from orderlake.plans.upsert import change_feed, unseen_transactions, upsert_silver
 from orderlake.session import new_run_dir, use_utc
 from orderlake.sources.tables import VersionedTable, read_table
 
@@ -23,7 +23,6 @@ def build_layers_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return built.row_counts()
 
 
-
 def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge raw_orders into orders_current and publish the result as a new silver version."""
     table = VersionedTable(spark, f"{new_run_dir(spark, 'silver-upsert')}/silver_orders")
@@ -32,7 +31,6 @@ def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.publish(merged, "merged")
 
 
-
 def insert_unseen_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append to a copy of orders_current the silver rows of unseen transactions; return those rows."""
     run_dir = new_run_dir(spark, "silver-insert")
@@ -47,8 +45,12 @@ def insert_unseen_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended
 
 
-
 def write_bucketed_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "bucketed-gold")
     fct = layers_from_raw(read_table(use_utc(spark), data_dir, "raw_orders"), AS_OF).fct_order
     return write_bucketed_fact(fct, "fct_order_bucketed", f"{run_dir}/tables", buckets=8)
+
+
+def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows that merging raw_orders into orders_current inserts or updates."""
+    return change_feed(read_table(use_utc(spark), data_dir, "orders_current"), incremental_silver_upsert(spark, data_dir))

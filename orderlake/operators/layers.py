@@ -15,6 +15,8 @@ from orderlake.operators.star import (
     latest_customers,
     latest_products,
     star,
+    with_category,
+    with_customer,
 )
 
 
@@ -45,6 +47,14 @@ class Layers:
     def latest_products(self) -> DataFrame:
         return latest_products(self.silver)
 
+    @property
+    def orders_with_customer(self) -> DataFrame:
+        return with_customer(self.fct_order, self.latest_customers)
+
+    @property
+    def orders_with_category(self) -> DataFrame:
+        return with_category(self.fct_order, self.latest_products)
+
     @property
     def star(self) -> DataFrame:
         return star(self.fct_order, self.latest_customers, self.latest_products)

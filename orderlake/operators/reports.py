@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.measures import (
     approx_distinct_count_with_null,
+    order_rows,
     total_orders,
     total_products,
     total_quantity,
@@ -100,7 +101,10 @@ def customers_per_country(customers: DataFrame) -> DataFrame:
 
 
 def approx_customers_per_country(customers: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per country (exact set of countries)."""
+    """HyperLogLog++ estimate of distinct customers per country (exact set of countries).
+
+    ``customers`` may repeat customers, so silver serves as well as the dimension.
+    """
     return customers.groupBy("country").agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
 
 
@@ -109,22 +113,22 @@ def sales_kpis(fct: DataFrame) -> DataFrame:
     return fct.agg(
         total_revenue().alias("total_revenue"),
         total_quantity().alias("total_quantity"),
-        total_orders().alias("total_orders"),
+        order_rows().alias("total_orders"),
         total_products().alias("total_products"),
     )
 
 
 def approx_total_orders(fct: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct orders and products (NULL counting once) in one pass."""
+    """Orders and an estimate of the distinct products (NULL counting once), in one pass without a shuffle by value."""
     return fct.agg(
-        approx_distinct_count_with_null("transaction", rsd).alias("total_orders"),
+        order_rows().alias("total_orders"),
         approx_distinct_count_with_null("product_id", rsd).alias("total_products"),
     )
 
 
 def order_share(fct: DataFrame, column: str) -> DataFrame:
     """Distinct orders and share of all orders per value of ``column``."""
-    grouped = fct.groupBy(column).agg(total_orders().alias("orders"))
+    grouped = fct.groupBy(column).agg(order_rows().alias("orders"))
     return grouped.withColumn("share", _share_of_total(grouped, "orders"))
 
 
@@ -159,13 +163,13 @@ def revenue_date_drill(fct: DataFrame) -> DataFrame:
 
 def revenue_by_status(fct: DataFrame) -> DataFrame:
     """Revenue and distinct orders per order status."""
-    return fct.groupBy("order_status").agg(total_revenue().alias("revenue"), total_orders().alias("orders"))
+    return fct.groupBy("order_status").agg(total_revenue().alias("revenue"), order_rows().alias("orders"))
 
 
 def daily_status_mix(fct: DataFrame) -> DataFrame:
     """Distinct orders and revenue per (order date, status)."""
     return fct.groupBy("order_date", "order_status").agg(
-        total_orders().alias("orders"), total_revenue().alias("revenue")
+        order_rows().alias("orders"), total_revenue().alias("revenue")
     )
 
 
@@ -174,7 +178,7 @@ def customer_order_summary(fct: DataFrame) -> DataFrame:
     return fct.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
-        total_orders().alias("orders"),
+        order_rows().alias("orders"),
         total_quantity().alias("units"),
         total_revenue().alias("revenue"),
     )
@@ -182,7 +186,7 @@ def customer_order_summary(fct: DataFrame) -> DataFrame:
 
 def top_customers(fct: DataFrame, by: str = "revenue", n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest revenue or most orders."""
-    grouped = fct.groupBy("customer_id").agg(total_revenue().alias("revenue"), total_orders().alias("orders"))
+    grouped = fct.groupBy("customer_id").agg(total_revenue().alias("revenue"), order_rows().alias("orders"))
     if by == "revenue":
         order = [F.col("revenue").desc_nulls_last(), F.col("customer_id").asc_nulls_last()]
         cols = ["rank", "customer_id", "revenue", "orders"]
@@ -224,7 +228,7 @@ def top_products(fct: DataFrame, by: str = "revenue", n: int = 10) -> DataFrame:
         order = [F.col("revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()]
         cols = ["rank", "product_id", "revenue"]
     elif by == "orders":
-        grouped = fct.groupBy("product_id").agg(total_orders().alias("orders"))
+        grouped = fct.groupBy("product_id").agg(order_rows().alias("orders"))
         order = [F.col("orders").desc(), F.col("product_id").asc_nulls_last()]
         cols = ["rank", "product_id", "orders"]
     else:
@@ -234,14 +238,14 @@ def top_products(fct: DataFrame, by: str = "revenue", n: int = 10) -> DataFrame:
 
 def most_common(fct: DataFrame, column: str) -> DataFrame:
     """The value of ``column`` held by the most distinct orders; ties to the smallest, NULL last."""
-    grouped = fct.groupBy(column).agg(total_orders().alias("orders"))
+    grouped = fct.groupBy(column).agg(order_rows().alias("orders"))
     return grouped.orderBy(F.col("orders").desc(), F.col(column).asc_nulls_last()).limit(1)
 
 
 def top_customers_per_country(star_rows: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` highest-revenue customers within each country."""
     grouped = star_rows.groupBy("country", "customer_id").agg(
-        total_revenue().alias("revenue"), total_orders().alias("orders")
+        total_revenue().alias("revenue"), order_rows().alias("orders")
     )
     order = [F.col("revenue").desc_nulls_last(), F.col("customer_id").asc_nulls_last()]
     return _ranked_per_group(grouped, "country", order, n).select("country", "rank", "customer_id", "revenue", "orders")
@@ -252,7 +256,7 @@ def top_products_per_category(star_rows: DataFrame, n: int = 3) -> DataFrame:
     grouped = (
         star_rows.where(F.col("product_id").isNotNull())
         .groupBy("product_category", "product_id")
-        .agg(total_orders().alias("orders"), total_revenue().alias("revenue"))
+        .agg(order_rows().alias("orders"), total_revenue().alias("revenue"))
     )
     order = [F.col("orders").desc(), F.col("product_id").asc_nulls_last()]
     return _ranked_per_group(grouped, "product_category", order, n).select(
@@ -262,7 +266,7 @@ def top_products_per_category(star_rows: DataFrame, n: int = 3) -> DataFrame:
 
 def payment_method_by_country(star_rows: DataFrame) -> DataFrame:
     """Distinct orders per (country, payment method) and their share within the country."""
-    grouped = star_rows.groupBy("country", "payment_method").agg(total_orders().alias("orders"))
+    grouped = star_rows.groupBy("country", "payment_method").agg(order_rows().alias("orders"))
     country_total = F.sum("orders").over(Window.partitionBy("country"))
     return grouped.withColumn("share", (F.col("orders") / country_total).cast("double"))
 
@@ -271,14 +275,14 @@ def monthly_revenue_by_country_category(star_rows: DataFrame) -> DataFrame:
     """Revenue, distinct orders and units per (month, country, category)."""
     return star_rows.groupBy(
         F.trunc("order_date", "month").alias("month"), "country", "product_category"
-    ).agg(total_revenue().alias("revenue"), total_orders().alias("orders"), total_quantity().alias("units"))
+    ).agg(total_revenue().alias("revenue"), order_rows().alias("orders"), total_quantity().alias("units"))
 
 
 def revenue_by_latest_country(star_rows: DataFrame) -> DataFrame:
     """Revenue and distinct orders per country, each order counted once under its customer's latest country."""
     return (
         star_rows.groupBy("country")
-        .agg(total_revenue().alias("revenue"), total_orders().alias("orders"))
+        .agg(total_revenue().alias("revenue"), order_rows().alias("orders"))
         .orderBy(F.col("revenue").desc_nulls_last(), F.col("country").asc_nulls_last())
     )
 
@@ -286,7 +290,7 @@ def revenue_by_latest_country(star_rows: DataFrame) -> DataFrame:
 def monthly_repeat_customers(fct: DataFrame) -> DataFrame:
     """Per month: ordering customers, those with two or more orders, and their share."""
     per_customer = fct.groupBy(F.trunc("order_date", "month").alias("month"), "customer_id").agg(
-        total_orders().alias("_orders")
+        order_rows().alias("_orders")
     )
     return (
         per_customer.groupBy("month")

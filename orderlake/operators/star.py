@@ -89,6 +89,18 @@ def join_product(fct: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def with_customer(fct: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each fact row with its customer's name and country; fails if a customer id repeats."""
+    cust = require_unique(customers.select("customer_id", "customer_name", "country"), "customer_id")
+    return fct.join(cust, "customer_id", "left")
+
+
+def with_category(fct: DataFrame, products: DataFrame) -> DataFrame:
+    """Each fact row with its product's category; fails if a product id repeats."""
+    prod = require_unique(products.select("product_id", "product_category"), "product_id")
+    return fct.join(prod, "product_id", "left")
+
+
 def star(fct: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each fact row with one customer and one product description (many-to-one).
 
@@ -97,9 +109,7 @@ def star(fct: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame
     Join strategy is left to Spark: the dimensions grow with the data, so no
     broadcast is forced and AQE may choose one at run time when they are small.
     """
-    cust = require_unique(customers.select("customer_id", "customer_name", "country"), "customer_id")
-    prod = require_unique(products.select("product_id", "product_category"), "product_id")
-    return fct.join(cust, "customer_id", "left").join(prod, "product_id", "left").select(
+    return with_category(with_customer(fct, customers), products).select(
         *FACT_COLUMNS, "customer_name", "country", "product_category"
     )
 

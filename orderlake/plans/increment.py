@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from orderlake.plans.layers import BuiltLayers, build_layers, gate
 from orderlake.sources.landing import RawTable
-from orderlake.sources.source_file import Cursor, publish
-from orderlake.streaming.landing import land, landed_files
+from orderlake.sources.source_file import Cursor, publish, read_orders_csv
+from orderlake.streaming.landing import land
 
 TOPIC_SCHEMA = "line_no bigint, slice_no bigint, value string"
 
@@ -47,6 +47,10 @@ class PipelinePaths:
     def landing_checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/landing"
 
+    @property
+    def load_checkpoint(self) -> str:
+        return f"{self.root}/_checkpoints/load"
+
     @property
     def raw(self) -> str:
         return f"{self.root}/raw_orders"
@@ -68,6 +72,39 @@ class IncrementResult:
     quality: DataFrame
 
 
+def ingest_increment(
+    spark: SparkSession,
+    source: DataFrame,
+    paths: PipelinePaths,
+    *,
+    slice_size: int = 8,
+    max_slices: int | None = 1,
+    max_rows_per_file: int = 8,
+    landing_spread: int | None = None,
+) -> tuple[dict[str, int], dict[str, int], dict[str, int]]:
+    """Publish the next slices of ``source``, land them and load them into the raw table.
+
+    Returns the figures of the three steps: rows sent with the next cursor, messages landed, rows loaded.
+    """
+    sent = publish(source, paths.topic, Cursor(spark, paths.cursor), n=slice_size, max_slices=max_slices)
+    messages = _topic_stream(spark, paths.topic)
+    run = land(messages, paths.landing, paths.landing_checkpoint, max_rows=max_rows_per_file, spread=landing_spread)
+    run.await_done()
+    loaded = RawTable(spark, paths.raw).load_new(paths.landing, paths.load_checkpoint)
+    return sent, run.metrics(), loaded
+
+
+def load_csv(spark: SparkSession, csv_path: str, root: str, *, slices_per_run: list[int | None], landing_spread: int | None = None) -> DataFrame:
+    """Run increments of 8-record slices from a producer's CSV file; the raw table they fill below ``root``.
+
+    ``slices_per_run`` has one entry per increment: how many slices it sends, None for all that are left.
+    """
+    source = read_orders_csv(spark, csv_path)
+    for max_slices in slices_per_run:
+        ingest_increment(spark, source, PipelinePaths(root), max_slices=max_slices, landing_spread=landing_spread)
+    return RawTable(spark, f"{root}/raw_orders").read()
+
+
 def run_increment(
     spark: SparkSession,
     source: DataFrame,
@@ -81,15 +118,12 @@ def run_increment(
     landing_spread: int | None = None,
 ) -> IncrementResult:
     """Carry the next ``max_slices`` slices of ``source`` through the whole pipeline."""
-    sent = publish(source, paths.topic, Cursor(spark, paths.cursor), n=slice_size, max_slices=max_slices)
-    messages = _topic_stream(spark, paths.topic)
-    run = land(messages, paths.landing, paths.landing_checkpoint, max_rows=max_rows_per_file, spread=landing_spread)
-    run.await_done()
-    landed = run.metrics()
-    raw = RawTable(spark, paths.raw).ensure()
-    loaded = raw.load_paths(landed_files(spark, paths.landing), root=paths.landing)
+    sent, landed, loaded = ingest_increment(
+        spark, source, paths, slice_size=slice_size, max_slices=max_slices,
+        max_rows_per_file=max_rows_per_file, landing_spread=landing_spread,
+    )
     version = f"build-{uuid.uuid4().hex[:12]}"
-    built = build_layers(spark, raw.read(), paths.layers, as_of, version)
+    built = build_layers(spark, RawTable(spark, paths.raw).read(), paths.layers, as_of, version)
     report = gate(built, fail=fail_on_gate)
     return IncrementResult(
         rows_sent=sent["rows_sent"],

@@ -39,11 +39,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their intermediate tables, stream checkpoints and landed files
     below it, so that they survive the loss of an executor.  The setting must
-    name a folder every executor can reach.  Without it, the session's table
-    warehouse (also shared storage on a cluster) is used.
+    name a folder every executor can reach.  Only a session on one machine may
+    lack it; its table warehouse is used then.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_orderlake_work"
     return path.rstrip("/")
 

@@ -84,18 +84,21 @@ def batch_label(ts: Column, batch_no: Column) -> Column:
     )
 
 
-def records(files: DataFrame) -> DataFrame:
+def records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per data record: ``file_key``, 1-based ``record_no`` and its field texts.
 
     The header line is skipped; a quoted line break does not start a record.
+    ``keep`` names columns of ``files`` to carry along, with the record's text in ``_record``.
     """
-    exploded = files.select("file_key", F.posexplode(csvtext.split_records(F.col("body"))).alias("_pos", "_record"))
+    keep = keep or []
+    exploded = files.select("file_key", *keep, F.posexplode(csvtext.split_records(F.col("body"))).alias("_pos", "_record"))
     data = exploded.where(F.col("_pos") > 0)
     fields = F.transform(csvtext.split_fields(F.col("_record")), csvtext.unquote)
     return data.select(
         "file_key",
         F.col("_pos").cast("int").alias("record_no"),
         F.when(csvtext.is_well_formed(F.col("_record")), fields).alias("fields"),
+        *([*keep, "_record"] if keep else []),
     )
 
 
@@ -137,6 +140,26 @@ def accepted_rows(files: DataFrame) -> DataFrame:
     return validated(records(files)).where(F.col("reason").isNull()).select(*ORDER_FIELDS)
 
 
+def compact(files: DataFrame, path: str) -> DataFrame:
+    """Copy every record of ``files`` to columnar files partitioned by UTC write date; return the whole copy.
+
+    Files whose key the copy already holds add nothing.  The number of files
+    written follows the volume of a day, as Spark sizes their partitions.  A
+    record with misplaced quotes is kept whole as its only field.
+    """
+    spark = files.sparkSession
+    copy = spark.read.schema("file_key string, record_no int, year int, month int, day int, fields array<string>")
+    todo = files
+    if path_exists(spark, path):
+        todo = files.join(copy.parquet(path).select("file_key"), "file_key", "left_anti")
+    ts = F.col("written_at")
+    dated = todo.select("file_key", "body", F.year(ts).alias("year"), F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"))
+    whole = F.when(F.col("fields").isNull(), F.array("_record")).otherwise(F.col("fields"))
+    rows = records(dated, keep=["year", "month", "day"]).select("file_key", "record_no", "year", "month", "day", whole.alias("fields"))
+    rows.hint("rebalance", "year", "month", "day").write.mode("append").partitionBy("year", "month", "day").parquet(path)
+    return copy.parquet(path).select("file_key", "record_no", "year", "month", "day", "fields")
+
+
 class RawTable:
     """The typed raw order table at a path, with a manifest of loaded files.
 
@@ -178,39 +201,25 @@ class RawTable:
             return None
         return self._committed().select("file_key")
 
-    def new_paths(self, paths: list[str]) -> list[str]:
-        """The paths among ``paths`` that are not in the manifest yet.
+    def load_new(self, landing_path: str, checkpoint: str) -> dict[str, int]:
+        """Load the files that reached a landing folder since the last call with this checkpoint.
 
-        Only file names are compared, before any file is read; the result is
-        the increment's new files, which are then read whole.
-        """
-        known = self.loaded_keys()
-        if known is None or not paths:
-            return list(paths)
-        listed = self.spark.createDataFrame([(p,) for p in paths], "path string")
-        listed = listed.withColumn("file_key", canonical_key(F.col("path")))
-        fresh = listed.join(known.select(canonical_key(F.col("file_key")).alias("file_key")), "file_key", "left_anti")
-        return [r["path"] for r in fresh.collect()]
-
-    def load_paths(self, paths: list[str], root: str | None = None) -> dict[str, int]:
-        """Load the landed files at ``paths`` that were not loaded before.
-
-        With ``root`` (the landing folder holding them) the files are read
-        through the folder, selected by path; this is much cheaper than
-        naming thousands of files one by one.
+        The folder is read as a file stream, so only new files are opened and no
+        list of files passes through the driver's Python code.  A batch repeated
+        after a stop skips the files that the manifest already holds.
         """
         self.ensure()
-        fresh = self.new_paths(paths)
-        if not fresh:
-            return {"files": 0, "rows": 0, "rejected": 0}
-        if root is None:
-            files = read_landed_dir(self.spark, fresh)
-        else:
-            keys = self.spark.createDataFrame([(p,) for p in fresh], "path string").select(
-                canonical_key(F.col("path")).alias("file_key")
-            )
-            files = read_landed_dir(self.spark, root).join(keys, "file_key", "left_semi")
-        return self.load(files, only_new=False)
+        stream = self.spark.readStream.format("text").option("wholetext", True).load(landing_path)
+        files = stream.select(canonical_key(F.col("_metadata.file_path")).alias("file_key"), F.col("value").alias("body"))
+        total = {"files": 0, "rows": 0, "rejected": 0}
+
+        def load_batch(batch: DataFrame, batch_id: int) -> None:
+            for name, n in self.load(batch).items():
+                total[name] += n
+
+        writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return total
 
     def load(self, files: DataFrame, only_new: bool = True) -> dict[str, int]:
         """Append the valid records of ``files``; quarantine the rest with their file key.

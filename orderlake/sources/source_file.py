@@ -13,24 +13,19 @@ from pyspark.sql import functions as F
 from orderlake.functions.jsontext import encode_order
 from orderlake.functions.rules import rule_for
 from orderlake.operators.sequence import with_position
-from orderlake.schemas import ORDER_FIELDS, WIRE_SCHEMA
+from orderlake.schemas import ORDER_FIELDS
 from orderlake.sources.tables import path_exists, read_text_file, write_text_file
 
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV order file with every field as text (Python's CSV dialect).
+    """A headed CSV order file with every field as text (Python's CSV dialect) and its ``line_no``.
 
-    Quoted fields may hold line breaks, so such files are read whole per file
-    (``multiLine``); spaces are kept.  A missing file is an error.
+    Fields are found by their names in the header.  Quoted fields may hold line
+    breaks, so the file is read in one piece (``multiLine``), and its records
+    are numbered in file order.  Spaces are kept.  A missing file is an error.
     """
-    return (
-        spark.read.schema(WIRE_SCHEMA)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    rows = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    return rows.select(F.monotonically_increasing_id().alias("line_no"), *ORDER_FIELDS)
 
 
 def offset_slice(source: DataFrame, offset: int, n: int, order_by: str = "line_no") -> DataFrame:

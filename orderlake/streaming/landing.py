@@ -22,12 +22,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.jsontext import json_object
 from orderlake.schemas import ORDER_FIELDS, WIRE_SCHEMA
 from orderlake.sources.messages import decode, landing_records
-from orderlake.sources.tables import hadoop_fs
+from orderlake.sources.tables import hadoop_fs, path_exists
 
 # CSV in Python's dialect: doubled quotes, spaces kept, header line first.
 CSV_WRITE_OPTIONS = {
@@ -75,16 +75,22 @@ class LandingRun:
             q.stop()
 
     def metrics(self) -> dict[str, int]:
-        """Messages read and records landed by this run, and committed files in the landing folder."""
+        """Messages read and records landed, over the recent batches that Spark keeps progress of."""
         progress = self.queries[0].recentProgress or []
         read = sum(p.get("numInputRows", 0) for p in progress)
         landed = sum((p.get("sink") or {}).get("numOutputRows", 0) or 0 for p in progress)
-        spark = self.spark
-        return {
-            "messages_read": int(read),
-            "records_landed": int(max(landed, 0)),
-            "files_total": len(landed_files(spark, self.landing_path)),
-        }
+        return {"messages_read": int(read), "records_landed": int(max(landed, 0))}
+
+    def await_flush(self, timeout_s: float = 600.0) -> None:
+        """Block until every query has finished a batch since it started, or has failed."""
+        deadline = time.monotonic() + timeout_s
+        while any(q.isActive and not q.recentProgress for q in self.queries):
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"no batch was landed within {timeout_s} s")
+            time.sleep(0.1)
+        for q in self.queries:
+            if q.exception():
+                raise q.exception()
 
 
 def land(
@@ -153,9 +159,10 @@ def read_landed(spark: SparkSession, landing_path: str) -> DataFrame:
     return spark.read.schema(WIRE_SCHEMA).options(**CSV_READ_OPTIONS).csv(landing_path).select(*ORDER_FIELDS)
 
 
-def landed_files(spark: SparkSession, landing_path: str) -> list[str]:
-    """Paths of the committed landed files, as listed by the sink's log."""
-    return spark.read.schema(WIRE_SCHEMA).options(**CSV_READ_OPTIONS).csv(landing_path).inputFiles()
+def landed_file_sizes(spark: SparkSession, landing_path: str) -> DataFrame:
+    """Records in each committed landed file: ``file_name, records``."""
+    records = spark.read.schema(WIRE_SCHEMA).options(**CSV_READ_OPTIONS).csv(landing_path)
+    return records.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("records"))
 
 
 class DeadLettered(Exception):
@@ -187,8 +194,9 @@ def land_with_retry(
     Batch ``b`` is written to ``<root>/landed/batch_id=b`` or, after
     ``attempts`` failures in a row, to ``<root>/dead_letter/batch_id=b``; both
     writes overwrite that batch's folder, so a batch replayed after a crash is
-    written again rather than twice.  Per-batch counts go to
-    ``<root>/_metrics/batch_id=b``.  ``fail(batch_id, attempt)`` may return
+    written again rather than twice.  Last, the batch's counts and its destination go to
+    ``<root>/_metrics/batch_id=b``: that entry commits the batch, and readers
+    take a batch only from the destination it names.  ``fail(batch_id, attempt)`` may return
     true to make an attempt fail (failure injection for drills and tests).
     ``spread`` is as in :func:`land`.
     """
@@ -245,51 +253,19 @@ def land_with_retry(
 
 
 def read_retry_output(spark: SparkSession, root: str) -> DataFrame:
-    """Landed and dead-lettered records with their destination."""
+    """Landed and dead-lettered records with their destination, each batch from the one it was committed to."""
     root = root.rstrip("/")
-    parts = []
+    stored = T.StructType(WIRE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+    out = spark.createDataFrame([], T.StructType([T.StructField("destination", T.StringType())] + WIRE_SCHEMA.fields))
     for destination in ("landed", "dead_letter"):
         path = f"{root}/{destination}"
-        fs, jpath, _ = hadoop_fs(spark, path)
-        if fs.exists(jpath):
-            parts.append(
-                spark.read.schema(WIRE_SCHEMA)
-                .options(**CSV_READ_OPTIONS)
-                .csv(path)
-                .select(F.lit(destination).alias("destination"), *ORDER_FIELDS)
-            )
-    if not parts:
-        return spark.createDataFrame([], "destination string, " + ", ".join(f"{c} string" for c in ORDER_FIELDS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        if path_exists(spark, path):
+            committed = read_batch_metrics(spark, root).where(F.col("destination") == destination).select("batch_id")
+            records = spark.read.schema(stored).options(**CSV_READ_OPTIONS).csv(path).join(committed, "batch_id", "left_semi")
+            out = out.unionByName(records.select(F.lit(destination).alias("destination"), *ORDER_FIELDS))
     return out
 
 
 def read_batch_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per committed batch: messages read, records landed, files written and the destination."""
     return spark.read.parquet(f"{root.rstrip('/')}/_metrics")
-
-
-def arrival_batches(messages: DataFrame, interval: str = "30 seconds", max_rows: int = 8) -> DataFrame:
-    """Landing batches when flushing on a timer: per ``interval`` of broker time.
-
-    Messages are grouped into consecutive windows of their broker receipt
-    time, as a consumer that flushes every ``interval`` sees them; each
-    window's records are written in files of at most ``max_rows``.  Works on a
-    stream (with a watermark of one interval) or on a table.
-    """
-    decoded = messages.where(F.col("error").isNull()).select(
-        "broker_ts", json_object(F.col("value")).isNotNull().alias("ok")
-    )
-    if messages.isStreaming:
-        decoded = decoded.withWatermark("broker_ts", interval)
-    per_window = decoded.groupBy(F.window("broker_ts", interval).alias("w")).agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if("ok").alias("records")
-    )
-    return per_window.select(
-        F.col("w.start").alias("batch_start"),
-        F.col("w.end").alias("batch_end"),
-        "messages",
-        "records",
-        F.ceil(F.col("records") / max_rows).cast("bigint").alias("files"),
-    )

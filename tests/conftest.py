@@ -16,7 +16,7 @@ import pytest
 
 from orderlake.session import build_session
 
-TABLES = ["raw_orders", "orders_current", "source_orders", "order_messages", "landed_files"]
+TABLES = ["raw_orders", "orders_current", "source_orders", "order_messages", "landed_files", "landing_commits", "load_manifest"]
 
 
 def data_root() -> str:

@@ -33,21 +33,25 @@ def test_approx_total_orders_within_five_percent(spark, folder):
         assert abs(approx[name] - exact[name]) <= 0.05 * exact[name]
 
 
-def test_batch_by_time_groups_by_thirty_seconds_of_arrival(spark, small_dir):
+def test_timed_flush_lands_files_of_at_most_eight_records(spark, small_dir):
     msgs = pq.read_table(os.path.join(small_dir, "order_messages.parquet")).to_pylist()
-    messages, records = Counter(), Counter()
-    for m in msgs:
-        if m["error"] is not None:
-            continue
-        window = int(m["broker_ts"].timestamp()) // 30
-        messages[window] += 1
-        records[window] += 1 if B.decode_value(m["value"])[0] else 0
-    got = {
-        int(r["batch_start"].replace(tzinfo=__import__("datetime").timezone.utc).timestamp()) // 30: (
-            r["messages"], r["records"], r["files"])
-        for r in streams.batch_by_time(spark, small_dir).collect()
-    }
-    assert got == {w: (messages[w], records[w], math.ceil(records[w] / 8)) for w in messages}
+    files = streams.batch_by_time(spark, small_dir).collect()
+    assert all(1 <= f["records"] <= 8 for f in files)
+    assert sum(f["records"] for f in files) == sum(1 for m in msgs if m["error"] is None and B.decode_value(m["value"])[0])
+
+
+def test_demand_forecast_is_near_the_actual_weeks(spark, medium_dir):
+    from datetime import date, timedelta
+
+    forecast = {(r["product_category"], r["week_start"]): r["units"] for r in reports.category_demand_forecast(spark, medium_dir).collect()}
+    actual, plain = Counter(), Counter()
+    for r in reports.silver_orders(spark, medium_dir).select("product_category", "order_date", "quantity").collect():
+        actual[r["product_category"], date(2024, 12, 1) + timedelta(days=(r["order_date"] - date(2024, 12, 1)).days // 7 * 7)] += r["quantity"]
+        if date(2024, 11, 3) <= r["order_date"] <= date(2024, 11, 30):
+            plain[r["product_category"]] += r["quantity"] / 4
+    assert min(forecast.values()) >= 0
+    error = sum(abs(units - actual[key]) for key, units in forecast.items())
+    assert error <= 1.2 * sum(abs(plain[key[0]] - actual[key]) for key in forecast)
 
 
 def test_stream_batch_metrics_account_for_every_message(spark, small_dir):

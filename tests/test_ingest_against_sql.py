@@ -16,6 +16,7 @@ CASES = [
     (J.message_arrival_lag, S.MESSAGE_ARRIVAL_LAG_SQL, False),
     (J.landing_layout, S.LANDING_LAYOUT_SQL, False),
     (J.replayed_landed_files, S.REPLAYED_LANDED_FILES_SQL, False),
+    (J.landing_backlog, S.LANDING_BACKLOG_SQL, False),
     (J.offset_slice, S.OFFSET_SLICE_SQL, False),
     (J.drain_source_in_slices, S.DRAIN_SOURCE_IN_SLICES_SQL, False),
     (J.source_field_errors, S.SOURCE_FIELD_ERRORS_SQL, False),

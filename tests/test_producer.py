@@ -28,7 +28,7 @@ def test_read_orders_csv_keeps_text_verbatim(spark, tmp_path):
         writer = csv.writer(fh, lineterminator="\n")
         writer.writerow(B.FIELDS)
         writer.writerows(rows)
-    got = [tuple(r) for r in source_file.read_orders_csv(spark, str(path)).collect()]
+    got = [tuple(r) for r in source_file.read_orders_csv(spark, str(path)).drop("line_no").collect()]
     expected = [tuple(None if v == "" else v for v in r) for r in rows]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 

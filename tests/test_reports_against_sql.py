@@ -60,6 +60,9 @@ CASES = [
     (J.column_checks, S.COLUMN_CHECKS_SQL, False),
     (J.reconcile_source_to_raw, S.RECONCILE_SOURCE_TO_RAW_SQL, False),
     (J.revenue_by_latest_country, S.REVENUE_BY_LATEST_COUNTRY_SQL, True),
+    (J.cancellation_spikes, S.CANCELLATION_SPIKES_SQL, False),
+    (J.customer_history, S.CUSTOMER_HISTORY_SQL, False),
+    (J.customer_follow_up, S.CUSTOMER_FOLLOW_UP_SQL, False),
     (J.monthly_repeat_customers, S.MONTHLY_REPEAT_CUSTOMERS_SQL, True),
 ]
 
@@ -79,6 +82,7 @@ def test_query_matches_reference_sql(spark, folder, query, sql, ordered):
 
 STATEFUL_CASES = [
     ("incremental_silver_upsert", S.INCREMENTAL_SILVER_UPSERT_SQL),
+    ("silver_change_feed", S.SILVER_CHANGE_FEED_SQL),
     ("insert_unseen_transactions", S.INSERT_UNSEEN_TRANSACTIONS_SQL),
     ("write_bucketed_gold", S.WRITE_BUCKETED_GOLD_SQL),
     ("build_layers_counts", S.BUILD_LAYERS_SQL),

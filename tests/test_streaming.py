@@ -165,3 +165,36 @@ def test_run_increment_loads_every_source_row_once(spark, small_dir):
     con = _duck_over_raw(_typed_raw(records))
     got = [tuple(r) for r in streams.run_increments(spark, small_dir).collect()]
     assert_same_rows(got, con.execute(S.FCT_ORDER_SQL).fetchall())
+
+
+def test_batch_replayed_after_dead_lettering_is_in_one_place(spark, tmp_path):
+    topic_dir = _write_topic_files(tmp_path, 1)
+    root = str(tmp_path / "out")
+    # The first run dead-letters its only batch; the second, without the first one's checkpoint, replays and lands it.
+    for run, fails in enumerate((True, False)):
+        stream = subscribe_files(spark, topic_dir)
+        landing.land_with_retry(stream, root, str(tmp_path / f"ckpt{run}"), fail=lambda b, a: fails).awaitTermination()
+    out = landing.read_retry_output(spark, root).collect()
+    assert {r["destination"] for r in out} == {"landed"}
+    assert Counter(tuple(r)[1:] for r in out) == Counter(_landed_expected("sf0.001"))
+
+
+def test_a_load_opens_only_new_landed_files(spark, tmp_path):
+    from orderlake.sources.landing import RawTable
+
+    topic_dir, out = _write_topic_files(tmp_path, 2), str(tmp_path / "landing")
+    table = RawTable(spark, str(tmp_path / "raw"))
+    counts = []
+    for _ in range(2):
+        stream = subscribe_files(spark, topic_dir, max_files_per_trigger=1)
+        run = landing.land(stream, out, str(tmp_path / "land"), interval="1 hour")
+        run.await_flush()
+        run.stop()
+        counts.append(table.load_new(out, str(tmp_path / "load"))["files"])
+        # Whatever becomes of files already loaded, the next load takes nothing from them.
+        for path in glob.glob(f"{out}/year=*/month=*/day=*/*.csv"):
+            with open(path, "w") as fh:
+                fh.write("already loaded\n1\n")
+    assert counts[0] > 0 and counts[1] > 0
+    assert table.read().count() == len(_typed_raw(_landed_expected("sf0.001")))
+    assert table.load_new(out, str(tmp_path / "load")) == {"files": 0, "rows": 0, "rejected": 0}
