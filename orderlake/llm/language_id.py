@@ -12,6 +12,7 @@ calibration text, with a margin.
 from __future__ import annotations
 
 import functools
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -19,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -170,17 +170,23 @@ def _ngram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def fit(labelled: DataFrame) -> LanguageModels:
     """Models of the languages in ``labelled`` (columns ``text`` and ``lang``; rows with a null are left out).
 
-    A bounded sample, ``DOCUMENTS_PER_LANGUAGE`` whole texts chosen by a hash
-    of the text, is counted on the executors.
+    A bounded sample, at most ``DOCUMENTS_PER_LANGUAGE`` whole texts chosen by a
+    hash of the text, is counted on the executors.  Copies of a text count once.
     """
-    rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("h"))
-    # Only hashes are ranked; the chosen texts are read where they lie.
-    ranked = rows.select("lang", "h").withColumn("r", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
-    last = {r.lang: r.h for r in ranked.where(F.col("r") <= DOCUMENTS_PER_LANGUAGE).groupBy("lang").agg(F.max("h").alias("h")).collect()}
+    rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("h"))
+    # Hashes are counted in steps that widen with their size, so no language's hashes have to meet in one task.
+    steps = rows.select("lang", "h").distinct().groupBy("lang", F.floor(F.log2(F.col("h") + 1.0) * 16).alias("step"))
+    last, texts = {}, Counter()
+    for r in steps.agg(F.max("h").alias("h"), F.count("*").alias("n")).orderBy("step").collect():
+        texts[r.lang] += r.n
+        if texts[r.lang] <= DOCUMENTS_PER_LANGUAGE:
+            last[r.lang] = r.h
     if not last:
         raise ValueError("no text with a language to learn from")
     limit = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])[F.col("lang")]
-    sample = rows.where(F.col("h") <= limit).select("lang", "text", ((F.pmod("h", F.lit(CALIBRATE_ONE_IN)) == 0) & (F.col("h") != limit)).alias("held"))
+    chosen = rows.where(F.col("h") <= limit).dropDuplicates(["lang", "h"])
+    # The last text always teaches, also where a language has no other.
+    sample = chosen.select("lang", "text", ((F.pmod("h", F.lit(CALIBRATE_ONE_IN)) == 0) & (F.col("h") != limit)).alias("held"))
     counted = sample.where("not held").select("lang", "text").mapInArrow(_ngram_counts, "lang string, key long, n long")
     table = counted.groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
     counts = {}

@@ -120,14 +120,15 @@ def fit(texts: DataFrame) -> QualityModel:
 
     Every row belongs to the unlabelled mixture, trusted ones included.  Samples
     of at most ``FIT_ROWS`` texts, chosen by a hash of the text, are fitted.
+    Copies of a text count once.
     """
     hashed = texts.withColumn("_h", F.xxhash64("text", F.lit("fit")))
 
     def sample(rows: DataFrame) -> np.ndarray:
         # Only hashes are sorted; the texts below the last one are read where they lie.
-        last = rows.select("_h").orderBy("_h").limit(FIT_ROWS).agg(F.max("_h")).first()[0]
+        last = rows.select("_h").distinct().orderBy("_h").limit(FIT_ROWS).agg(F.max("_h")).first()[0]
         some = rows.where(F.col("_h") <= F.lit(last)).select(feature_column(F.col("text")).alias("x"), "_h")
-        return np.array([r.x for r in some.orderBy("_h").limit(FIT_ROWS).collect()])
+        return np.array([r.x for r in some.dropDuplicates(["_h"]).orderBy("_h").collect()])
 
     positive, unlabelled = sample(hashed.where("trusted")), sample(hashed)
     if not len(positive):

@@ -88,6 +88,20 @@ def test_quality_learns_without_negatives(spark):
     assert all(0 <= r.s <= 1 for r in odd.select(quality_pu.quality(odd.text, model).alias("s")).collect())
 
 
+def test_copies_do_not_crowd_others_out_of_the_samples(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "DOCUMENTS_PER_LANGUAGE", 60)
+    monkeypatch.setattr(quality_pu, "FIT_ROWS", 60)
+    rng = random.Random(5)
+    texts = [sentence(rng, 30, "the house of this other thing with them") for _ in range(50)]
+    few = spark.createDataFrame([("xa", t, True) for t in texts], "lang string, text string, trusted boolean")
+    many = few.unionAll(spark.createDataFrame([("xa", t, True) for t in texts[:5]] * 200, few.schema))
+    assert (quality_pu.fit(few).weights == quality_pu.fit(many).weights).all()
+    for most in (60, 20):
+        monkeypatch.setattr(language_id, "DOCUMENTS_PER_LANGUAGE", most)
+        alone, crowded = language_id.fit(few), language_id.fit(many)
+        assert all(len(a) and (a == b).all() for a, b in zip(alone.logs, crowded.logs))
+
+
 def test_class_model_beats_single_words_on_new_text(spark, monkeypatch):
     monkeypatch.setattr(class_lm, "FREQUENT_WORDS", 30)  # most words then go through the join
     monkeypatch.setattr(class_lm, "CLASSES", 4)  # as the texts have two kinds of words
