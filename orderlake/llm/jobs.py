@@ -106,8 +106,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> quality_pu.QualityModel:
     """Fitted on ``documents``, trusting those that ``labels`` marks as good."""
-    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    return quality_pu.fit(documents.select("doc_id", "text").join(good, "doc_id", "left"))
+    return quality_pu.fit(documents, labels.where("quality = 1"))
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:

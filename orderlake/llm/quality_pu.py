@@ -115,22 +115,23 @@ class QualityModel:
             self.weights, self.bias = self.weights - step[:size], self.bias - step[size]
 
 
-def fit(texts: DataFrame) -> QualityModel:
-    """A model from columns ``text`` and ``trusted`` (true: a trusted positive; false or null: not labelled).
+def fit(documents: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text: str = "text") -> QualityModel:
+    """A model of ``documents`` that takes those whose ``key`` is in ``trusted`` for good.
 
-    Every row belongs to the unlabelled mixture, trusted ones included.  Samples
-    of at most ``FIT_ROWS`` texts, chosen by a hash of the text, are fitted.
-    Copies of a text count once.
+    Every document belongs to the unlabelled mixture, trusted ones included.
+    Samples of at most ``FIT_ROWS`` texts, chosen by a hash of the text, are
+    fitted.  Copies of a text count once.
     """
-    hashed = texts.withColumn("_h", F.xxhash64("text", F.lit("fit")))
+    hashed = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text, F.lit("fit")).alias("hash"))
 
     def sample(rows: DataFrame) -> np.ndarray:
-        # Only hashes are sorted; the texts below the last one are read where they lie.
-        last = rows.select("_h").distinct().orderBy("_h").limit(FIT_ROWS).agg(F.max("_h")).first()[0]
-        some = rows.where(F.col("_h") <= F.lit(last)).select(feature_column(F.col("text")).alias("x"), "_h")
-        return np.array([r.x for r in some.dropDuplicates(["_h"]).orderBy("_h").collect()])
+        # Only hashes are joined and sorted; at most FIT_ROWS of them travel to where the texts lie.
+        chosen = rows.select("hash").distinct().orderBy("hash").limit(FIT_ROWS)
+        some = hashed.select("hash", "text").join(F.broadcast(chosen), "hash", "left_semi").select("hash", feature_column(F.col("text")).alias("x"))
+        return np.array([r.x for r in some.dropDuplicates(["hash"]).orderBy("hash").collect()])
 
-    positive, unlabelled = sample(hashed.where("trusted")), sample(hashed)
+    keys = trusted.select(F.col(key).alias("key"))
+    positive, unlabelled = sample(hashed.select("key", "hash").join(keys, "key", "left_semi")), sample(hashed)
     if not len(positive):
         raise ValueError("no trusted text to learn from")
     cuts = np.quantile(np.concatenate([positive, unlabelled]), np.linspace(0, 1, BINS + 2)[1:-1], axis=0).T

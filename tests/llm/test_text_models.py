@@ -80,12 +80,14 @@ def test_quality_learns_without_negatives(spark):
     rng = random.Random(3)
     good = [sentence(rng, 60, "some calm words that follow one another here and there") + "." for _ in range(300)]
     bad = ["!!! BUY ### " * rng.randint(5, 30) for _ in range(100)]
-    rows = [(t, i < 150) for i, t in enumerate(good)] + [(t, None) for t in bad]
-    model = quality_pu.fit(spark.createDataFrame(rows, "text string, trusted boolean"))
+    texts = spark.createDataFrame([*enumerate([*good, *bad]), (0, good[0])], "doc_id long, text string")
+    trusted = spark.createDataFrame([(i, "x") for i in [*range(150), 0, None, 9999]], "doc_id long, text string")
+    model = quality_pu.fit(texts, trusted)
     scores = model.score(np.array([quality_pu.features(t) for t in [*good, *bad]]))
     assert (scores[:300] > 0.5).mean() > 0.95 and (scores[300:] < 0.3).mean() > 0.95
-    odd = spark.createDataFrame([(None,), ("",), ("a " * 100_000,)], "text string")
-    assert all(0 <= r.s <= 1 for r in odd.select(quality_pu.quality(odd.text, model).alias("s")).collect())
+    odd = spark.createDataFrame([(None, None), (None, ""), (1, "a " * 100_000)], "doc_id long, text string")
+    for fitted in (model, quality_pu.fit(texts.unionAll(odd), trusted)):
+        assert all(0 <= r.s <= 1 for r in odd.select(quality_pu.quality(odd.text, fitted).alias("s")).collect())
 
 
 def test_copies_do_not_crowd_others_out_of_the_samples(spark, monkeypatch):
@@ -93,9 +95,9 @@ def test_copies_do_not_crowd_others_out_of_the_samples(spark, monkeypatch):
     monkeypatch.setattr(quality_pu, "FIT_ROWS", 60)
     rng = random.Random(5)
     texts = [sentence(rng, 30, "the house of this other thing with them") for _ in range(50)]
-    few = spark.createDataFrame([("xa", t, True) for t in texts], "lang string, text string, trusted boolean")
-    many = few.unionAll(spark.createDataFrame([("xa", t, True) for t in texts[:5]] * 200, few.schema))
-    assert (quality_pu.fit(few).weights == quality_pu.fit(many).weights).all()
+    few = spark.createDataFrame([("xa", i, t) for i, t in enumerate(texts)], "lang string, doc_id long, text string")
+    many = few.unionAll(spark.createDataFrame([("xa", i, t) for i, t in enumerate(texts[:5] * 200)], few.schema))
+    assert (quality_pu.fit(few, few).weights == quality_pu.fit(many, many).weights).all()
     for most in (60, 20):
         monkeypatch.setattr(language_id, "DOCUMENTS_PER_LANGUAGE", most)
         alone, crowded = language_id.fit(few), language_id.fit(many)
