@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.schemas import RAW_SCHEMA
 
@@ -115,6 +119,52 @@ class VersionedTable:
         return self.spark.read.parquet(path)
 
 
+class SplitTable:
+    """A Parquet table split by a hash of its key, of which a change rewrites only the parts that it touches.
+
+    The ``_CURRENT`` pointer names, for each part, the folder with its latest
+    rows.  It moves after all new folders are written, so readers see all of a
+    change or nothing of it.  Choose ``parts`` so that one is small beside the
+    table; it is fixed once the table has rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: StructType, parts: int = 64):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.key, self.parts = key, parts
+
+    def part(self) -> Column:
+        # The hash that shuffles use: rows already dealt by the key lie together by part.
+        return F.pmod(F.hash(self.key), F.lit(self.parts))
+
+    def folders(self) -> dict[str, str] | None:
+        """The folder of each part that has rows; None before the first change."""
+        text = read_text_file(self.spark, f"{self.root}/_CURRENT")
+        return None if text is None else json.loads(text)
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in folders])
+
+    def read(self) -> DataFrame | None:
+        folders = self.folders()
+        return None if folders is None else self._rows(list(folders.values()))
+
+    def merge(self, new: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame], version: str) -> DataFrame:
+        """Replace the parts that ``new`` touches by ``merged(their rows, new)``; return the new table.
+
+        ``merged`` keeps every key.  ``version`` names the change and is used once.
+        """
+        folders = self.folders() or {}
+        touched = [str(r[0]) for r in new.select(self.part()).distinct().collect()]
+        if touched:
+            rows = merged(self._rows([folders[p] for p in touched if p in folders]), new)
+            rows.withColumn("_part", self.part()).write.partitionBy("_part").option("compression", "zstd").parquet(f"{self.root}/{version}")
+        folders |= {p: f"{version}/_part={p}" for p in touched}
+        write_text_file(self.spark, f"{self.root}/_CURRENT", json.dumps(folders))
+        return self._rows(list(folders.values()))
+
+
 def replace_table(df: DataFrame, name: str, *, bucket_by: tuple[int, str] | None = None,
                   sort_by: list[str] | None = None, path: str | None = None) -> DataFrame:
     """Rebuild catalog table ``name`` from ``df``, replacing it only on success.

@@ -2,14 +2,12 @@
 
 Each micro-batch is decoded, validated with the loader's rules (invalid
 records are quarantined with the batch id), cleaned and merged into silver by
-the latest version per transaction.  The merged silver is written as a new
-version of a :class:`~orderlake.sources.tables.VersionedTable` and becomes
-current only after the write; the daily revenue and KPI tables are refreshed
-the same way.  The merge is idempotent, so a batch replayed after a restart
-from the checkpoint leaves silver unchanged.
-
-Each batch rewrites silver, so a long-running deployment uses a trigger
-interval that batches many messages.
+the latest version per transaction.  Silver is a
+:class:`~orderlake.sources.tables.SplitTable`: a batch reads and rewrites only
+the parts that hold its transactions.  The daily revenue and KPI tables are
+computed anew from silver.  New rows become current only after they are
+written.  The merge is idempotent, so a batch replayed after a restart from
+the checkpoint leaves silver unchanged.
 """
 
 from __future__ import annotations
@@ -22,13 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators import reports
-from orderlake.operators.cleanse import clean_rows, dedupe_latest
+from orderlake.operators.cleanse import clean_rows, silver
 from orderlake.operators.star import fct_order
 from orderlake.plans.upsert import merge_silver
-from orderlake.schemas import ORDER_FIELDS
+from orderlake.schemas import ORDER_FIELDS, RAW_SCHEMA
 from orderlake.sources.landing import validated
 from orderlake.sources.messages import decode, landing_records
-from orderlake.sources.tables import VersionedTable
+from orderlake.sources.tables import SplitTable, VersionedTable
 
 
 def typed_records(decoded: DataFrame) -> DataFrame:
@@ -37,6 +35,11 @@ def typed_records(decoded: DataFrame) -> DataFrame:
     return validated(texts)
 
 
+def silver_table(spark: SparkSession, root: str) -> SplitTable:
+    schema = silver(spark.createDataFrame([], RAW_SCHEMA)).schema
+    return SplitTable(spark, f"{root}/silver_orders", "transaction", schema)
+
+
 def start_silver_stream(
     messages: DataFrame,
     root: str,
@@ -58,11 +61,8 @@ def start_silver_stream(
                 F.lit(batch_id).alias("batch_id"), "fields", "reason"
             ).write.mode("overwrite").parquet(f"{root}/_rejects/batch_id={batch_id}")
             cleaned = clean_rows(checked.where(F.col("reason").isNull()).select(*ORDER_FIELDS), as_of)
-            silver_table = VersionedTable(spark, f"{root}/silver_orders")
-            current = silver_table.read()
-            merged = dedupe_latest(cleaned) if current is None else merge_silver(current, cleaned)
             version = f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-            new_silver = silver_table.publish(merged, version)
+            new_silver = silver_table(spark, root).merge(cleaned, merge_silver, version)
         finally:
             checked.unpersist()
         if with_reports:
@@ -77,4 +77,5 @@ def start_silver_stream(
 
 def current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The current version of one of the stream's tables (``silver_orders``, ``daily_revenue``, ``sales_kpis``)."""
-    return VersionedTable(spark, f"{root.rstrip('/')}/{name}").read()
+    root = root.rstrip("/")
+    return silver_table(spark, root).read() if name == "silver_orders" else VersionedTable(spark, f"{root}/{name}").read()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.jobs import tables
-from orderlake.sources.tables import VersionedTable
+from orderlake.sources.tables import SplitTable, VersionedTable
 
 
 def test_failed_build_keeps_previous_version(spark, tmp_path):
@@ -19,6 +19,27 @@ def test_failed_build_keeps_previous_version(spark, tmp_path):
     assert sorted(r["id"] for r in table.read().collect()) == [0, 1, 2]
 
 
+def test_a_change_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    rows = spark.range(100).select(F.col("id").alias("k"), F.lit(1).alias("n")).unionAll(spark.sql("select cast(null as long), 1"))
+    table = SplitTable(spark, str(tmp_path / "t"), "k", rows.schema, parts=8)
+
+    def greatest(old, new):
+        return old.unionAll(new).groupBy("k").agg(F.max("n").alias("n"))
+
+    assert table.read() is None
+    assert table.merge(rows.limit(0), greatest, "v0").count() == 0
+    table.merge(rows, greatest, "v1")
+    before = table.folders()
+    table.merge(spark.sql("select 7L as k, 2 as n"), greatest, "v2")
+    after = table.folders()
+    assert len(before) == 8 and sum(before[p] != after[p] for p in before) == 1
+    assert {r.k: r.n for r in table.read().collect()} == {k: 2 if k == 7 else 1 for k in [*range(100), None]}
+    failing = spark.sql("select 7L as k, 3 as n")
+    with pytest.raises(Exception):
+        table.merge(failing, lambda old, new: new.select("k", F.raise_error(F.lit("merge failed")).cast("int").alias("n")), "v3")
+    assert table.folders() == after
+
+
 def test_bucketed_fact_layout(spark, small_dir):
     tables.write_bucketed_gold(spark, small_dir)
     detail = {r["col_name"]: r["data_type"] for r in spark.sql("DESCRIBE TABLE EXTENDED fct_order_bucketed").collect()}
