@@ -5,8 +5,9 @@ hashes, with one log-probability per language beside each.  A text is scored
 with one binary search per character; where an n-gram is unknown, the context's
 back-off weight and the next shorter n-gram stand in.  The language with the
 least cross-entropy per character wins.  A text is rejected if its
-cross-entropy lies further above its language's usual value than that of any
-calibration text, with a margin.
+cross-entropy lies further above its language's usual value than that of nearly
+all calibration texts, with a margin.  Odd texts among them, even very long
+ones, move neither value.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ DISCOUNT = 0.75
 # Documents of each language that a model is fitted on; of these, one in eight calibrates the rejection.
 DOCUMENTS_PER_LANGUAGE = 800
 CALIBRATE_ONE_IN = 8
-# A text is rejected beyond this many times the greatest deviation of a calibration text.
-MARGIN = 2.0
+# A text is rejected beyond this many times the deviation that this share of calibration texts keeps; the others may be noise.
+MARGIN, REGULAR = 8.0, 0.9
 # The score is the chance of the language given a passage of this many characters.
 PASSAGE = 20
 # Chance deviations shrink with the root of the length up to here; beyond, texts differ by subject and not by chance.
@@ -141,7 +142,7 @@ class LanguageModels:
             yield -total / n, n
 
     def calibrate(self, texts: Iterable[tuple[str, str]]) -> None:
-        """Set each language's usual cross-entropy and the greatest accepted deviation from texts of known language."""
+        """Set each language's usual cross-entropy and the greatest accepted deviation, from texts of known language."""
         found: dict[str, list[tuple[float, int]]] = {k: [] for k in self.languages}
         languages, texts = zip(*texts) if (texts := list(texts)) else ((), ())
         for language, (entropy, n) in zip(languages, self.entropies(texts)):
@@ -151,9 +152,8 @@ class LanguageModels:
         for i, language in enumerate(self.languages):
             if found[language]:
                 h, n = np.array(found[language]).T
-                self.usual[i] = np.average(h, weights=n)
-                # Chance deviations shrink with the root of the length.
-                self.limit[i] = max(1.0, MARGIN * ((h - self.usual[i]) * np.sqrt(n)).max())
+                self.usual[i] = np.median(h)
+                self.limit[i] = max(1.0, MARGIN * np.quantile(deviation(h, self.usual[i], n), REGULAR, method="lower"))
 
 
 def _ngram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

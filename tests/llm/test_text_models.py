@@ -76,6 +76,22 @@ def test_languages_are_told_apart_and_noise_is_rejected(spark):
         assert np.bincount(heads, np.exp(model.logs[n - 1][:, 0])).max() <= 1 + 1e-6
 
 
+def test_long_and_odd_calibration_texts_leave_rejection_on():
+    rng = random.Random(6)
+    words = "the house of this other thing with them"
+    texts = [sentence(rng, 40, words) for _ in range(60)]
+    codes = [np.concatenate([np.ones(language_id.ORDER - 1, np.uint64), language_id.characters(t)[1:]]) for t in texts]
+    keys, n = np.unique(np.concatenate([language_id.ngrams(c, language_id.ORDER) for c in codes]), return_counts=True)
+    model = language_id.LanguageModels.fitted(["xa"], {"xa": (keys, n.astype(float))})
+    # Made up for the test: a long text with a few strange words, and noise.
+    long, noise = sentence(rng, 20_000, words + " gnome"), "".join(rng.choices("qxzjkvw ", k=50_000))
+    for odd in ([], [long], [noise], [long, noise]):
+        model.calibrate([("xa", t) for t in [*(sentence(rng, 40, words) for _ in range(30)), *odd]])
+        for text, rejected in ((sentence(rng, 40, words), False), (noise[:300], True), (noise, True)):
+            entropy, length = next(model.entropies([text]))
+            assert (language_id.deviation(entropy[0], model.usual[0], length) > model.limit[0]) == rejected
+
+
 def test_quality_learns_without_negatives(spark):
     rng = random.Random(3)
     good = [sentence(rng, 60, "some calm words that follow one another here and there") + "." for _ in range(300)]
