@@ -32,13 +32,16 @@ class PieceCounter:
     """Counts the pieces of a word under greedy longest match.
 
     ``initial`` pieces may start a word and ``continuing`` pieces follow
-    others.  A word that they cannot spell counts as one unknown piece.
+    others.  An empty initial piece stands for a word's bare start, which counts
+    as a piece where no other fits.  A word that they cannot spell counts as one
+    unknown piece.
     """
 
     def __init__(self, initial: Iterable[str], continuing: Iterable[str]):
         # The root of the initial pieces is node 0, that of continuing pieces node 1.
         self.next: list[dict[str, int]] = [{}, {}]
         complete = [False, False]
+        initial = list(initial)
         for root, pieces in ((0, initial), (1, continuing)):
             for piece in pieces:
                 node = root
@@ -51,6 +54,8 @@ class PieceCounter:
                 complete[node] = complete[node] or bool(piece)
         self.fail = array("i", [NO_NODE]) * len(self.next)
         self.popped = array("i", [0]) * len(self.next)
+        if "" in initial:
+            self.fail[ROOT], self.popped[ROOT] = 1, 1
         self.link(complete)
 
     def link(self, complete: list[bool]) -> None:
@@ -93,7 +98,7 @@ def byte_vocabulary(path: str) -> tuple[list[str], list[str]]:
     """Initial and continuing pieces of a byte-level vocabulary file, where a leading ``Ġ`` marks a word's start."""
     with open(path, encoding="utf-8") as f:
         vocab = json.load(f)["model"]["vocab"]
-    return [t[1:] for t in vocab if len(t) > 1 and t[0] == "Ġ"], [t for t in vocab if "Ġ" not in t]
+    return [t[1:] for t in vocab if t[:1] == "Ġ"], [t for t in vocab if "Ġ" not in t]
 
 
 class ChunkCounts(dict):

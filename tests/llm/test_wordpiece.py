@@ -33,6 +33,21 @@ def test_random_vocabularies_match_greedy_search():
             assert counter.count(word) == greedy(word, initial, continuing), (word, initial, continuing)
 
 
+def test_words_may_begin_with_the_bare_start_sign():
+    rng = random.Random(7)
+    for _ in range(300):
+        initial, continuing = ({"".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(rng.randint(1, 6))} for _ in range(2))
+        counter = wordpiece.PieceCounter(initial | {""}, continuing)
+        for _ in range(40):
+            word = "".join(rng.choices("abc", k=rng.randint(1, 10)))
+            assert counter.count(word) == greedy("_" + word, {"_" + p for p in initial | {""}}, continuing), (word, initial, continuing)
+
+
+def test_no_script_counts_long_words_as_one_piece():
+    counts = wordpiece.chunk_counts(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert min(counts[w] for w in ("строительство", "территория", "대한민국", "你好今天天气很好")) > 1
+
+
 def test_counts_match_the_word_piece_model_of_the_tokenizers_library():
     initial, continuing = wordpiece.byte_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     vocab = {t: i for i, t in enumerate(dict.fromkeys(["[UNK]", *initial, *("##" + t for t in continuing)]))}
