@@ -98,11 +98,14 @@ def tiles(document: np.ndarray, item: np.ndarray, least: int = LEAST_MATCH) -> l
 
 
 def seeds_of(text: Column) -> Column:
-    """The distinct seed hashes of a text column, as ``array<long>``."""
+    """A struct of a text column's number of ``words``, its distinct ``seeds``, and how many ``times`` each occurs."""
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("words long, seeds array<long>, times array<long>")
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([np.unique(RunningHashes(word_hashes(t.as_py())).of_length(LEAST_MATCH)).view(np.int64) for t in texts], pa.list_(pa.int64()))
+        words = [word_hashes(t.as_py()) for t in texts]
+        found = [np.unique(RunningHashes(w).of_length(LEAST_MATCH), return_counts=True) for w in words]
+        parts = [pa.array([len(w) for w in words], pa.int64()), *(pa.array([f[i].view(np.int64) for f in found], pa.list_(pa.int64())) for i in (0, 1))]
+        return pa.StructArray.from_arrays(parts, names=["words", "seeds", "times"])
 
     return run(text)
 
@@ -133,7 +136,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, *, key: str = "doc_
     give nothing away; repeated rows are reported as often as they occur.
     """
     items = benchmark.select(F.col(item_key).alias("item_id"), F.col(item_text).alias("item")).where("item is not null").distinct()
-    seeds = kept(items.select("item_id", "item", F.explode(seeds_of(F.col("item"))).alias("seed")), "benchmark-seeds")
+    split = kept(items.select("item_id", "item", F.xxhash64("item").alias("hash"), seeds_of(F.col("item")).alias("of")).select("item_id", "item", "hash", "of.*"), "benchmark-seeds")
+    seeds = split.select("item_id", "hash", F.explode(F.arrays_zip("seeds", "times")).alias("of")).select("item_id", "hash", F.col("of.seeds").alias("seed"), "of.times")
     table = seed_filter(seeds.select("seed"))
 
     @F.arrow_udf("array<long>")
@@ -146,12 +150,11 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, *, key: str = "doc_
 
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("seeds", hits(F.col("text")))
     near = kept(rows.where(F.size("seeds") > 0).withColumn("row", F.monotonically_increasing_id()), "seeded-documents")
-    # Each shared seed accounts for at most LEAST_MATCH words of tiles of the least length.
-    words = F.size(F.split(F.trim("item"), r"\s+"))
-    shared = near.select("row", F.explode("seeds").alias("seed")).join(seeds.select("seed", "item_id", F.xxhash64("item").alias("hash")), "seed")
-    pairs = shared.groupBy("row", "item_id", "hash").agg(F.count("*").alias("n"))
-    texts = items.select("item_id", "item", F.xxhash64("item").alias("hash"), (words * coverage / (2 * LEAST_MATCH)).alias("least"))
-    matched = pairs.join(texts, pairs["item_id"].eqNullSafe(texts["item_id"]) & (pairs["hash"] == texts["hash"])).where("n >= least").select("row", texts["item_id"], "item")
+    # Each place of a shared seed in the item accounts for at most LEAST_MATCH words of tiles; half of that leaves room for rounding.
+    shared = near.select("row", F.explode("seeds").alias("seed")).join(seeds, "seed")
+    pairs = shared.groupBy("row", F.col("item_id").alias("item_of"), F.col("hash").alias("hash_of")).agg(F.sum("times").alias("n"))
+    texts = split.select("item_id", "item", "hash", (F.col("words") * coverage / (2 * LEAST_MATCH)).alias("least"))
+    matched = pairs.join(texts, F.expr("item_of <=> item_id and hash_of = hash")).where("n >= least").select("row", "item_id", "item")
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -61,6 +61,13 @@ def test_leaks_are_found_in_any_order(spark):
     assert string_tiling.contaminated(df, benchmark.limit(0)).count() == 0
 
 
+def test_items_that_repeat_themselves_are_found(spark):
+    line = "one two three four five six "
+    df = spark.createDataFrame([(1, "So: " + line * 25), (2, line)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(3, line * 25)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.coverage) for r in string_tiling.contaminated(df, benchmark).collect()] == [(1, 3, 1)]
+
+
 def test_languages_are_told_apart_and_noise_is_rejected(spark):
     rng = random.Random(2)
     words = {"xa": "the house of this other thing with them", "xb": "das haus und dieses andere ding zwischen ihnen"}
