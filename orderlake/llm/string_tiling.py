@@ -6,10 +6,12 @@ marked on both sides, again and again, down to the least length; running
 Karp-Rabin hashes find the runs.  As tiles may come in any order, a passage
 whose sentences were rearranged is still covered.  A document is contaminated
 by an item if its tiles cover at least a given share of the item's words.
+Scripts without spaces count by character, and shorter items match as a whole.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from orderlake.llm.components import kept
 
-# Words of a seed and of the shortest tile; items with fewer words cannot be told from chance and are not searched.
+# Words of a seed and of the shortest tile; an item with fewer words is one seed and one tile.
 LEAST_MATCH = 5
 # Share of an item's words that marks a document as contaminated.
 COVERAGE = 0.5
@@ -31,10 +33,15 @@ FILTER_BITS = 24
 PAGE = 32768
 # Letters of ASCII in lower case and digits stay, other ASCII parts words; bytes of other characters stay.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+# Scripts without spaces between words: Thai to Burmese, Khmer, Tai scripts, kana, and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    words = (text or "").lower().encode("utf-8", "replace").translate(WORD_BYTES).split()
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", text)
+    words = text.encode("utf-8", "replace").translate(WORD_BYTES).split()
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
@@ -103,7 +110,7 @@ def seeds_of(text: Column) -> Column:
     @F.arrow_udf("words long, seeds array<long>, times array<long>")
     def run(texts: pa.Array) -> pa.Array:
         words = [word_hashes(t.as_py()) for t in texts]
-        found = [np.unique(RunningHashes(w).of_length(LEAST_MATCH), return_counts=True) for w in words]
+        found = [np.unique(RunningHashes(w).of_length(min(len(w), LEAST_MATCH)), return_counts=True) if len(w) else (w, w) for w in words]
         parts = [pa.array([len(w) for w in words], pa.int64()), *(pa.array([f[i].view(np.int64) for f in found], pa.list_(pa.int64())) for i in (0, 1))]
         return pa.StructArray.from_arrays(parts, names=["words", "seeds", "times"])
 
@@ -139,12 +146,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, *, key: str = "doc_
     split = kept(items.select("item_id", "item", F.xxhash64("item").alias("hash"), seeds_of(F.col("item")).alias("of")).select("item_id", "item", "hash", "of.*"), "benchmark-seeds")
     seeds = split.select("item_id", "hash", F.explode(F.arrays_zip("seeds", "times")).alias("of")).select("item_id", "hash", F.col("of.seeds").alias("seed"), "of.times")
     table = seed_filter(seeds.select("seed"))
+    lengths = [r.n for r in split.where("words > 0").select(F.least("words", F.lit(LEAST_MATCH)).alias("n")).distinct().collect()]
 
     @F.arrow_udf("array<long>")
     def hits(texts: pa.Array) -> pa.Array:
         out = []
         for t in texts:
-            found = RunningHashes(word_hashes(t.as_py())).of_length(LEAST_MATCH)
+            runs = RunningHashes(word_hashes(t.as_py()))
+            found = np.concatenate([np.zeros(0, np.uint64), *map(runs.of_length, lengths)])
             out.append(np.unique(found[passes(table, found)]).view(np.int64))
         return pa.array(out, pa.list_(pa.int64()))
 
@@ -161,7 +170,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, *, key: str = "doc_
             found = []
             for document, item in zip(batch["text"], batch["item"]):
                 wanted = word_hashes(item.as_py())
-                lengths = [n for _, _, n in tiles(word_hashes(document.as_py()), wanted)]
+                lengths = [n for _, _, n in tiles(word_hashes(document.as_py()), wanted, min(len(wanted), LEAST_MATCH))]
                 found.append((sum(lengths) / len(wanted), len(lengths), max(lengths, default=0)))
             share, n, longest = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(

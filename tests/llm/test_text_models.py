@@ -68,6 +68,14 @@ def test_items_that_repeat_themselves_are_found(spark):
     assert [(r.doc_id, r.item_id, r.coverage) for r in string_tiling.contaminated(df, benchmark).collect()] == [(1, 3, 1)]
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    items = [(1, "今天天气很好我们去公园散步"), (2, "blue moon rising"), (3, "天气")]
+    rows = [(1, "他说今天天气很好我们去公园散步吧"), (2, "A blue moon, rising slowly"), (3, "blue rising moon")]
+    df, benchmark = (spark.createDataFrame(r, f"{k} long, text string") for r, k in ((rows, "doc_id"), (items, "item_id")))
+    got = string_tiling.contaminated(df, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in got) == [(1, 1, 1), (1, 3, 1), (2, 2, 1)]
+
+
 def test_languages_are_told_apart_and_noise_is_rejected(spark):
     rng = random.Random(2)
     words = {"xa": "the house of this other thing with them", "xb": "das haus und dieses andere ding zwischen ihnen"}
