@@ -16,9 +16,6 @@ from orderlake.llm.components import kept
 from orderlake.llm.workers import share_package
 from orderlake.sources.tables import read_table
 
-# Documents below this chance of being good are dropped: most bad ones lie far below, hardly any good one does.
-LEAST_QUALITY = 0.15
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that one of the table's languages explains."""
@@ -32,7 +29,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Documents that the quality classifier, fitted on trusted documents of the table, doesn't reject."""
     share_package(spark)
     model = jobs.quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return docs.where(quality_pu.quality(F.col("text"), model) >= LEAST_QUALITY)
+    return docs.where(quality_pu.quality(F.col("text"), model) >= jobs.GOOD_ENOUGH)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

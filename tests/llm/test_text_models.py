@@ -156,6 +156,13 @@ def test_class_model_beats_single_words_on_new_text(spark, monkeypatch):
     assert sum(r.score - r.base_score for r in new) / sum(r.n_tokens for r in new) > 0.2
 
 
+def test_pipeline_drops_what_the_classifier_rejects(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline.jobs, "quality_model", lambda *_: None)
+    monkeypatch.setattr(quality_pu, "quality", lambda text, _: text.cast("double"))  # each text is its own score
+    docs = spark.createDataFrame([("0.1",), ("0.2",), ("0.29",), ("0.31",)], "text string")
+    assert [r.text for r in corpus_pipeline.good_quality(spark, docs, odd_dir).collect()] == ["0.31"]
+
+
 def test_pipeline_on_odd_tables(spark, odd_dir):
     docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
     before = docs.count()
