@@ -12,6 +12,9 @@ Each module holds one operator on DataFrames of documents (or vectors):
 * ``sharding``       deals records to weighted shards by rendezvous hashing
 * ``voronoi``        exact top-k search by inner product
 * ``bpe_trie``       byte-pair encoding and decoding over a prefix trie
+* ``chat``           formats conversations and marks what counts in training
+* ``k2_treap``       ranks documents by the terms they share with a text
+* ``collocations``   finds phrases whose words belong together
 
 ``jobs`` applies each of them to a folder of tables.
 """

@@ -7,13 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe_trie, class_lm, language_id, quality_pu, sharding, simhash, string_tiling, token_records, voronoi, wordpiece
+from orderlake.llm import (
+    bpe_trie, chat, class_lm, collocations, k2_treap, language_id, quality_pu, sharding, simhash, string_tiling, token_records, voronoi, wordpiece,
+)
 from orderlake.llm.components import kept
 from orderlake.llm.workers import share_package
 from orderlake.session import new_run_dir
 from orderlake.sources.tables import read_table
 
 SHARDS = 24
+# Documents listed for each item of a lexical search.
+BEST_DOCUMENTS = 20
 END_OF_DOCUMENT = 2
 # Least quality score of a document worth keeping.
 GOOD_ENOUGH = 0.3
@@ -126,3 +130,34 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = class_lm.fit(training, counts)
     scored = class_lm.score(documents, model, counts)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best, for a look at what a corpus holds about it."""
+    return k2_treap.rank_documents(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), BEST_DOCUMENTS)
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.collocations(read_documents(spark, data_dir))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """``turns`` formatted for training; lengths and digests of what the formatted text holds, to prove that nothing is lost."""
+    template = chat.ChatTemplate()
+    formatted = chat.format_conversations(turns, template).withColumn("formatted", chat.formatted_text(F.col("segments")))
+    read = formatted.select(
+        "conv_id", "first_error", F.length("formatted").cast("long").alias("formatted_chars"),
+        chat.read_turns(F.col("formatted"), template).alias("turns"),
+        F.array_join(chat.read_trained(F.col("segments"), template), "").alias("trained"),
+    )
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "first_error",
+    )
