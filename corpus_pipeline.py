@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import bpe_trie, jobs, language_id, quality_pu, simhash, string_tiling
-from orderlake.llm.components import kept
+from orderlake.operators.components import kept
 from orderlake.llm.workers import share_package
 from orderlake.sources.tables import read_table
 

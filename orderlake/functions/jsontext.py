@@ -12,30 +12,57 @@ from orderlake.schemas import ORDER_FIELDS
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 _OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# An object without nested values, and in it the next number with a fraction or exponent.
-_FLAT = rf'(?s)^[^"{{}}\[\]]*+\{{(?:[^"{{}}\[\]]++|{_STRING})*+\}}[ \t\n\r]*+\z'
-_NEXT_NUMBER = rf'(?s)\G((?:[^"0-9-]++|{_STRING}|-?(?:0|[1-9][0-9]*+)(?![0-9.eE+-]))*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# The next number that is a value, with all that stands before it.
+_NEXT_NUMBER = rf'(?s)\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=[ \t\n\r]*+[,\]}}])'
 # The whole body is one object: JSON whitespace, a brace ... a brace, JSON whitespace.
 _ONE_OBJECT = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*\z"
+# A value that may be an object or array; in quoted text it does no harm.
+_MAY_NEST = r":[ \t\n\r]*[\[{]"
+
+
+def _as_object(value: Column) -> Column:
+    # As the only element of an array, the body must be one whole object.
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), _OBJECTS, _STRICT)
+    # Inside a lambda the result can be used twice without parsing twice.
+    only = F.get(F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 1, F.get(p, F.lit(0)))), F.lit(0))
+    return F.when(value.rlike(_ONE_OBJECT), only)
 
 
 def json_object(value: Column) -> Column:
-    """The body parsed as a JSON object of text values, or NULL when it is not one.
+    """The body parsed as a JSON object, or NULL when it is not one.
 
-    Strings are decoded (escapes resolved); numbers and booleans keep their
-    JSON text and JSON ``null`` becomes NULL.  Text after the object makes the
-    body invalid, as it does for a strict JSON parser.
+    In ``main``, ``plain`` maps names to texts, with numbers as they were written; ``repeats`` tells
+    whether it holds a name twice; ``nested`` is the same with the objects and arrays that ``plain`` does not keep as they were,
+    or NULL if the body has none.  Text after the object makes the body invalid, as it does for a
+    strict JSON parser.  :func:`order_fields` reads the result; keep it in a column of its
+    own, as each use of this expression parses the body again.
     """
     # Quoted, a number keeps its digits as written.
-    kept = F.when(value.rlike(_FLAT), F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"')).otherwise(value)
-    # As the only element of an array, the body must be one whole object.
-    parsed = F.from_json(F.concat(F.lit("["), kept, F.lit("]")), _OBJECTS, _STRICT)
-    return F.when(value.rlike(_ONE_OBJECT) & (F.size(parsed) == 1), parsed[0])
+    plain = _as_object(F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"'))
+    nested = F.when(value.rlike(_MAY_NEST), _as_object(value))
+    names = F.transform(F.array(plain), lambda p: F.struct(p.alias("plain"), (F.size(F.array_distinct(F.map_keys(p))) < F.size(p)).alias("repeats")))
+    return F.struct(F.get(names, F.lit(0)).alias("main"), nested.alias("nested"))
+
+
+def _value(obj: Column, repeats: Column, name: str) -> Column:
+    """The value of ``name``; of a repeated name the last one counts."""
+    found = F.filter(F.map_entries(obj), lambda e: e["key"] == name)
+    return F.when(repeats, F.get(found, F.size(found) - 1)["value"]).otherwise(obj[name])
 
 
 def order_fields(obj: Column) -> list[Column]:
-    """The 11 order fields of a parsed object; missing fields are NULL, extra ones ignored."""
-    return [obj[name].alias(name) for name in ORDER_FIELDS]
+    """The 11 order fields of a parsed object as text; missing fields are NULL, extra ones ignored.
+
+    Strings are decoded (escapes resolved), numbers and booleans keep their JSON text, JSON
+    ``null`` becomes NULL, and an object or array becomes its compact JSON text.
+    """
+    fields = []
+    for name in ORDER_FIELDS:
+        text = _value(obj["main"]["plain"], obj["main"]["repeats"], name)
+        is_nested = obj["nested"].isNotNull() & text.rlike(r"^[\[{]")
+        fields.append(F.when(is_nested, _value(obj["nested"], obj["main"]["repeats"], name)).otherwise(text).alias(name))
+    return fields
 
 
 def encode_order(*columns: str) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import customers, diagnostics, quality, reports, trends
+from orderlake.operators.as_of import star_as_of
 from orderlake.operators.cleanse import bronze
 from orderlake.operators.layers import Layers, layers_from_raw, layers_from_silver
 from orderlake.operators.star import join_customer, join_product, orders_in_country
@@ -280,3 +281,9 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     lay = layers_from_silver(_published(spark, data_dir, ()).silver)
     return customers.customer_follow_up(reports.customer_order_summary(lay.fct_order), lay.latest_customers)
+
+
+def star_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with the name and country that its customer had on the order date."""
+    lay = layers_from_silver(_published(spark, data_dir, ()).silver)
+    return star_as_of(lay.fct_order, customers.customer_history(lay.silver))

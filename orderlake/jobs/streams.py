@@ -16,7 +16,7 @@ from orderlake.jobs.reports import AS_OF
 from orderlake.plans.increment import PipelinePaths, run_increment
 from orderlake.session import new_run_dir, use_utc
 from orderlake.sources.tables import read_table
-from orderlake.streaming import landing, silver
+from orderlake.streaming import best_sellers, landing, redeliveries, silver
 from orderlake.streaming.topic import subscribe_files
 
 
@@ -113,6 +113,27 @@ def streaming_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.current(spark, _silver_stream(spark, data_dir), "sales_kpis")
 
 
+def land_without_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic; a message delivered again within 24 hours lands once."""
+    run_dir = new_run_dir(spark, "land-once")
+    redeliveries.land_once(_topic(spark, data_dir), run_dir, f"{run_dir}/_checkpoint").awaitTermination()
+    return redeliveries.read_landed_once(spark, run_dir)
+
+
+def streaming_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and revenue per UTC hour of arrival, without redeliveries."""
+    run_dir = new_run_dir(spark, "hourly-sales")
+    redeliveries.keep_hourly_sales(_topic(spark, data_dir), run_dir, f"{run_dir}/_checkpoint", AS_OF).awaitTermination()
+    return redeliveries.hourly_report(spark, run_dir).read()
+
+
+def streaming_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most ordered products of the topic, from a summary of fixed size."""
+    run_dir = new_run_dir(spark, "best-sellers")
+    best_sellers.keep_best_sellers(_topic(spark, data_dir), run_dir, f"{run_dir}/_checkpoint").awaitTermination()
+    return best_sellers.best_sellers(spark, run_dir)
+
+
 def run_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three daily increments over the source file (the last finds nothing new); the final fact."""
     paths = PipelinePaths(new_run_dir(spark, "pipeline"))

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.jobs.reports import AS_OF
+from orderlake.operators.cleanse import clean_rows
 from orderlake.operators.layers import layers_from_raw
 from orderlake.plans.gold_layout import write_bucketed_fact
 from orderlake.plans.layers import build_layers
-from orderlake.plans.upsert import change_feed, unseen_transactions, upsert_silver
+from orderlake.plans.running_report import RunningReport, differences, figures
+from orderlake.plans.upsert import change_feed, merge_silver, unseen_transactions, upsert_silver, with_same_transaction
 from orderlake.session import new_run_dir, use_utc
 from orderlake.sources.tables import VersionedTable, read_table
 
@@ -54,3 +56,17 @@ def write_bucketed_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows that merging raw_orders into orders_current inserts or updates."""
     return change_feed(read_table(use_utc(spark), data_dir, "orders_current"), incremental_silver_upsert(spark, data_dir))
+
+
+def restate_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily report over orders_current, bring it up to date with raw_orders, and list the days that changed.
+
+    Only orders that the load holds are compared; the report takes their differences.
+    """
+    current = read_table(use_utc(spark), data_dir, "orders_current")
+    report = RunningReport(spark, f"{new_run_dir(spark, 'daily-report')}/by_date", "order_date", "date")
+    report.apply(figures(current, "order_date"), version=0)
+    cleaned = clean_rows(read_table(spark, data_dir, "raw_orders"), AS_OF)
+    old = with_same_transaction(current, cleaned)
+    report.apply(differences(old, merge_silver(old, cleaned), "order_date"), version=1)
+    return report.restated(1)

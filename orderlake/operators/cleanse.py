@@ -16,6 +16,7 @@ costs no more than one row per map task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -70,15 +71,15 @@ def repair_quantity(df: DataFrame) -> DataFrame:
     return df.withColumn("quantity", F.when(q > 0, q).otherwise(F.lit(1)))
 
 
-def clean_rows(raw: DataFrame, as_of: str | date | Column | None = None) -> DataFrame:
-    """Filter and repair raw rows, one output row per kept input row."""
+def clean_rows(raw: DataFrame, as_of: str | date | Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Filter and repair raw rows, one output row per kept input row; further columns of ``keep`` are carried along."""
     kept = drop_future_orders(drop_null_customer(raw), as_of)
     return (
         kept.transform(cast_order_date)
         .transform(cast_ids)
         .transform(standardize_country)
         .transform(repair_quantity)
-        .select(*ORDER_FIELDS)
+        .select(*ORDER_FIELDS, *keep)
     )
 
 

@@ -27,6 +27,12 @@ def upsert_silver(current: DataFrame, raw: DataFrame, as_of: str | date | None)
     return merge_silver(current, clean_rows(raw, as_of))
 
 
+def with_same_transaction(current: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The rows of ``current`` whose transaction occurs in ``cleaned`` (NULL matching NULL)."""
+    wanted = cleaned.select(F.col("transaction").alias("_wanted")).distinct()
+    return current.join(wanted, F.col("transaction").eqNullSafe(F.col("_wanted")), "left_semi")
+
+
 def unseen_transactions(current: DataFrame, raw: DataFrame, as_of: str | date | None) -> DataFrame:
     """Silver rows of ``raw`` whose transaction ``current`` does not hold (NULL matching NULL)."""
     candidates = silver(raw, as_of)

@@ -22,9 +22,11 @@ def decode(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     fields are NULL.  Columns named in ``keep`` are carried along first.
     """
     keep = keep if keep is not None else ["msg_id"]
-    obj = json_object(F.col("value").cast("string"))
+    # Exploding a single element keeps Spark from working out the body, or a field, anew at every use.
+    obj = F.explode(F.array(json_object(F.col("value").cast("string"))))
     parsed = messages.where(F.col("error").isNull()).select(*keep, obj.alias("_obj"))
-    return parsed.select(*keep, F.col("_obj").isNotNull().alias("ok"), *order_fields(F.col("_obj")))
+    record = F.struct(F.col("_obj.main.plain").isNotNull().alias("ok"), *order_fields(F.col("_obj")))
+    return parsed.select(*keep, F.inline(F.array(record)))
 
 
 def landing_records(decoded: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     before the shuffle, which carries one row per name and type.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    bodies = messages.where(F.col("error").isNull() & json_object(F.col("value").cast("string")).isNotNull())
+    bodies = messages.where(F.col("error").isNull() & json_object(F.col("value").cast("string"))["main"]["plain"].isNotNull())
     values = bodies.select("broker_ts", F.try_parse_json("value").cast("map<string,variant>").alias("_fields"))
     carried = F.transform(
         F.map_entries("_fields"), lambda e: F.struct(e["key"].alias("field_name"), _json_type(e["value"]).alias("json_type"))

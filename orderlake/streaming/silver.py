@@ -2,31 +2,34 @@
 
 Each micro-batch is decoded, validated with the loader's rules (invalid
 records are quarantined with the batch id), cleaned and merged into silver by
-the latest version per transaction.  Silver is a
-:class:`~orderlake.sources.tables.SplitTable`: a batch reads and rewrites only
-the parts that hold its transactions.  The daily revenue and KPI tables are
-computed anew from silver.  New rows become current only after they are
-written.  The merge is idempotent, so a batch replayed after a restart from
-the checkpoint leaves silver unchanged.
+the latest version per transaction.  Silver is one Parquet table partitioned
+by a hash of the transaction, and a batch replaces only the parts that hold
+its transactions.  Daily revenue and the KPIs are kept by differences
+(:mod:`orderlake.plans.running_report`).
+
+What a batch changes is written before silver is touched.  A batch that is
+repeated after a stop finds it there, so no difference is lost or counted
+twice, and the merge itself gives the same rows again.
 """
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.operators import reports
 from orderlake.operators.cleanse import clean_rows, silver
-from orderlake.operators.star import fct_order
-from orderlake.plans.upsert import merge_silver
+from orderlake.plans.running_report import FIGURES, RunningReport, added_up, differences
+from orderlake.plans.upsert import merge_silver, with_same_transaction
 from orderlake.schemas import ORDER_FIELDS, RAW_SCHEMA
 from orderlake.sources.landing import validated
 from orderlake.sources.messages import decode, landing_records
-from orderlake.sources.tables import SplitTable, VersionedTable
+from orderlake.sources.tables import path_exists
+
+# Parts of silver: choose so many that a typical batch touches few of them, or that each has a few hundred MB.
+PARTS = 64
 
 
 def typed_records(decoded: DataFrame) -> DataFrame:
@@ -35,9 +38,19 @@ def typed_records(decoded: DataFrame) -> DataFrame:
     return validated(texts)
 
 
-def silver_table(spark: SparkSession, root: str) -> SplitTable:
-    schema = silver(spark.createDataFrame([], RAW_SCHEMA)).schema
-    return SplitTable(spark, f"{root}/silver_orders", "transaction", schema)
+def _part() -> Column:
+    return F.pmod(F.hash("transaction"), F.lit(PARTS)).alias("part")
+
+
+def read_silver(spark: SparkSession, root: str) -> DataFrame:
+    """The streamed silver table with its ``part``; empty before the first batch."""
+    path = f"{root}/silver_orders"
+    schema = silver(spark.createDataFrame([], RAW_SCHEMA)).schema.add("part", "integer")
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _reports(spark: SparkSession, root: str) -> tuple[RunningReport, RunningReport]:
+    return RunningReport(spark, f"{root}/by_date", "order_date", "date"), RunningReport(spark, f"{root}/by_product", "product_id", "string")
 
 
 def start_silver_stream(
@@ -54,28 +67,42 @@ def start_silver_stream(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The batch is decoded once and used by the rejects and the merge.
+        # The batch is decoded once and used by the rejects, the differences and the merge.
         checked = typed_records(decode(batch, keep=["value"])).persist()
         try:
-            checked.where(F.col("reason").isNotNull()).select(
-                F.lit(batch_id).alias("batch_id"), "fields", "reason"
-            ).write.mode("overwrite").parquet(f"{root}/_rejects/batch_id={batch_id}")
+            checked.where(F.col("reason").isNotNull()).select("fields", "reason").write.mode("overwrite").parquet(f"{root}/_rejects/batch_id={batch_id}")
             cleaned = clean_rows(checked.where(F.col("reason").isNull()).select(*ORDER_FIELDS), as_of)
-            version = f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-            new_silver = silver_table(spark, root).merge(cleaned, merge_silver, version)
+            touched = [r.part for r in cleaned.select(_part()).distinct().collect()]
+            current = read_silver(spark, root).where(F.col("part").isin(touched))
+            changes = f"{root}/_changes/batch_id={batch_id}"
+            if with_reports and not path_exists(spark, f"{changes}/_SUCCESS"):
+                old = with_same_transaction(current, cleaned)
+                differences(old, merge_silver(old, cleaned), "order_date", "product_id").write.mode("overwrite").parquet(changes)
+            merged = merge_silver(current, cleaned).withColumn("part", _part())
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(f"{root}/silver_orders")
         finally:
             checked.unpersist()
         if with_reports:
-            fct = fct_order(new_silver)
-            VersionedTable(spark, f"{root}/daily_revenue").publish(reports.daily_revenue(fct), version)
-            VersionedTable(spark, f"{root}/sales_kpis").publish(reports.sales_kpis(fct), version)
+            for report in _reports(spark, root):
+                report.apply(added_up(spark.read.parquet(changes), report.key), batch_id)
 
     writer = messages.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The current version of one of the stream's tables (``silver_orders``, ``daily_revenue``, ``sales_kpis``)."""
+def current(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One of the stream's tables as it is now: ``silver_orders``, ``daily_revenue`` or ``sales_kpis``."""
     root = root.rstrip("/")
-    return silver_table(spark, root).read() if name == "silver_orders" else VersionedTable(spark, f"{root}/{name}").read()
+    if name == "silver_orders":
+        return read_silver(spark, root).drop("part")
+    by_date, by_product = _reports(spark, root)
+    if name == "daily_revenue":
+        return by_date.read().select("order_date", "revenue")
+    totals = by_date.read().agg(
+        F.sum("revenue").cast(FIGURES["revenue"]).alias("total_revenue"),
+        F.sum("units").alias("total_quantity"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+    )
+    products = by_product.read().agg(F.count(F.lit(1)).alias("total_products"))
+    return totals.withColumn("total_products", products.scalar())
