@@ -1,23 +1,24 @@
 """Collocations: phrases whose words occur together far more often than apart.
 
 Phrases are counted as stripes.  The stripe of a prefix maps each word that
-follows it to the number of times it does, and also holds how often the prefix
-occurs at all.  Workers build stripes for the texts they read, and the stripes
+follows it to the number of times it does; that of a single word also holds how often
+the word occurs at all.  Workers build stripes for the texts they read, and the stripes
 are merged element by element, so that a very long one is spread over tasks.
-The merged stripes give everything else: an entry is the count of an extension,
-the total that of a prefix, and the greatest entry around a phrase tells whether
-a longer phrase stands for it.
-
-A phrase can't be more frequent than its parts.  So each pass over the texts
-only follows phrases whose two shorter parts were frequent in the pass before.
-A bit table of fixed size tells the workers which ones were.  It can let a rare
-phrase through, which its count then removes, but it never loses one.
+The merged stripes give everything else: an entry is the count of an extension and the
+total of the longer prefix that it makes, and the greatest entry around a phrase tells
+whether a longer phrase stands for it.
+
+Most phrases are rare, and their stripes would be larger than the texts.  A phrase
+can't be more frequent than its parts, so frequent phrases are found first, one
+length after another, by hashes alone.  A bit table of fixed size tells the workers
+which ones they are.  It can let a rare phrase through, which its count then removes,
+but it never loses one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,103 +29,149 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from orderlake.llm.components import kept
 from orderlake.llm.words import BLOCK_BYTES, byte_set, split_words, text_blocks
+from orderlake.operators.components import kept
 
 LONGEST = 4
-# The bit table has two to the power of this many bits (16 MB).
+# A bit table has two to the power of this many bits (16 MB).
 TABLE_BITS = 27
+# Phrases that a worker gathers before it counts them and passes the counts on.
+COUNTED_AT_ONCE = 1_500_000
 BREAKS = byte_set(b".,;:!?\n\x0b\x0c\r")
 SEPARATORS = BREAKS | byte_set(b" \t")
 UNKNOWN_LANGUAGE = "und"
 
 
+class _Block(NamedTuple):
+    """The words of some texts as numbers, with what is needed to follow phrases."""
+
+    names: pa.Array  # different words
+    langs: pa.Array  # different languages
+    word: np.ndarray
+    lang: np.ndarray
+    piece: np.ndarray
+    word_hash: np.ndarray
+    lang_hash: np.ndarray
+
+    def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where phrases of ``length`` words start, and their hashes."""
+        starts = np.flatnonzero(self.piece[: len(self.piece) - length + 1] == self.piece[length - 1 :])
+        mixed = self.lang_hash[starts]
+        for i in range(length):
+            mixed = (mixed ^ self.word_hash[starts + i]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed = mixed ^ (mixed >> np.uint64(32))
+        return starts, mixed
+
+    def frequent(self, length: int, table: np.ndarray, bits: int) -> np.ndarray:
+        """For each word whether a phrase of ``length`` words that ``table`` knows starts there."""
+        starts, hashes = self.phrases(length)
+        bit = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+        known = np.zeros(len(self.word) + 1, bool)
+        known[starts] = table[bit >> 3] >> (bit & 7) & 1 == 1
+        return known
+
+
 def _hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w) for w in words.to_pylist()), np.uint64, len(words))
 
 
-def _bit(lang: np.ndarray, words: list[np.ndarray], bits: int) -> np.ndarray:
-    """The place in a table of ``bits`` (as a power of two) of phrases, from hashes of their language and words."""
-    mixed = lang
-    for word in words:
-        mixed = (mixed ^ word) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = mixed ^ (mixed >> np.uint64(32))
-    return (mixed >> np.uint64(64 - bits)).astype(np.int64)
+def _blocks(batches: Iterator[pa.RecordBatch], at_most: int) -> Iterator[_Block]:
+    for table in text_blocks(batches, "text", at_most):
+        found = split_words(table["text"], SEPARATORS, BREAKS)
+        if len(found.words):
+            words, langs = found.words.dictionary_encode(), table["lang"].combine_chunks().dictionary_encode()
+            word, lang = words.indices.to_numpy(), langs.indices.to_numpy()[found.text]
+            yield _Block(words.dictionary, langs.dictionary, word, lang, found.piece, _hashes(words.dictionary)[word], _hashes(langs.dictionary)[lang])
 
 
-def _frequent_table(phrases: DataFrame) -> np.ndarray:
-    """The bit table of ``phrases`` (``lang``, ``phrase``), put together on the executors."""
+def _frequent_phrases(texts: DataFrame, lengths: tuple[int, ...], shorter: np.ndarray | None, least: int) -> np.ndarray:
+    """The bit table of phrases of ``lengths`` words that occur ``least`` times, together with those in ``shorter``.
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [p.split(b" ") for p in batch["phrase"].to_pylist()]
-            if words:
-                columns = [_hashes(pa.array(column, pa.binary())) for column in zip(*words)]
-                yield pa.RecordBatch.from_arrays([pa.array(_bit(_hashes(batch["lang"]), columns, TABLE_BITS))], names=["bit"])
-
-    plain = phrases.select(F.col("lang").cast("binary").alias("lang"), F.col("phrase").cast("binary").alias("phrase"))
-    bits = plain.mapInArrow(places, "bit long")
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))
+    Where ``shorter`` is given, only phrases are counted whose parts of one word less are both in it.
+    """
+    known = texts.sparkSession.sparkContext.broadcast(shorter)
+
+    def counted(waiting: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        values, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
+        waiting.clear()
+        yield from pa.table({"hash": values.view(np.int64), "n": times}).to_batches(100_000)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+        for block in _blocks(batches, BLOCK_BYTES):
+            for length in lengths:
+                starts, hashes = block.phrases(length)
+                if known.value is not None:
+                    parts = block.frequent(length - 1, known.value, TABLE_BITS)
+                    hashes = hashes[parts[starts] & parts[starts + 1]]
+                waiting.append(hashes)
+            if sum(map(len, waiting)) >= COUNTED_AT_ONCE:
+                yield from counted(waiting)
+        yield from counted(waiting)
+
+    totals = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    bits = totals.select(F.shiftrightunsigned("hash", 64 - TABLE_BITS).alias("bit"))
+    one = F.expr("shiftleft(1L, cast(bit % 64 as int))")
     filled = bits.groupBy(F.shiftright("bit", 6).alias("place")).agg(F.bit_or(one).alias("bits")).toArrow()
-    table = np.zeros(2**TABLE_BITS // 64, np.int64)
-    table[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    table = np.zeros(2**TABLE_BITS // 64, np.int64) if shorter is None else shorter.view(np.int64).copy()
+    table[filled["place"].to_numpy()] |= filled["bits"].to_numpy()
     return table.view(np.uint8)
 
 
-def _stripes(texts: DataFrame, length: int, frequent: np.ndarray | None) -> DataFrame:
-    """``lang, prefix, next, count`` for prefixes of ``length`` words; ``next`` is null for the prefix's total."""
-    table = texts.sparkSession.sparkContext.broadcast(frequent)
+def _stripes_of(block: _Block, length: int, prefixes: np.ndarray, extended: np.ndarray) -> pa.Table:
+    """Stripes of the prefixes of ``length`` words that start where ``prefixes`` says, with next words where ``extended`` does.
+
+    Only single words carry a total: that of a longer prefix is an entry of a shorter one.
+    """
+    starts = np.flatnonzero(prefixes)
+    distinct = len(block.names) + 1
+    prefix = block.lang[starts].astype(np.int64)
+    for i in range(length):
+        prefix = pd.factorize(prefix * distinct + block.word[starts + i])[0]
+    totals, total_at, total_counts = np.unique(prefix, return_index=True, return_counts=True)
+    goes_on = extended[starts]
+    after = block.word[starts[goes_on] + length]
+    entries, counts = np.unique(prefix[goes_on] * distinct + after, return_counts=True)
+    # In each stripe the total comes first, without a word.
+    counted = len(totals) if length == 1 else 0
+    owner = np.concatenate([totals[:counted], entries // distinct])
+    order = np.argsort(owner, kind="stable")
+    ends = np.searchsorted(owner[order], np.arange(len(totals) + 1)).astype(np.int32)
+    following = np.concatenate([np.zeros(counted, np.int64), entries % distinct])[order]
+    first = starts[total_at]
+    words = [block.names.take(pa.array(block.word[first + i])) for i in range(length)]
+    return pa.table({
+        "lang": block.langs.take(pa.array(block.lang[first])),
+        "prefix": pc.binary_join_element_wise(*words, b" "),
+        "next": pa.ListArray.from_arrays(ends, block.names.take(pa.array(following, mask=order < counted))),
+        "count": pa.ListArray.from_arrays(ends, pa.array(np.append(total_counts[:counted], counts)[order].astype(np.int64))),
+    })
+
+
+def _stripes(texts: DataFrame, frequent: np.ndarray, least: int) -> DataFrame:
+    """``lang, prefix, next, count`` of phrases that occur ``least`` times; ``next`` is null for the total of a single word.
+
+    The total of the empty prefix is the number of words.
+    """
+    known = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text", BLOCK_BYTES):
-            found = split_words(block["text"], SEPARATORS, BREAKS)
-            if not len(found.words):
-                continue
-            encoded, langs = found.words.dictionary_encode(), block["lang"].combine_chunks().dictionary_encode()
-            word, lang = encoded.indices.to_numpy().astype(np.int64), langs.indices.to_numpy().astype(np.int64)[found.text]
-            n = len(word)
-            starts = np.arange(n)
-            follows = np.zeros(n, bool)
-            if not length:
-                follows[:] = True
-            else:
-                whole = np.zeros(n, bool)
-                whole[: n - length + 1] = found.piece[: n - length + 1] == found.piece[length - 1 :]
-                starts = np.flatnonzero(whole)
-                hashes = _hashes(encoded.dictionary)[word]
-                bit = _bit(_hashes(langs.dictionary)[lang[starts]], [hashes[starts + i] for i in range(length)], TABLE_BITS)
-                starts = starts[table.value[bit >> 3] >> (bit & 7) & 1 == 1]
-                # The prefix goes on with a word if the phrase one word later is frequent too.
-                known = np.zeros(n + 1, bool)
-                known[starts] = True
-                last = np.minimum(starts + length, n - 1)
-                follows = known[starts + 1] & (found.piece[starts] == found.piece[last]) & (starts + length < n)
-            distinct = len(encoded.dictionary) + 1
-            prefix = lang[starts]
-            for i in range(length):
-                prefix = pd.factorize(prefix * distinct + word[starts + i])[0]
-            after = np.where(follows, word[np.minimum(starts + length, n - 1)] + 1, 0)
-            entries, at, counts = np.unique((prefix * distinct + after)[follows], return_index=True, return_counts=True)
-            at = starts[follows][at]
-            totals, total_at, total_counts = np.unique(prefix, return_index=True, return_counts=True)
-            total_at = starts[total_at]
-            # A stripe: its total first, then one entry per next word.
-            owner = np.concatenate([totals, entries // distinct])
-            order = np.argsort(owner, kind="stable")
-            ends = np.searchsorted(owner[order], np.append(totals, totals[-1:] + 1)).astype(np.int32)
-            following = encoded.dictionary.take(pa.array(np.append(np.zeros(len(totals), np.int64), entries % distinct - 1)[order], mask=order < len(totals)))
-            values = pa.array(np.append(total_counts, counts)[order].astype(np.int64))
-            prefixes = [encoded.dictionary.take(pa.array(word[total_at + i])) for i in range(length)]
-            yield from pa.table({
-                "lang": langs.dictionary.take(pa.array(lang[total_at])),
-                "prefix": pc.binary_join_element_wise(*prefixes, b" ") if prefixes else pa.array([b""] * len(totals), pa.binary()),
-                "next": pa.ListArray.from_arrays(ends, following),
-                "count": pa.ListArray.from_arrays(ends, values),
-            }).to_batches(10_000)
+        for block in _blocks(batches, BLOCK_BYTES):
+            seen, sizes = np.unique(block.lang, return_counts=True)
+            one_each = np.arange(len(seen) + 1, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([
+                block.langs.take(pa.array(seen)), pa.array([b""] * len(seen), pa.binary()),
+                pa.ListArray.from_arrays(one_each, pa.nulls(len(seen), pa.binary())), pa.ListArray.from_arrays(one_each, pa.array(sizes.astype(np.int64))),
+            ], names=["lang", "prefix", "next", "count"])
+            starts = [block.frequent(length, known.value, TABLE_BITS) for length in range(1, LONGEST + 1)]
+            for length in range(1, LONGEST):
+                # Longer prefixes matter only where they go on.
+                prefixes = starts[0] if length == 1 else starts[length]
+                yield from _stripes_of(block, length, prefixes, starts[length]).to_batches(10_000)
 
     partial = texts.mapInArrow(build, "lang binary, prefix binary, next array<binary>, count array<long>")
     entries = partial.select("lang", "prefix", F.explode(F.arrays_zip("next", "count")).alias("e")).select("lang", "prefix", "e.next", "e.count")
-    merged = entries.groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count"))
+    merged = entries.groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
     return merged.select(*[F.col(c).cast("string").alias(c) for c in ("lang", "prefix", "next")], "count")
 
 
@@ -159,23 +206,22 @@ def collocations(documents: DataFrame, least: int = 30, first: int = 2000, stand
     frequent phrase, then to the first in byte order.  Without documents there is no result.
     """
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).cast("binary").alias("lang"), F.col("text").cast("binary").alias("text")).where("text is not null")
-    frequent, levels = None, []
-    for length in range(LONGEST):
-        stripes = kept(_stripes(texts, length, frequent).where(F.col("count") >= least), "stripes")
-        phrase = F.col("next") if not length else F.concat_ws(" ", "prefix", "next")
-        levels.append(stripes.where("next is not null").select("lang", phrase.alias("phrase"), "count", F.lit(length + 1).alias("words")))
-        if not length:
-            sizes = stripes.where("next is null").select("lang", F.col("count").alias("n"))
-        if length + 1 < LONGEST:
-            frequent = _frequent_table(levels[-1])
-    phrases = reduce(DataFrame.unionAll, levels[1:]).withColumnRenamed("count", "a")
+    # Most words are frequent and would rule out few pairs, so both are counted at once.
+    frequent = _frequent_phrases(texts, (1, 2), None, least)
+    for length in range(3, LONGEST + 1):
+        frequent = _frequent_phrases(texts, (length,), frequent, least)
+    stripes = kept(_stripes(texts, frequent, least), "stripes")
+    totals = stripes.where("next is null").select("lang", F.col("prefix").alias("phrase"), "count")
+    extensions = stripes.where("next is not null").select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), F.col("count").alias("a"))
+    phrases = extensions.withColumn("words", F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1)
     longer = phrases.where("words > 2")
     inside = longer.select("lang", _words("words - 1").alias("phrase"), "a").unionAll(
         longer.select("lang", _words("1 - words").alias("phrase"), "a"))
     around = inside.groupBy("lang", "phrase").agg(F.max("a").alias("around"))
     own = phrases.join(around, ["lang", "phrase"], "left").where(
         F.col("around").isNull() | (F.col("around").cast("decimal(20,0)") * 100 < F.col("a").cast("decimal(20,0)") * stands_for))
-    scored = _with_cuts(own.drop("around"), reduce(DataFrame.unionAll, levels[:-1]))
+    scored = _with_cuts(own.drop("around"), totals.unionAll(phrases.select("lang", "phrase", "a")))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= first)
+    sizes = totals.where("phrase = ''").select("lang", F.col("count").alias("n"))
     return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -134,6 +134,9 @@ class LanguageModels:
             if len(codes) < 3:
                 yield None, 0
                 continue
+            if not self.languages:
+                yield np.zeros(0), len(codes) - 1
+                continue
             codes = np.concatenate([np.ones(ORDER - 1, np.uint64), codes[1:]])
             total, step = np.zeros(len(self.languages)), SLICE_CHARS
             for first in range(0, len(codes) - ORDER + 1, step):
@@ -142,12 +145,18 @@ class LanguageModels:
             yield -total / n, n
 
     def calibrate(self, texts: Iterable[tuple[str, str]]) -> None:
-        """Set each language's usual cross-entropy and the greatest accepted deviation, from texts of known language."""
-        found: dict[str, list[tuple[float, int]]] = {k: [] for k in self.languages}
+        """Set what is usual for each language, from texts of known language."""
         languages, texts = zip(*texts) if (texts := list(texts)) else ((), ())
-        for language, (entropy, n) in zip(languages, self.entropies(texts)):
-            if entropy is not None:
-                found[language].append((entropy[self.languages.index(language)], n))
+        self.settle((language, entropy, n) for language, (entropy, n) in zip(languages, self.entropies(texts)) if entropy is not None)
+
+    def settle(self, measured: Iterable[tuple[str, np.ndarray, int]]) -> None:
+        """Set each language's usual cross-entropy and the greatest accepted deviation.
+
+        ``measured`` has texts of known language, each with its cross-entropies and its length.
+        """
+        found: dict[str, list[tuple[float, int]]] = {k: [] for k in self.languages}
+        for language, entropy, n in measured:
+            found[language].append((entropy[self.languages.index(language)], n))
         self.usual, self.limit = np.zeros(len(self.languages)), np.full(len(self.languages), np.inf)
         for i, language in enumerate(self.languages):
             if found[language]:
@@ -172,6 +181,8 @@ def fit(labelled: DataFrame) -> LanguageModels:
 
     A bounded sample, at most ``DOCUMENTS_PER_LANGUAGE`` whole texts chosen by a
     hash of the text, is counted on the executors.  Copies of a text count once.
+    Without such rows the model knows no language: :func:`identify` then finds none and rejects
+    only texts without a letter.
     """
     rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("h"))
     # Hashes are counted in steps that widen with their size, so no language's hashes have to meet in one task.
@@ -182,7 +193,7 @@ def fit(labelled: DataFrame) -> LanguageModels:
         if texts[r.lang] <= DOCUMENTS_PER_LANGUAGE:
             last[r.lang] = r.h
     if not last:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModels([])
     limit = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])[F.col("lang")]
     chosen = rows.where(F.col("h") <= limit).dropDuplicates(["lang", "h"])
     # The last text always teaches, also where a language has no other.
@@ -195,14 +206,28 @@ def fit(labelled: DataFrame) -> LanguageModels:
         order = np.argsort(keys)
         counts[language] = keys[order], part["n"].to_numpy(np.float64)[order]
     model = LanguageModels.fitted(sorted(counts), counts)
-    model.calibrate((r.lang, r.text) for r in sample.where("held").select("lang", "text").collect() if r.lang in counts)
+    # Texts stay on the executors; only their figures are collected.
+    held = sample.where("held").select("lang", measure(F.col("text"), model).alias("m")).where("m.n > 0")
+    model.settle((r.lang, np.array(r.m.entropies), r.m.n) for r in held.collect() if r.lang in counts)
     return model
 
 
+def measure(text: Column, model: LanguageModels) -> Column:
+    """A struct of a text's cross-entropy in each language of ``model`` and its length ``n``; 0 without letters."""
+
+    @F.arrow_udf("entropies array<double>, n long")
+    def run(texts: pa.Array) -> pa.Array:
+        rows = [{"entropies": [] if entropy is None else entropy.tolist(), "n": n} for entropy, n in model.entropies(t.as_py() for t in texts)]
+        return pa.array(rows, pa.struct([("entropies", pa.list_(pa.float64())), ("n", pa.int64())]))
+
+    return run(text)
+
+
 def identify(text: Column, model: LanguageModels) -> Column:
     """A struct ``lang, score, entropy, rejected`` for a text column.
 
-    Texts without a letter, null ones included, are ``und`` with score 0 and rejected.
+    Texts without a letter, null ones included, are ``und`` with score 0 and rejected.  If the
+    model knows no language, other texts are ``und`` with score 0 too, but not rejected.
     """
 
     @F.arrow_udf("lang string, score double, entropy double, rejected boolean")
@@ -212,6 +237,9 @@ def identify(text: Column, model: LanguageModels) -> Column:
             if entropy is None:
                 out.append((UNKNOWN, 0.0, None, True))
                 continue
+            if not len(entropy):
+                out.append((UNKNOWN, 0.0, None, False))
+                continue
             best = int(entropy.argmin())
             score = 1 / np.exp(-PASSAGE * (entropy - entropy[best])).sum()
             rejected = bool(deviation(entropy[best], model.usual[best], n) > model.limit[best])

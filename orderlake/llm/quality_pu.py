@@ -120,7 +120,8 @@ def fit(documents: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text:
 
     Every document belongs to the unlabelled mixture, trusted ones included.
     Samples of at most ``FIT_ROWS`` texts, chosen by a hash of the text, are
-    fitted.  Copies of a text count once.
+    fitted.  Copies of a text count once.  Without a trusted text nothing is known, and the
+    model gives every text a score of one half.
     """
     hashed = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text, F.lit("fit")).alias("hash"))
 
@@ -131,9 +132,11 @@ def fit(documents: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text:
         return np.array([r.x for r in some.dropDuplicates(["hash"]).orderBy("hash").collect()])
 
     keys = trusted.select(F.col(key).alias("key"))
-    positive, unlabelled = sample(hashed.select("key", "hash").join(keys, "key", "left_semi")), sample(hashed)
+    positive = sample(hashed.select("key", "hash").join(keys, "key", "left_semi"))
     if not len(positive):
-        raise ValueError("no trusted text to learn from")
+        width = len(features(None))
+        return QualityModel(np.zeros((width, BINS)), np.zeros(width * (BINS + 1)))
+    unlabelled = sample(hashed)
     cuts = np.quantile(np.concatenate([positive, unlabelled]), np.linspace(0, 1, BINS + 2)[1:-1], axis=0).T
     model = QualityModel(cuts, np.zeros(len(cuts) * (BINS + 1)))
     positive, unlabelled = model.ranges(positive), model.ranges(unlabelled)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from orderlake.llm.components import connected_components, kept
+from orderlake.operators.components import connected_components, kept
 
 BITS, SEED = 64, 42
 BLOCKS = 4

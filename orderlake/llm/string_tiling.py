@@ -6,7 +6,8 @@ marked on both sides, again and again, down to the least length; running
 Karp-Rabin hashes find the runs.  As tiles may come in any order, a passage
 whose sentences were rearranged is still covered.  A document is contaminated
 by an item if its tiles cover at least a given share of the item's words.
-Scripts without spaces count by character, and shorter items match as a whole.
+Scripts without spaces count by character.  Very short items are not searched for,
+as everyday phrases would match them (:func:`searchable`).
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from orderlake.llm.components import kept
+from orderlake.operators.components import kept
 
-# Words of a seed and of the shortest tile; an item with fewer words is one seed and one tile.
+# Words of a seed and of the shortest tile.
 LEAST_MATCH = 5
+# Words that an item needs to be searched for, and the characters that count as many in scripts without spaces.
+LEAST_WORDS, LEAST_CHARACTERS = 8, 13
 # Share of an item's words that marks a document as contaminated.
 COVERAGE = 0.5
 # An odd base, so that powers have inverses modulo 2**64.
@@ -77,14 +80,12 @@ def tiles(document: np.ndarray, item: np.ndarray, least: int = LEAST_MATCH) -> l
     marked = np.zeros(len(document), bool), np.zeros(len(item), bool)
     out: list[tuple[int, int, int]] = []
 
-    def matches(n: int) -> list[tuple[int, int]]:
+    def runs(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where unmarked runs start on both sides, with their hashes; in the document only those that the item has."""
         at, to = free_runs(marked[0], n), free_runs(marked[1], n)
         own, other = ours.of_length(n)[at], theirs.of_length(n)[to]
-        places = {}
-        for h, t in zip(other.tolist(), to.tolist()):
-            places.setdefault(h, []).append(t)
         hit = np.isin(own, other)
-        return [(a, t) for a, h in zip(at[hit].tolist(), own[hit].tolist()) for t in places[h]]
+        return at[hit], own[hit], to, other
 
     longest = min(len(document), len(item))
     while longest >= least:
@@ -92,14 +93,22 @@ def tiles(document: np.ndarray, item: np.ndarray, least: int = LEAST_MATCH) -> l
         low, high = least - 1, longest
         while low < high:
             n = (low + high + 1) // 2
-            low, high = (n, high) if matches(n) else (low, n - 1)
+            low, high = (n, high) if len(runs(n)[0]) else (low, n - 1)
         if low < least:
             break
         longest = low
-        for a, t in matches(longest):
-            if not marked[0][a : a + longest].any() and not marked[1][t : t + longest].any() and (document[a : a + longest] == item[t : t + longest]).all():
-                marked[0][a : a + longest] = marked[1][t : t + longest] = True
-                out.append((a, t, longest))
+        at, own, to, other = runs(longest)
+        places: dict[int, list[int]] = {}
+        for h, t in zip(other.tolist(), to.tolist()):
+            places.setdefault(h, []).append(t)
+        for a, h in zip(at.tolist(), own.tolist()):
+            if places[h] and not marked[0][a : a + longest].any():
+                # Places that a tile has taken since never come free again.
+                places[h] = [t for t in places[h] if not marked[1][t : t + longest].any()]
+                t = next((t for t in places[h] if (document[a : a + longest] == item[t : t + longest]).all()), None)
+                if t is not None:
+                    marked[0][a : a + longest] = marked[1][t : t + longest] = True
+                    out.append((a, t, longest))
         longest -= 1
     return out
 
@@ -110,7 +119,7 @@ def seeds_of(text: Column) -> Column:
     @F.arrow_udf("words long, seeds array<long>, times array<long>")
     def run(texts: pa.Array) -> pa.Array:
         words = [word_hashes(t.as_py()) for t in texts]
-        found = [np.unique(RunningHashes(w).of_length(min(len(w), LEAST_MATCH)), return_counts=True) if len(w) else (w, w) for w in words]
+        found = [np.unique(RunningHashes(w).of_length(LEAST_MATCH), return_counts=True) for w in words]
         parts = [pa.array([len(w) for w in words], pa.int64()), *(pa.array([f[i].view(np.int64) for f in found], pa.list_(pa.int64())) for i in (0, 1))]
         return pa.StructArray.from_arrays(parts, names=["words", "seeds", "times"])
 
@@ -135,25 +144,31 @@ def passes(table: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return out
 
 
+def searchable(item: Column, words: Column) -> Column:
+    """Whether an item of so many ``words`` is long enough to be told from everyday phrases."""
+    characters = F.regexp_count(item, F.lit(UNSPACED.pattern))
+    return (words - characters) * LEAST_CHARACTERS + characters * LEAST_WORDS >= LEAST_WORDS * LEAST_CHARACTERS
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
                  item_text: str = "text", coverage: float = COVERAGE) -> DataFrame:
     """``key, item_id, coverage, n_tiles, longest, text_hash``: a row for each document and item it gives away.
 
     ``text_hash`` is ``xxhash64`` of the document's text.  Null and empty texts
-    give nothing away; repeated rows are reported as often as they occur.
+    give nothing away; repeated rows are reported as often as they occur.  Items shorter than
+    :func:`searchable` says are left out.  Without documents or items there is no result.
     """
     items = benchmark.select(F.col(item_key).alias("item_id"), F.col(item_text).alias("item")).where("item is not null").distinct()
-    split = kept(items.select("item_id", "item", F.xxhash64("item").alias("hash"), seeds_of(F.col("item")).alias("of")).select("item_id", "item", "hash", "of.*"), "benchmark-seeds")
+    split = items.select("item_id", "item", F.xxhash64("item").alias("hash"), seeds_of(F.col("item")).alias("of")).select("item_id", "item", "hash", "of.*")
+    split = kept(split.where(searchable(F.col("item"), F.col("words"))), "benchmark-seeds")
     seeds = split.select("item_id", "hash", F.explode(F.arrays_zip("seeds", "times")).alias("of")).select("item_id", "hash", F.col("of.seeds").alias("seed"), "of.times")
     table = seed_filter(seeds.select("seed"))
-    lengths = [r.n for r in split.where("words > 0").select(F.least("words", F.lit(LEAST_MATCH)).alias("n")).distinct().collect()]
 
     @F.arrow_udf("array<long>")
     def hits(texts: pa.Array) -> pa.Array:
         out = []
         for t in texts:
-            runs = RunningHashes(word_hashes(t.as_py()))
-            found = np.concatenate([np.zeros(0, np.uint64), *map(runs.of_length, lengths)])
+            found = RunningHashes(word_hashes(t.as_py())).of_length(LEAST_MATCH)
             out.append(np.unique(found[passes(table, found)]).view(np.int64))
         return pa.array(out, pa.list_(pa.int64()))
 
@@ -170,7 +185,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, *, key: str = "doc_
             found = []
             for document, item in zip(batch["text"], batch["item"]):
                 wanted = word_hashes(item.as_py())
-                lengths = [n for _, _, n in tiles(word_hashes(document.as_py()), wanted, min(len(wanted), LEAST_MATCH))]
+                lengths = [n for _, _, n in tiles(word_hashes(document.as_py()), wanted)]
                 found.append((sum(lengths) / len(wanted), len(lengths), max(lengths, default=0)))
             share, n, longest = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(

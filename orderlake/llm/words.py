@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts that a worker splits at a time, in bytes.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 

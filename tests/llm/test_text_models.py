@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from orderlake.llm import class_lm, language_id, quality_pu, string_tiling
+from orderlake.llm import class_lm, jobs, language_id, quality_pu, string_tiling
 
 
 def sentence(rng: random.Random, n: int, words: str) -> str:
@@ -46,7 +47,19 @@ def test_tiles_match_brute_force():
         assert all(a[i : i + n] == b[j : j + n] for i, j, n in found)
         assert len({x for i, _, n in found for x in range(i, i + n)}) == sum(n for _, _, n in found)
         expected = brute_tiles(a, b, 3)
+        # Of several longest runs either may come first; each rule then covers its own places.
         assert [n for _, _, n in found][:1] == expected[:1]
+        left = [set(range(len(x))) - {y for tile in found for y in range(tile[side], tile[side] + tile[2])} for side, x in ((0, a), (1, b))]
+        free = [[[x[i + k] for k in range(3)] for i in range(len(x) - 2) if {i, i + 1, i + 2} <= left[side]] for side, x in ((0, a), (1, b))]
+        assert not [run for run in free[0] if run in free[1]]
+
+
+def test_equal_words_do_not_multiply():
+    tracemalloc.start()
+    found = string_tiling.tiles(np.ones(100_000, np.uint64), np.ones(400, np.uint64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(0, 0, 400)] and peak < 100e6
 
 
 def test_leaks_are_found_in_any_order(spark):
@@ -68,12 +81,13 @@ def test_items_that_repeat_themselves_are_found(spark):
     assert [(r.doc_id, r.item_id, r.coverage) for r in string_tiling.contaminated(df, benchmark).collect()] == [(1, 3, 1)]
 
 
-def test_short_and_unspaced_items_are_found(spark):
-    items = [(1, "今天天气很好我们去公园散步"), (2, "blue moon rising"), (3, "天气")]
-    rows = [(1, "他说今天天气很好我们去公园散步吧"), (2, "A blue moon, rising slowly"), (3, "blue rising moon")]
+def test_unspaced_items_are_found_and_everyday_phrases_are_not_searched(spark):
+    items = [(1, "今天天气很好我们去公园散步"), (2, "the"), (3, "天气"), (4, "on the other hand"), (5, "a blue moon was rising slowly over town")]
+    rows = [(1, "他说今天天气很好我们去公园散步吧"), (2, "A blue moon was rising slowly, over town and the sea"), (3, "On the other hand, the moon")]
     df, benchmark = (spark.createDataFrame(r, f"{k} long, text string") for r, k in ((rows, "doc_id"), (items, "item_id")))
     got = string_tiling.contaminated(df, benchmark).collect()
-    assert sorted((r.doc_id, r.item_id, r.coverage) for r in got) == [(1, 1, 1), (1, 3, 1), (2, 2, 1)]
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in got) == [(1, 1, 1), (2, 5, 1)]
+    assert {r.doc_id for r in string_tiling.without_benchmark(df, benchmark).collect()} == {3}
 
 
 def test_languages_are_told_apart_and_noise_is_rejected(spark):
@@ -163,6 +177,21 @@ def test_pipeline_drops_what_the_classifier_rejects(spark, odd_dir, monkeypatch)
     assert [r.text for r in corpus_pipeline.good_quality(spark, docs, odd_dir).collect()] == ["0.31"]
 
 
+def test_every_query_and_stage_takes_empty_tables(spark, odd_dir, tmp_path):
+    for name in ("documents", "labels", "benchmark", "embeddings"):
+        spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet")).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for query in (jobs.benchmark_leaks, jobs.token_counts, jobs.model_scores, jobs.text_quality, jobs.languages, jobs.bpe_round_trip, corpus_pipeline.run):
+        assert query(spark, str(tmp_path)).count() == 0, query.__name__
+
+
+def test_without_labels_nothing_is_rejected(spark, odd_dir, tmp_path):
+    docs = spark.createDataFrame([(1, "some words here", None), (2, None, None), (3, "12 !", None)], "doc_id long, text string, lang string")
+    got = docs.select("doc_id", language_id.identify(F.col("text"), language_id.fit(docs)).alias("f")).orderBy("doc_id").collect()
+    assert [(r.f.lang, r.f.rejected) for r in got] == [("und", False), ("und", True), ("und", True)]
+    model = quality_pu.fit(docs, spark.createDataFrame([], "doc_id long"))
+    assert [r[0] for r in docs.select(quality_pu.quality(F.col("text"), model)).collect()] == [0.5] * 3
+
+
 def test_pipeline_on_odd_tables(spark, odd_dir):
     docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
     before = docs.count()
