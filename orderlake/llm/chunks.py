@@ -61,7 +61,8 @@ class ChunkEncoder(dict):
     def __init__(self, path: str, pieces: dict[str, bytes], learn: Callable[[set[str]], None] | None = None):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        self.normalizer = Tokenizer.from_file(path).normalizer
+        tokenizer = Tokenizer.from_file(path)
+        self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces_of = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")).findall
         # Added tokens are cut out of the text before it is normalised.
@@ -71,6 +72,9 @@ class ChunkEncoder(dict):
 
     def normalised_pieces(self, text: str) -> list[str]:
         normal = text.lower() if text.isascii() else self.normalizer.normalize_str(text)
+        if not normal.isprintable():
+            # Characters newly added to Unicode: the libraries' tables may differ, and the tokenizer's own count.
+            return [piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(normal)]
         return [byte_level(p) for p in self.pieces_of(normal)]
 
     def __missing__(self, chunk: str) -> bytes:

@@ -39,6 +39,13 @@ def test_encoders_match_the_library(path, encoder):
     assert chunks.id_lists(encoder(path).encode(rows)).to_pylist() == library_ids(path, rows)
 
 
+def test_every_character_matches_the_library(path):
+    rows = [f"a{chr(c)}1" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for first in range(0, len(rows), 100_000):
+        some = rows[first : first + 100_000]
+        assert chunks.id_lists(chunks.library_encoder(path).encode(some)).to_pylist() == library_ids(path, some)
+
+
 def test_a_full_chunk_table_starts_afresh(path, monkeypatch):
     monkeypatch.setattr(chunks, "MAX_CHUNKS", 50)
     monkeypatch.setattr(chunks, "SLICE_CHARS", 100)
