@@ -4,20 +4,21 @@ Exchange clustering puts words into classes so that a word's class is well
 predicted by the class before it.  A word's probability is that of its class
 after the last word's class, times its own within the class.
 
-The most frequent words are clustered one by one.  All other words are
-clustered through their endings: words with one ending form a group, which is
-placed like a word, and a word's share of its group follows from its count.
-Counts cover every training text.  Those of frequent words, a bounded table,
-travel to the texts; for the rest, the texts' words are joined with the counts.
+Every word of the training texts is clustered by the company it keeps.  The
+most frequent ones, the core, are exchanged among classes until none moves.
+All others then go, in two rounds, to the class that makes their neighbours
+likeliest: first frequent words, beside the core, then the rest, beside all
+frequent words.  A word's counts with its neighbours' classes stay in Spark.
+Counts and classes of frequent words, a bounded table, travel to the texts;
+for the rest, the texts' words are joined with them.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +30,17 @@ from orderlake.operators.components import kept
 
 # The token after each text's last word; no word holds white space.
 END = b"\n"
-# Words clustered one by one, groups of endings, and classes.
-SINGLE_WORDS, GROUPS, CLASSES = 600, 512, 48
-ENDING = 3
+# Words exchanged one by one, and classes.
+CORE_WORDS, CLASSES = 1000, 96
 # Words whose counts travel to the texts.
 FREQUENT_WORDS = 100_000
 SWEEPS = 8
 # Words counted by a task before it hands on its sums.
 TASK_WORDS = 400_000
-# Added to every word's count, and to that of a type within its class.
-ADDED, UNSEEN = 0.5, 0.05
+# Tokens whose neighbours are counted together.
+BLOCK_TOKENS = 1_000_000
+# Added to every word's count; a word never seen has this alone.
+ADDED = 0.5
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -46,10 +48,6 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-def ending_group(word: bytes) -> int:
-    return SINGLE_WORDS + zlib.crc32(word[-ENDING:]) % GROUPS
-
-
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word, n`` over the column ``text`` (binary) of all rows, ends of texts included."""
 
@@ -124,40 +122,43 @@ def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) ->
 
 @dataclass
 class ClassModel:
-    """What scoring needs, in bounded tables; all logarithms are decimal."""
+    """What scoring needs, in bounded tables, and the other words' classes as a table in Spark; all logarithms are decimal."""
 
-    index: dict[bytes, int]  # frequent words
+    index: dict[bytes, int]  # frequent words, the end of a text first
     counts: np.ndarray  # their counts
-    types: np.ndarray  # their types: a number of their own, or their ending's group
-    classes: np.ndarray  # class of each type
+    classes: np.ndarray  # their classes; -1: none yet
     follow: np.ndarray  # log-probability of a class after another
-    emit: np.ndarray  # log-probability of a type within its class
-    inside: np.ndarray  # log of the total that a group's words share
+    inside: np.ndarray  # log of the total that a class's words share
+    rare: DataFrame | None  # hash, n, class of all other words
     tokens: int
     log_total: float
 
-    def sequence(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Places in the table (-1: not frequent) and types of a text's tokens, and its words that are not frequent."""
-        at = np.fromiter((self.index.get(w, -1) for w in words), np.int64, len(words))
-        types = self.types[at]
-        rare = [words[i] for i in np.flatnonzero(at < 0)]
-        types[at < 0] = [ending_group(w) for w in rare]
-        return at, types, rare
+    def places(self, words: list[bytes]) -> np.ndarray:
+        """Each word's place in the tables; -1 for words that are not frequent."""
+        return np.fromiter((self.index.get(w, -1) for w in words), np.int64, len(words))
+
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """Spark's ``xxhash64`` of each word."""
+    return np.fromiter((xxh64_intdigest(w, 42) for w in words), np.uint64, len(words)).view(np.int64)
 
-def _pair_counts(texts: DataFrame, model: ClassModel) -> np.ndarray:
-    """Counts of adjacent types over all texts; every text begins after an end."""
-    size = SINGLE_WORDS + GROUPS
+
+def _core_pairs(texts: DataFrame, model: ClassModel, size: int) -> np.ndarray:
+    """Counts of adjacent words among the first ``size`` over all texts; every text begins after an end."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(size * size, np.int64)
         for batch in batches:
-            held: list[np.ndarray] = []
+            # Ends of neighbouring texts fall together: one end stands between two texts.
+            words = [END]
             for text in batch["text"]:
-                held.append(model.sequence([END, *words_of(text.as_py()), END])[1])
-                if len(held) >= 500:
-                    _add_pairs(table, held, size)
-            _add_pairs(table, held, size)
+                words += words_of(text.as_py())
+                words.append(END)
+            at = model.places(words)
+            at[at >= size] = -1
+            both = (at[:-1] >= 0) & (at[1:] >= 0)
+            pairs, n = np.unique(at[:-1][both] * size + at[1:][both], return_counts=True)
+            table[pairs] += n
         pair = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(table[pair])], names=["pair", "n"])
 
@@ -167,11 +168,68 @@ def _pair_counts(texts: DataFrame, model: ClassModel) -> np.ndarray:
     return table.reshape(size, size)
 
 
-def _add_pairs(table: np.ndarray, sequences: list[np.ndarray], size: int) -> None:
-    if sequences:
-        pairs, n = np.unique(np.concatenate([s[:-1] * size + s[1:] for s in sequences]), return_counts=True)
-        table[pairs] += n
-        sequences.clear()
+def _neighbours(texts: DataFrame, model: ClassModel, rare: bool) -> DataFrame:
+    """``hash, slot, n``: how often each word without a class stands beside each class.
+
+    A slot is the class before the word, or ``CLASSES`` plus the class after it.
+    Words that have a class are counted under its number in place of a hash.
+    Words that are not frequent take part if ``rare`` is set.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = word_hashes(list(model.index))
+        words = [END]
+
+        def counted() -> pa.RecordBatch:
+            at = model.places(words)
+            classes = np.where(at < 0, -1, model.classes[at])
+            keys = np.where(classes < 0, frequent[at], classes)
+            if rare:
+                keys[at < 0] = word_hashes([words[i] for i in np.flatnonzero(at < 0)])
+            used = rare | (at >= 0)
+            before, after = used[1:] & (classes[:-1] >= 0), used[:-1] & (classes[1:] >= 0)
+            # Pairs of two classes are counted once, from the first word.
+            before &= classes[1:] < 0
+            names, numbers = np.unique(np.concatenate([keys[1:][before], keys[:-1][after]]), return_inverse=True)
+            slots = np.concatenate([classes[:-1][before], classes[1:][after] + CLASSES])
+            codes, n = np.unique(numbers * (2 * CLASSES) + slots, return_counts=True)
+            words[:] = [END]
+            columns = [pa.array(names[codes // (2 * CLASSES)], pa.int64()), pa.array(codes % (2 * CLASSES), pa.int32()), pa.array(n, pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, names=["hash", "slot", "n"])
+
+        for batch in batches:
+            for text in batch["text"]:
+                words += words_of(text.as_py())
+                words.append(END)
+                if len(words) > BLOCK_TOKENS:
+                    yield counted()
+        yield counted()
+
+    return texts.select("text").mapInArrow(count, "hash long, slot int, n long").groupBy("hash", "slot").agg(F.sum("n").alias("n"))
+
+
+def _placed(neighbours: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """``hash, beside, class`` of the words in ``neighbours``, and the counts of adjacent classes.
+
+    A word goes to the class that raises the likelihood of the class bigrams
+    most.  As it is small beside a class, the gain is linear in its counts.
+    """
+    table = np.zeros((CLASSES, CLASSES))
+    for r in neighbours.where(F.col("hash").between(0, CLASSES - 1)).collect():
+        table[r.hash, r.slot - CLASSES] = r.n
+    smooth = table + (table.sum(1, keepdims=True) + 1) * (table.sum(0) + 1) / (table.sum() + CLASSES) / 10
+    gain = np.concatenate([np.log(smooth / smooth.sum(0)), np.log(smooth / smooth.sum(1, keepdims=True)).T])
+
+    @F.arrow_udf("int")
+    def best(beside: pa.Array) -> pa.Array:
+        rows = np.repeat(np.arange(len(beside)), beside.value_lengths().to_numpy())
+        pairs = beside.flatten()
+        counts = np.zeros((len(beside), 2 * CLASSES))
+        counts[rows, pairs.field("slot").to_numpy()] = pairs.field("n").to_numpy()
+        return pa.array((counts @ gain).argmax(1), pa.int32())
+
+    words = neighbours.where(~F.col("hash").between(0, CLASSES - 1)).groupBy("hash").agg(F.collect_list(F.struct("slot", "n")).alias("beside"))
+    return words.withColumn("class", best("beside")), table
 
 
 def fit(texts: DataFrame, counts: DataFrame) -> ClassModel:
@@ -185,74 +243,90 @@ def fit(texts: DataFrame, counts: DataFrame) -> ClassModel:
         if words > FREQUENT_WORDS:
             break
         least = step.least
-    found = counts.where(F.col("n") >= F.lit(float(least))).toArrow()
-    frequent = sorted(zip(found["n"].to_pylist(), found["word"].to_pylist()), reverse=True)
     # The end of a text is always known.
-    frequent = [(n, w) for n, w in frequent if w != END]
-    ends = counts.where(F.col("word") == F.lit(END)).first()
-    frequent.insert(0, (ends.n if ends else 0, END))
+    is_frequent = (F.col("n") >= F.lit(float(least))) | (F.col("word") == F.lit(END))
+    found = counts.where(is_frequent).toArrow()
+    frequent = sorted(zip(found["n"].to_pylist(), found["word"].to_pylist()), key=lambda x: (x[1] != END, -x[0], x[1])) or [(0, END)]
+    index = {w: i for i, (_, w) in enumerate(frequent)}
     n = np.array([n for n, _ in frequent], np.float64)
-    types = np.array([i if i < SINGLE_WORDS else ending_group(w) for i, (_, w) in enumerate(frequent)])
-
-    group = F.crc32(F.expr(f"substring(word, greatest(length(word) - {ENDING - 1}, 1), {ENDING})"))
-    sizes = np.zeros((2, SINGLE_WORDS + GROUPS))
-    for r in counts.groupBy((group % GROUPS).alias("g")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        sizes[:, SINGLE_WORDS + r.g] = r.n, r.words
-    for count, word in frequent[:SINGLE_WORDS]:
-        if count:
-            sizes[:, ending_group(word)] -= count, 1
-    model = ClassModel({w: i for i, (_, w) in enumerate(frequent)}, n, types, np.zeros(0), np.zeros(0), np.zeros(0), np.zeros(0), int(totals[0]), math.log10(totals[0] + ADDED * (totals[1] + 1)))
-
-    pairs = _pair_counts(texts, model)
-    model.classes = exchange_clusters(pairs, CLASSES)
-    steps = class_pairs(pairs, model.classes, CLASSES)
-    single = (steps.sum(0) + ADDED) / (steps.sum() + ADDED * CLASSES)
+    model = ClassModel(index, n, np.full(len(n), -1), np.zeros(0), np.zeros(0), None, int(totals[0]), math.log10(totals[0] + ADDED * (totals[1] + 1)))
+
+    core = min(CORE_WORDS, len(n))
+    model.classes[:core] = exchange_clusters(_core_pairs(texts, model, core), CLASSES)
+    placed = _placed(kept(_neighbours(texts, model, rare=False), "frequent-neighbours"))[0].select("hash", "class").toArrow()
+    class_of = dict(zip(placed["hash"].to_pylist(), placed["class"].to_pylist()))
+    for i, h in enumerate(word_hashes(list(index)[core:]).tolist(), core):
+        # Words that never stand beside the core go where the end of a text is.
+        model.classes[i] = class_of.get(h, model.classes[0])
+
+    placed, table = _placed(kept(_neighbours(texts, model, rare=True), "rare-neighbours"))
+    placed = kept(placed, "rare-classes")
+    for r in placed.select("class", F.inline("beside")).groupBy("class", "slot").agg(F.sum("n").alias("n")).collect():
+        table[(r.slot, r["class"]) if r.slot < CLASSES else (r["class"], r.slot - CLASSES)] += r.n
+    others = counts.where(~is_frequent).select(F.xxhash64("word").alias("hash"), "n")
+    # Words that only stand beside other rare ones have no counts to go by.
+    model.rare = kept(others.join(placed.select("hash", "class"), "hash", "left").fillna(int(model.classes[0]), "class"), "rare-words")
+    sizes = np.bincount(model.classes, n + ADDED, CLASSES)
+    for r in model.rare.groupBy("class").agg(F.sum(F.col("n") + ADDED).alias("size")).collect():
+        sizes[r["class"]] += r["size"]
+    model.inside = np.log10(np.maximum(sizes, ADDED))
+    single = (table.sum(0) + ADDED) / (table.sum() + ADDED * CLASSES)
     # The more classes have followed one, the more of its chances go by single classes.
-    kinds = (steps > 0).sum(1, keepdims=True) + 1
-    model.follow = np.log10((steps + kinds * single) / (steps.sum(1, keepdims=True) + kinds))
-    seen = pairs.sum(0) + UNSEEN
-    model.emit = np.log10(seen / np.bincount(model.classes, seen, CLASSES)[model.classes])
-    model.inside = np.log10(sizes[0] + ADDED * (sizes[1] + 1))
+    kinds = (table > 0).sum(1, keepdims=True) + 1
+    model.follow = np.log10((table + kinds * single) / (table.sum(1, keepdims=True) + kinds))
     return model
 
 
-def score(documents: DataFrame, model: ClassModel, counts: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score(documents: DataFrame, model: ClassModel, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_tokens, n_known, base_score, score`` for every row of ``documents``.
 
     ``score`` is the model's log10-probability of the text and its end;
-    ``base_score`` that of a unigram model with the same counts.  Null texts
-    count as empty.
+    ``base_score`` that of a unigram model with the same counts.  A word never
+    seen has its unigram probability, and the next word follows the class
+    before it.  Null texts count as empty; repeated rows are scored each.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
-    single = model.types < SINGLE_WORDS
+    never = math.log10(ADDED) - model.log_total
+    frequent = replace(model, rare=None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.log10(model.counts + ADDED)
+        logs = np.log10(frequent.counts + ADDED)
         for batch in batches:
             out = []
             for value in batch["text"]:
-                at, types, rare = model.sequence([*words_of(value.as_py()), END])
+                words = [*words_of(value.as_py()), END]
+                at = frequent.places(words)
                 known = at[at >= 0]
-                classes = model.classes[types]
-                grouped = types >= SINGLE_WORDS
-                total = model.follow[np.concatenate([model.classes[:1], classes[:-1]]), classes].sum() + model.emit[types].sum()
-                total += logs[known[~single[known]]].sum() - model.inside[types[grouped]].sum()
-                base = logs[known].sum() - len(at) * model.log_total
-                hashes = np.fromiter((xxh64_intdigest(w, 42) for w in rare), np.uint64, len(rare)).view(np.int64)
-                out.append((len(at), int((model.counts[known] > 0).sum()), base, total, hashes))
-            n, seen, base, total, hashes = zip(*out) if out else ([],) * 5
+                classes = np.where(at < 0, 255, frequent.classes[at]).astype(np.uint8)
+                gaps = np.flatnonzero(at < 0)
+                rare = [{"at": i, "hash": h} for i, h in zip(gaps.tolist(), word_hashes([words[i] for i in gaps]).tolist())]
+                out.append((int((frequent.counts[known] > 0).sum()), logs[known].sum(), classes.tobytes(), rare))
+            seen, logged, classes, rare = zip(*out) if out else ([],) * 4
             yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(n, pa.int64()), pa.array(seen, pa.int64()), pa.array(base, pa.float64()), pa.array(total, pa.float64()), pa.array(hashes, pa.list_(pa.int64()))],
-                names=["key", "n_tokens", "seen", "base", "total", "rare"],
+                [batch["key"], pa.array(seen, pa.int64()), pa.array(logged, pa.float64()), pa.array(classes, pa.binary()), pa.array(rare, pa.list_(pa.struct({"at": pa.int32(), "hash": pa.int64()})))],
+                names=["key", "seen", "logged", "classes", "rare"],
             )
 
-    schema = f"key {dict(rows.dtypes)['key']}, n_tokens long, seen long, base double, total double, rare array<long>"
+    @F.arrow_udf("struct<base: double, score: double>")
+    def total(classes: pa.Array, logged: pa.Array, found: pa.Array) -> pa.Array:
+        base, scores = [], []
+        for sequence, logs, words in zip(classes, logged, found):
+            of = np.frombuffer(sequence.as_py(), np.uint8).copy()
+            if words.is_valid:
+                of[words.values.field("at").to_numpy()] = words.values.field("class").to_numpy()
+            known = of[of != 255]
+            unseen = (len(of) - len(known)) * never
+            base.append(logs.as_py() - len(known) * frequent.log_total + unseen)
+            before = np.concatenate([frequent.classes[:1], known[:-1]])
+            scores.append(logs.as_py() + (frequent.follow[before, known] - frequent.inside[known]).sum() + unseen)
+        return pa.StructArray.from_arrays([pa.array(base, pa.float64()), pa.array(scores, pa.float64())], ["base", "score"])
+
+    schema = f"key {dict(rows.dtypes)['key']}, seen long, logged double, classes binary, rare array<struct<at: int, hash: long>>"
     parts = kept(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "scored-parts")
-    # A rare word's count adds the same to both scores; its other factors are in them already.
-    hashed = counts.select(F.xxhash64("word").alias("hash"), "n")
-    joined = parts.select("row", F.explode("rare").alias("hash")).join(hashed, "hash", "left")
-    rare = joined.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("more"), F.count("n").alias("also"))
-    more = F.coalesce("more", F.lit(0.0))
-    return parts.drop("rare").join(rare, "row", "left").select(
-        F.col("key").alias(key), "n_tokens", (F.col("seen") + F.coalesce("also", F.lit(0))).alias("n_known"),
-        (F.col("base") + more).alias("base_score"), (F.col("total") + more).alias("score"))
+    joined = parts.select("row", F.inline("rare")).join(model.rare, "hash")
+    rare = joined.groupBy("row").agg(F.collect_list(F.struct("at", "class")).alias("found"), F.sum(F.log10(F.col("n") + ADDED)).alias("more"), F.count("*").alias("also"))
+    whole = parts.drop("rare").join(rare, "row", "left")
+    scored = whole.withColumn("total", total("classes", F.col("logged") + F.coalesce("more", F.lit(0.0)), "found"))
+    return scored.select(
+        F.col("key").alias(key), F.length("classes").cast("long").alias("n_tokens"), (F.col("seen") + F.coalesce("also", F.lit(0))).alias("n_known"),
+        F.col("total.base").alias("base_score"), F.col("total.score").alias("score"))

@@ -128,7 +128,7 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = documents.where(~held_out).select(F.col("text").cast("binary").alias("text"))
     counts = kept(class_lm.word_counts(training), "word-counts")
     model = class_lm.fit(training, counts)
-    scored = class_lm.score(documents, model, counts)
+    scored = class_lm.score(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

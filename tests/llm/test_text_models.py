@@ -159,17 +159,53 @@ def test_class_model_beats_single_words_on_new_text(spark, monkeypatch):
     counts = class_lm.word_counts(train)
     model = class_lm.fit(train, counts)
     rows = [*enumerate(texts[150:]), (90, None), (91, ""), (92, "New A1X"), (None, "a1x")]
-    got = class_lm.score(spark.createDataFrame(rows, "doc_id long, text string"), model, counts).collect()
+    got = class_lm.score(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
     c = Counter(w for t in texts[:150] for w in [*t.split(), class_lm.END])
     total = sum(c.values()) + 0.5 * (len(c) + 1)
     for r in got:
         words = [*(dict(rows)[r.doc_id] or "").lower().split(), class_lm.END]
         assert r.n_tokens == len(words) and r.n_known == sum(w in c for w in words)
         assert r.base_score == pytest.approx(sum(math.log10((c[w] + 0.5) / total) for w in words))
+    # Every word has a class, words of one kind share theirs, and each text's score follows from the classes.
+    of = {w: model.classes[i] for w, i in model.index.items()}
+    hashes = dict(zip(class_lm.word_hashes([w.encode() for w in c if isinstance(w, str)]).tolist(), (w.encode() for w in c if isinstance(w, str))))
+    of |= {hashes[r.hash]: r["class"] for r in model.rare.collect()}
+    assert len(of) == len(c)
+    assert not {of[w.encode()] for w in kinds[0]} & {of[w.encode()] for w in kinds[1]}
+    sizes = Counter()
+    for w, n in c.items():
+        sizes[of[w if w == class_lm.END else w.encode()]] += n + 0.5
+    for r in got:
+        before, score = of[class_lm.END], 0.0
+        for w in [*(dict(rows)[r.doc_id] or "").lower().split(), class_lm.END]:
+            name = w if w == class_lm.END else w.encode()
+            if name not in of:
+                score += math.log10(0.5 / total)
+                continue
+            score += model.follow[before, of[name]] + math.log10((c[w] + 0.5) / sizes[of[name]])
+            before = of[name]
+        assert r.score == pytest.approx(score)
+    assert (10**model.follow).sum(1) == pytest.approx(1)
     new = [r for r in got if r.doc_id is not None and r.doc_id < 90]
     assert sum(r.score - r.base_score for r in new) / sum(r.n_tokens for r in new) > 0.2
 
 
+def test_exchange_ends_where_no_single_move_helps():
+    rng = np.random.default_rng(1)
+    pairs = rng.integers(0, 9, (12, 12)) * (1 + 20 * (np.add.outer(np.arange(12), np.arange(12)) % 3 == 0))
+
+    def likelihood(of: np.ndarray) -> float:
+        table = class_lm.class_pairs(pairs, of, 3)
+        return sum((x * np.log(np.maximum(x, 1))).sum() * sign for x, sign in ((table, 1), (table.sum(0), -1), (table.sum(1), -1)))
+
+    found = class_lm.exchange_clusters(pairs.astype(float), 3, sweeps=50)
+    for word in range(12):
+        for other in range(3):
+            moved = found.copy()
+            moved[word] = other
+            assert likelihood(moved) <= likelihood(found) + 1e-6
+
+
 def test_pipeline_drops_what_the_classifier_rejects(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(corpus_pipeline.jobs, "quality_model", lambda *_: None)
     monkeypatch.setattr(quality_pu, "quality", lambda text, _: text.cast("double"))  # each text is its own score
