@@ -135,6 +135,36 @@ def test_quality_learns_without_negatives(spark):
         assert all(0 <= r.s <= 1 for r in odd.select(quality_pu.quality(odd.text, fitted).alias("s")).collect())
 
 
+def test_quality_risk_matches_its_definition():
+    rng = np.random.default_rng(2)
+    p, u = rng.normal(1, 1, (7, 3)), rng.normal(0, 1, (11, 3))
+    for weights, prior in ((rng.normal(0, 1, 4), 0.3), (np.array([2.0, 2, 2, 1]), 0.95)):
+
+        def parts(w: np.ndarray) -> tuple[float, float]:
+            def loss(row: np.ndarray, sign: int) -> float:
+                return math.log1p(math.exp(-sign * (row @ w[:-1] + w[-1])))
+
+            negative = sum(loss(r, -1) for r in u) / len(u) - prior * sum(loss(r, -1) for r in p) / len(p)
+            return negative, prior * sum(loss(r, 1) for r in p) / len(p)
+
+        risk, slope = quality_pu.risk_slope(weights, p, u, prior)
+        negative, positive = parts(weights)
+        assert risk == pytest.approx(negative)
+        for i in range(4):
+            step = np.eye(4)[i] * 1e-5
+            up, down = parts(weights + step), parts(weights - step)
+            expected = sum(up) - sum(down) if negative >= 0 else down[0] - up[0]
+            assert slope[i] == pytest.approx(expected / 2e-5, abs=1e-6)
+    assert negative < 0
+
+
+def test_quality_keeps_good_documents_held_out(spark, medium_dir):
+    marked = spark.read.parquet(os.path.join(medium_dir, "labels.parquet")).select("doc_id", "quality")
+    rows = jobs.text_quality(spark, medium_dir).where("held_out").join(marked, "doc_id").collect()
+    good, bad = ([r.predicted for r in rows if r.quality == q] for q in (1, 0))
+    assert np.mean(good) >= 0.9 and np.mean(bad) <= 0.3
+
+
 def test_copies_do_not_crowd_others_out_of_the_samples(spark, monkeypatch):
     monkeypatch.setattr(language_id, "DOCUMENTS_PER_LANGUAGE", 60)
     monkeypatch.setattr(quality_pu, "FIT_ROWS", 60)
