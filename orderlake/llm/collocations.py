@@ -35,6 +35,9 @@ from orderlake.operators.components import kept
 LONGEST = 4
 # A bit table has two to the power of this many bits (16 MB).
 TABLE_BITS = 27
+# So many leading bits of a phrase's hash are counted: shorter rows to shuffle, and more than the table holds.
+# Phrases that share them are counted together, which at worst lets a rare one through.
+COUNTED_BITS = 40
 # Phrases that a worker gathers before it counts them and passes the counts on.
 COUNTED_AT_ONCE = 1_500_000
 BREAKS = byte_set(b".,;:!?\n\x0b\x0c\r")
@@ -104,7 +107,7 @@ def _frequent_phrases(texts: DataFrame, lengths: tuple[int, ...], shorter: np.nd
                 if known.value is not None:
                     parts = block.frequent(length - 1, known.value, TABLE_BITS)
                     hashes = hashes[parts[starts] & parts[starts + 1]]
-                waiting.append(hashes)
+                waiting.append(hashes & np.uint64(2**64 - 2 ** (64 - COUNTED_BITS)))
             if sum(map(len, waiting)) >= COUNTED_AT_ONCE:
                 yield from counted(waiting)
         yield from counted(waiting)
