@@ -7,7 +7,8 @@ import random
 import pytest
 import xxhash
 
-from orderlake.llm import components, simhash
+from orderlake.llm import simhash
+from orderlake.operators import components
 
 
 def brute_groups(prints: dict[int, int], distance: int) -> dict[int, int]:
