@@ -199,9 +199,16 @@ def top_customers(fct: DataFrame, by: str = "revenue", n: int = 10) -> DataFrame
 
 
 def top_customer_names(fct: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` customer names with the highest revenue, namesakes merged."""
-    joined = join_customer(fct, customers)
-    grouped = joined.groupBy("customer_name").agg(total_revenue().alias("revenue"), total_orders().alias("orders"))
+    """The ``n`` customer names with the highest revenue, namesakes merged.
+
+    The fact, with its one row per transaction, is summed up per customer before names are joined,
+    so a customer with very many orders or names never meets them all in one task.
+    """
+    spent = fct.groupBy("customer_id").agg(total_revenue().alias("revenue"), order_rows().alias("orders"))
+    # A fact row counts once per dimension row in the revenue, and once per name in the orders.
+    names = customers.groupBy("customer_id", "customer_name").agg(F.count(F.lit(1)).alias("copies"))
+    revenue = F.sum(F.col("revenue") * F.col("copies")).cast("decimal(31,2)")
+    grouped = spent.join(names, "customer_id").groupBy("customer_name").agg(revenue.alias("revenue"), F.sum("orders").alias("orders"))
     order = [F.col("revenue").desc_nulls_last(), F.col("customer_name").asc_nulls_last()]
     return _ranked(grouped, order, n).select("rank", "customer_name", "revenue", "orders")
 

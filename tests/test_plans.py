@@ -64,3 +64,16 @@ def test_column_checks_use_one_shuffle_of_pairs(spark, small_dir):
 def test_star_lookup_forces_no_broadcast(spark, small_dir):
     logical = reports.star_lookup(spark, small_dir)._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in logical.lower()
+
+
+def test_customer_names_are_joined_to_sums_not_to_orders(spark):
+    from pyspark.sql import functions as F
+
+    from orderlake.operators.reports import top_customer_names
+
+    # Made-up orders of one guest account that has two names, one of them in two countries.
+    fct = spark.range(1000).select(F.lit("1").alias("customer_id"), F.col("id").cast("string").alias("transaction"), F.lit("2.00").cast("decimal(21,2)").alias("total_amount"))
+    names = spark.createDataFrame([("1", "Ann", "US"), ("1", "Ann", "UK"), ("1", "Bo", "US")], "customer_id string, customer_name string, country string")
+    top = top_customer_names(fct, names)
+    assert [(r["customer_name"], int(r["revenue"]), r["orders"]) for r in top.collect()] == [("Ann", 4000, 1000), ("Bo", 2000, 1000)]
+    assert "transaction" not in top._jdf.queryExecution().optimizedPlan().toString()
