@@ -20,11 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.cleanse import clean_rows
 from orderlake.plans.running_report import RunningReport, added_up, figures
-from orderlake.schemas import ORDER_FIELDS, WIRE_SCHEMA
+from orderlake.schemas import ORDER_FIELDS
+from orderlake.sources.batch_files import BatchFiles
 from orderlake.sources.landing import validated
 from orderlake.sources.messages import decode, landing_records
 from orderlake.sources.tables import hadoop_fs, path_exists
-from orderlake.streaming.landing import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 WINDOW = "interval 24 hours"
 
@@ -109,7 +109,7 @@ def land_once(messages: DataFrame, root: str, checkpoint: str, *, max_rows: int
         copies = F.size("landed") - F.size("withdrawn")
         bodies = taken.where(copies > 0).select(F.explode(F.array_repeat("value", copies)).alias("value"), F.lit(None).cast("string").alias("error"))
         records = landing_records(decode(bodies, keep=[]))
-        records.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", max_rows).csv(f"{root}/landed/batch_id={batch_id}")
+        BatchFiles(batch.sparkSession, f"{root}/landed").write(records, batch_id, f"batch_id={batch_id}", max_rows)
         bad = decode(batch, keep=["value"]).where(~F.col("ok")).select("value")
         bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
 
@@ -118,7 +118,7 @@ def land_once(messages: DataFrame, root: str, checkpoint: str, *, max_rows: int
 
 def read_landed_once(spark: SparkSession, root: str) -> DataFrame:
     """The records that :func:`land_once` landed, as text fields."""
-    return spark.read.schema(WIRE_SCHEMA).options(**CSV_READ_OPTIONS).csv(f"{root.rstrip('/')}/landed").select(*ORDER_FIELDS)
+    return BatchFiles(spark, f"{root.rstrip('/')}/landed").read().select(*ORDER_FIELDS)
 
 
 def hourly_report(spark: SparkSession, root: str) -> RunningReport:
