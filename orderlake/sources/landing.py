@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from orderlake.functions import csvtext
 from orderlake.functions.rules import rule_for, typed_value
 from orderlake.schemas import ORDER_FIELDS, RAW_SCHEMA
-from orderlake.sources.tables import hadoop_fs, path_exists
+from orderlake.sources.batch_files import BatchFiles
+from orderlake.sources.tables import hadoop_fs, path_exists, read_text_file, write_text_file
 
 FIELD_COUNT = "field_count"
 
@@ -32,10 +33,10 @@ def canonical_key(path: Column) -> Column:
     return F.regexp_replace(path, "^file:///", "file:/")
 
 
-def read_landed_dir(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Every file below ``path`` (or every file of a list) as ``(file_key, written_at, body)``."""
+def read_landed_dir(spark: SparkSession, path: str | list[str], names: str = "*") -> DataFrame:
+    """Every file below ``path`` (or every file of a list) whose name fits ``names``, as ``(file_key, written_at, body)``."""
     paths = [path] if isinstance(path, str) else path
-    files = spark.read.option("recursiveFileLookup", True).text(paths, wholetext=True)
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", names).text(paths, wholetext=True)
     return files.select(
         canonical_key(F.col("_metadata.file_path")).alias("file_key"),
         F.col("_metadata.file_modification_time").alias("written_at"),
@@ -202,23 +203,19 @@ class RawTable:
         return self._committed().select("file_key")
 
     def load_new(self, landing_path: str, checkpoint: str) -> dict[str, int]:
-        """Load the files that reached a landing folder since the last call with this checkpoint.
+        """Load the batches that were completed in a landing folder since the last call with this checkpoint.
 
-        The folder is read as a file stream, so only new files are opened and no
-        list of files passes through the driver's Python code.  A batch repeated
-        after a stop skips the files that the manifest already holds.
+        Only their files are opened, chosen by name.  A load repeated after a stop
+        skips the files that the manifest already holds.
         """
         self.ensure()
-        stream = self.spark.readStream.format("text").option("wholetext", True).load(landing_path)
-        files = stream.select(canonical_key(F.col("_metadata.file_path")).alias("file_key"), F.col("value").alias("body"))
-        total = {"files": 0, "rows": 0, "rejected": 0}
-
-        def load_batch(batch: DataFrame, batch_id: int) -> None:
-            for name, n in self.load(batch).items():
-                total[name] += n
-
-        writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
-        writer.trigger(availableNow=True).start().awaitTermination()
+        position = f"{checkpoint.rstrip('/')}/last_batch"
+        last = int(read_text_file(self.spark, position) or -1)
+        new = BatchFiles(self.spark, landing_path).committed().where(F.col("batch_id") > last).select("writer", "batch_id").collect()
+        if not new:
+            return {"files": 0, "rows": 0, "rejected": 0}
+        total = self.load(read_landed_dir(self.spark, landing_path, names=f"{{{','.join(r.writer for r in new)}}}-*"))
+        write_text_file(self.spark, position, str(max(r.batch_id for r in new)))
         return total
 
     def load(self, files: DataFrame, only_new: bool = True) -> dict[str, int]:

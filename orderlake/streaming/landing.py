@@ -1,14 +1,13 @@
 """Landing the order topic as headed CSV batch files.
 
-:func:`land` is the standard path: a file sink with a checkpoint.  The sink's
-own log makes each micro-batch visible to readers only once it is complete,
-and the checkpoint makes a restarted query resume at the last committed batch,
-so stops and crashes neither lose nor double records.  Records are written
-under ``year=/month=/day=`` folders of the UTC write time, at most
-``max_rows`` records per file.
+:func:`land` is the standard path.  An entry that is written last makes each
+micro-batch visible to readers only once it is complete, and the checkpoint makes a
+restarted query resume at the last committed batch, so stops and crashes neither lose
+nor double records.  Records are written under ``year=/month=/day=`` folders of the UTC
+write time, at most ``max_rows`` records per file.
 
 :func:`land_with_retry` is the path for sinks that fail: each batch is
-written by ``foreachBatch`` into its own folder (an idempotent overwrite per
+written by ``foreachBatch`` into its own folder (an idempotent replacement per
 batch id), tried up to ``attempts`` times, and dead-lettered instead of
 dropped when every attempt fails.  The checkpoint only moves on after the
 batch is landed or dead-lettered.
@@ -19,6 +18,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,35 +26,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.schemas import ORDER_FIELDS, WIRE_SCHEMA
+from orderlake.sources.batch_files import BatchFiles
 from orderlake.sources.messages import decode, landing_records
 from orderlake.sources.tables import hadoop_fs, path_exists
 
-# CSV in Python's dialect: doubled quotes, spaces kept, header line first.
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\n",
-    "encoding": "UTF-8",
-}
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
-
-
 def _trigger(writer, interval: str | None):
     return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
 
 
-def with_write_date(records: DataFrame) -> DataFrame:
-    """Add the UTC write-date folders; in a stream the time is fixed per micro-batch."""
-    now = F.current_timestamp()
-    return records.select(
-        *ORDER_FIELDS,
-        F.year(now).alias("year"),
-        F.format_string("%02d", F.month(now)).alias("month"),
-        F.format_string("%02d", F.dayofmonth(now)).alias("day"),
-    )
+def write_date_folder(now: datetime) -> str:
+    """``year=/month=/day=`` of a UTC time."""
+    return f"year={now.year}/month={now.month:02d}/day={now.day:02d}"
 
 
 @dataclass
@@ -65,6 +47,7 @@ class LandingRun:
     landing_path: str
     quarantine_path: str
     queries: list[StreamingQuery] = field(default_factory=list)
+    landed: dict[int, int] = field(default_factory=dict)
 
     def await_done(self) -> None:
         for q in self.queries:
@@ -75,17 +58,19 @@ class LandingRun:
             q.stop()
 
     def metrics(self) -> dict[str, int]:
-        """Messages read and records landed, over the recent batches that Spark keeps progress of."""
+        """Messages read, over the recent batches that Spark keeps progress of, and records landed."""
         progress = self.queries[0].recentProgress or []
         read = sum(p.get("numInputRows", 0) for p in progress)
-        landed = sum((p.get("sink") or {}).get("numOutputRows", 0) or 0 for p in progress)
-        return {"messages_read": int(read), "records_landed": int(max(landed, 0))}
+        return {"messages_read": int(read), "records_landed": sum(self.landed.values())}
 
-    def await_flush(self, timeout_s: float = 600.0) -> None:
-        """Block until every query has finished a batch since it started, or has failed."""
-        deadline = time.monotonic() + timeout_s
+    def await_flush(self, timeout_s: float | None = None) -> None:
+        """Block until every query has finished a batch since it started, or has failed.
+
+        A large batch takes as long as it takes; only ``timeout_s`` sets a limit.
+        """
+        started = time.monotonic()
         while any(q.isActive and not q.recentProgress for q in self.queries):
-            if time.monotonic() > deadline:
+            if timeout_s is not None and time.monotonic() > started + timeout_s:
                 raise TimeoutError(f"no batch was landed within {timeout_s} s")
             time.sleep(0.1)
         for q in self.queries:
@@ -111,24 +96,30 @@ def land(
     ``max_rows``); without it they drain what is available and stop.
 
     A source with few partitions (one topic partition, one exported file)
-    writes all files of a batch from one task.  ``spread`` deals each batch
-    round-robin over that many write tasks first: one shuffle of the batch,
+    decodes and writes a whole batch in one task.  ``spread`` deals each batch
+    round-robin over that many tasks first: one shuffle of the batch,
     worth it when files are small and many.
     """
-    decoded = decode(messages, keep=["value"])
-    good = with_write_date(landing_records(decoded))
-    if spread:
-        good = good.repartition(spread)
-    quarantine_path = f"{landing_path.rstrip('/')}/_quarantine"
+    spark = messages.sparkSession
+    landed, files = {}, BatchFiles(spark, landing_path)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if files.has(batch_id):
+            return
+        # Dealt out before they are decoded: that is most of the work.
+        good = landing_records(decode(batch.repartition(spread) if spread else batch, keep=[]))
+        folder = write_date_folder(datetime.now(timezone.utc))
+        try:
+            landed[batch_id] = files.write(good, batch_id, folder, max_rows)["records"]
+        except Exception as failure:
+            # A stopped query ends here too. Spark searches the error's text for the cause and fails on a long one.
+            raise RuntimeError(str(failure)[:500]) from None
+
     land_query = _trigger(
-        good.writeStream.format("csv")
-        .options(**CSV_WRITE_OPTIONS)
-        .option("maxRecordsPerFile", max_rows)
-        .option("checkpointLocation", f"{checkpoint}/landing")
-        .partitionBy("year", "month", "day")
-        .outputMode("append"),
-        interval,
-    ).start(landing_path)
+        messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{checkpoint}/landing"), interval
+    ).start()
+    quarantine_path = f"{landing_path.rstrip('/')}/_quarantine"
+    decoded = decode(messages.repartition(spread) if spread else messages, keep=["value"])
     bad = decoded.where(~F.col("ok")).select("value", F.current_timestamp().alias("quarantined_at"))
     quarantine_query = _trigger(
         bad.writeStream.format("parquet")
@@ -136,7 +127,7 @@ def land(
         .outputMode("append"),
         interval,
     ).start(quarantine_path)
-    return LandingRun(messages.sparkSession, landing_path, quarantine_path, [land_query, quarantine_query])
+    return LandingRun(spark, landing_path, quarantine_path, [land_query, quarantine_query], landed)
 
 
 def wait_for_planned_batch(spark: SparkSession, checkpoint: str, batch_id: int, timeout_s: float = 120.0) -> None:
@@ -156,25 +147,12 @@ def wait_for_planned_batch(spark: SparkSession, checkpoint: str, batch_id: int,
 
 def read_landed(spark: SparkSession, landing_path: str) -> DataFrame:
     """The landed records read back (only committed batches), as text fields."""
-    return spark.read.schema(WIRE_SCHEMA).options(**CSV_READ_OPTIONS).csv(landing_path).select(*ORDER_FIELDS)
+    return BatchFiles(spark, landing_path).read().select(*ORDER_FIELDS)
 
 
 def landed_file_sizes(spark: SparkSession, landing_path: str) -> DataFrame:
     """Records in each committed landed file: ``file_name, records``."""
-    records = spark.read.schema(WIRE_SCHEMA).options(**CSV_READ_OPTIONS).csv(landing_path)
-    return records.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("records"))
-
-
-class DeadLettered(Exception):
-    """A batch failed every attempt and was written to the dead-letter folder."""
-
-
-def _count_files(spark: SparkSession, path: str) -> int:
-    """Data files below ``path``, listed in one call on the JVM side (hidden files excluded)."""
-    fs, jpath, _ = hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return 0
-    return len(spark.read.format("text").load(path).inputFiles())
+    return BatchFiles(spark, landing_path).read().groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
 
 
 def land_with_retry(
@@ -193,7 +171,7 @@ def land_with_retry(
 
     Batch ``b`` is written to ``<root>/landed/batch_id=b`` or, after
     ``attempts`` failures in a row, to ``<root>/dead_letter/batch_id=b``; both
-    writes overwrite that batch's folder, so a batch replayed after a crash is
+    writes replace what that batch had there, so a batch replayed after a crash is
     written again rather than twice.  Last, the batch's counts and its destination go to
     ``<root>/_metrics/batch_id=b``: that entry commits the batch, and readers
     take a batch only from the destination it names.  ``fail(batch_id, attempt)`` may return
@@ -204,20 +182,15 @@ def land_with_retry(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode(batch, keep=["value"]).persist()
+        decoded = decode(batch.repartition(spread) if spread else batch, keep=["value"]).persist()
         try:
             records = landing_records(decoded)
-            if spread:
-                records = records.repartition(spread)
             destination = None
             for attempt in range(1, attempts + 1):
                 try:
                     if fail is not None and fail(batch_id, attempt):
                         raise OSError(f"injected failure of batch {batch_id}, attempt {attempt}")
-                    out = f"{root}/landed/batch_id={batch_id}"
-                    records.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option(
-                        "maxRecordsPerFile", max_rows
-                    ).csv(out)
+                    written = BatchFiles(spark, f"{root}/landed").write(records, batch_id, f"batch_id={batch_id}", max_rows)
                     destination = "landed"
                     break
                 except Exception:
@@ -226,22 +199,10 @@ def land_with_retry(
                     if backoff_seconds:
                         time.sleep(backoff_seconds * attempt)
             if destination is None:
-                out = f"{root}/dead_letter/batch_id={batch_id}"
-                records.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(out)
+                written = BatchFiles(spark, f"{root}/dead_letter").write(records, batch_id, f"batch_id={batch_id}")
                 destination = "dead_letter"
-            figures = decoded.agg(
-                F.count(F.lit(1)).alias("messages_read"), F.count_if("ok").alias("records_landed")
-            ).first()
             metrics = spark.createDataFrame(
-                [
-                    (
-                        int(batch_id),
-                        int(batch.count()),
-                        int(figures["records_landed"]),
-                        _count_files(spark, out),
-                        destination,
-                    )
-                ],
+                [(int(batch_id), int(batch.count()), written["records"], written["files"], destination)],
                 "batch_id long, messages_read long, records_landed long, files_written long, destination string",
             )
             metrics.write.mode("overwrite").parquet(f"{root}/_metrics/batch_id={batch_id}")
@@ -255,13 +216,12 @@ def land_with_retry(
 def read_retry_output(spark: SparkSession, root: str) -> DataFrame:
     """Landed and dead-lettered records with their destination, each batch from the one it was committed to."""
     root = root.rstrip("/")
-    stored = T.StructType(WIRE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
     out = spark.createDataFrame([], T.StructType([T.StructField("destination", T.StringType())] + WIRE_SCHEMA.fields))
     for destination in ("landed", "dead_letter"):
         path = f"{root}/{destination}"
         if path_exists(spark, path):
             committed = read_batch_metrics(spark, root).where(F.col("destination") == destination).select("batch_id")
-            records = spark.read.schema(stored).options(**CSV_READ_OPTIONS).csv(path).join(committed, "batch_id", "left_semi")
+            records = BatchFiles(spark, path).read().join(committed, "batch_id", "left_semi")
             out = out.unionByName(records.select(F.lit(destination).alias("destination"), *ORDER_FIELDS))
     return out
 
