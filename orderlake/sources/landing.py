@@ -231,7 +231,8 @@ class RawTable:
         if only_new and known is not None:
             todo = files.join(known, "file_key", "left_anti")
         load_id = uuid.uuid4().hex
-        checked = validated(records(todo)).persist()
+        # Dealt out evenly by size first: however many files one task reads, none parses and holds them all.
+        checked = validated(records(todo.select("file_key", "body").hint("rebalance"))).persist()
         try:
             stats = checked.agg(
                 F.count_distinct("file_key").alias("files"),

@@ -61,7 +61,14 @@ def test_message_bodies_are_one_strict_object(spark):
         '{"a":{"b":1}}': {"a": '{"b":1}'}, "{}": {}, "[1]": None,
     }
     df = spark.createDataFrame([(b,) for b in bodies], "value string")
-    got = {r.value: r.o for r in df.select("value", jsontext.json_object(df.value).alias("o")).collect()}
+
+    def fields(o):
+        """The parsed object as one dict: nested values are taken from where they are kept as written."""
+        if o.main.plain is None:
+            return None
+        return {k: o.nested[k] if o.nested and v and v[0] in "[{" else v for k, v in o.main.plain.items()}
+
+    got = {r.value: fields(r.o) for r in df.select("value", jsontext.json_object(df.value).alias("o")).collect()}
     assert got == bodies
 
 
