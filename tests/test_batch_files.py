@@ -57,13 +57,13 @@ def test_a_flush_may_take_long(spark, monkeypatch):
 def test_files_of_one_task_are_parsed_by_several(spark, tmp_path):
     header = ",".join(ORDER_FIELDS)
     bodies = spark.range(0, 4000, 1, 1).select(
-        F.col("id").cast("string").alias("file_key"), F.concat(F.lit(f"{header}\n"), F.md5(F.col("id").cast("string")), F.lit("," * 10 + "\n")).alias("body")
+        F.col("id").cast("string").alias("file_key"), F.concat(F.lit(f"{header}\n"), F.substring(F.md5(F.col("id").cast("string")), 1, 12), F.lit("," * 10 + "\n")).alias("body")
     )
     sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
     for key, value in sizes.items():
         spark.conf.set(key, value)
     try:
-        RawTable(spark, str(tmp_path / "raw")).load(bodies)
+        assert RawTable(spark, str(tmp_path / "raw")).load(bodies)["rows"] == 4000
     finally:
         for key in sizes:
             spark.conf.unset(key)
