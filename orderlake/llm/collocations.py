@@ -35,9 +35,10 @@ from orderlake.operators.components import kept
 LONGEST = 4
 # A bit table has two to the power of this many bits (16 MB).
 TABLE_BITS = 27
-# So many leading bits of a phrase's hash are counted: shorter rows to shuffle, and more than the table holds.
+# So many leading bits of a phrase's hash are counted, which is more than the table holds.
 # Phrases that share them are counted together, which at worst lets a rare one through.
-COUNTED_BITS = 40
+# The first of these bits are a range of hashes; the other 24 are packed, three bytes for each phrase.
+COUNTED_BITS, PACKED_BITS = 38, 24
 # Phrases that a worker gathers before it counts them and passes the counts on.
 COUNTED_AT_ONCE = 1_500_000
 BREAKS = byte_set(b".,;:!?\n\x0b\x0c\r")
@@ -87,6 +88,24 @@ def _blocks(batches: Iterator[pa.RecordBatch], at_most: int) -> Iterator[_Block]
             yield _Block(words.dictionary, langs.dictionary, word, lang, found.piece, _hashes(words.dictionary)[word], _hashes(langs.dictionary)[lang])
 
 
+def _packed(hashes: np.ndarray) -> pa.RecordBatch:
+    """``range, rest``: sorted hashes of ``COUNTED_BITS`` bits, a row for each range."""
+    ranges, starts = np.unique(hashes >> np.uint64(PACKED_BITS), return_index=True)
+    ends = (np.append(starts, len(hashes)) * 3).astype(np.int32)
+    rest = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :3].tobytes()
+    packed = pa.Array.from_buffers(pa.binary(), len(ranges), [None, pa.py_buffer(ends), pa.py_buffer(rest)])
+    return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), packed], names=["range", "rest"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> np.ndarray:
+    """The hashes of :func:`_packed`."""
+    sizes = pc.binary_length(batch["rest"]).to_numpy() // 3
+    rest = np.frombuffer(b"".join(batch["rest"].to_pylist()), np.uint8).reshape(-1, 3)
+    hashes = np.zeros((len(rest), 8), np.uint8)
+    hashes[:, :3] = rest
+    return hashes.view("<u8").ravel() | np.repeat(batch["range"].to_numpy().astype(np.uint64) << np.uint64(PACKED_BITS), sizes)
+
+
 def _frequent_phrases(texts: DataFrame, lengths: tuple[int, ...], shorter: np.ndarray | None, least: int) -> np.ndarray:
     """The bit table of phrases of ``lengths`` words that occur ``least`` times, together with those in ``shorter``.
 
@@ -97,7 +116,8 @@ def _frequent_phrases(texts: DataFrame, lengths: tuple[int, ...], shorter: np.nd
     def counted(waiting: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         values, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
         waiting.clear()
-        yield from pa.table({"hash": values.view(np.int64), "n": times}).to_batches(100_000)
+        # Each hash is repeated as often as it occurred, but never more than it takes to be frequent.
+        yield from pa.Table.from_batches([_packed(np.repeat(values, np.minimum(times, least)))]).to_batches(10_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
@@ -107,13 +127,29 @@ def _frequent_phrases(texts: DataFrame, lengths: tuple[int, ...], shorter: np.nd
                 if known.value is not None:
                     parts = block.frequent(length - 1, known.value, TABLE_BITS)
                     hashes = hashes[parts[starts] & parts[starts + 1]]
-                waiting.append(hashes & np.uint64(2**64 - 2 ** (64 - COUNTED_BITS)))
+                waiting.append(hashes >> np.uint64(64 - COUNTED_BITS))
             if sum(map(len, waiting)) >= COUNTED_AT_ONCE:
                 yield from counted(waiting)
         yield from counted(waiting)
 
-    totals = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bits = totals.select(F.shiftrightunsigned("hash", 64 - TABLE_BITS).alias("bit"))
+    def frequent(hashes: np.ndarray) -> pa.RecordBatch:
+        values, times = np.unique(hashes, return_counts=True)
+        bits = np.unique(values[times >= least] >> np.uint64(COUNTED_BITS - TABLE_BITS))
+        return pa.RecordBatch.from_arrays([pa.array(bits.astype(np.int64))], names=["bit"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Ranges come in order, so all but the last one of a batch are complete.
+        begun = np.zeros(0, np.uint64)
+        for batch in batches:
+            if batch.num_rows:
+                hashes = np.concatenate([begun, _unpacked(batch)])
+                last = hashes >> np.uint64(PACKED_BITS) == batch["range"][-1].as_py()
+                begun = hashes[last]
+                yield frequent(hashes[~last])
+        yield frequent(begun)
+
+    packed = texts.mapInArrow(count, "range int, rest binary")
+    bits = packed.repartition("range").sortWithinPartitions("range").mapInArrow(add_up, "bit long")
     one = F.expr("shiftleft(1L, cast(bit % 64 as int))")
     filled = bits.groupBy(F.shiftright("bit", 6).alias("place")).agg(F.bit_or(one).alias("bits")).toArrow()
     table = np.zeros(2**TABLE_BITS // 64, np.int64) if shorter is None else shorter.view(np.int64).copy()

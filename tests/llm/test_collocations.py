@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +56,11 @@ def test_blocks_full_bit_tables_and_odd_rows(spark, monkeypatch, block, bits):
 
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_counted_hashes_take_three_bytes_each():
+    hashes = np.sort(np.random.default_rng(1).integers(0, 2**collocations.COUNTED_BITS, 200_000, np.uint64))
+    packed = collocations._packed(hashes)
+    assert np.array_equal(collocations._unpacked(packed), hashes)
+    assert packed.slice(7).num_rows + 7 == packed.num_rows <= 2 ** (collocations.COUNTED_BITS - collocations.PACKED_BITS)
+    assert sum(len(r.as_py()) for r in packed["rest"]) == 3 * len(hashes)
