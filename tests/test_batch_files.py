@@ -36,6 +36,14 @@ def test_readers_see_complete_batches_only(spark, tmp_path):
     assert RawTable(spark, str(tmp_path / "raw")).load_new(root, str(tmp_path / "load")) == {"files": 15, "rows": 100, "rejected": 0}
 
 
+def test_one_task_reads_many_files(spark, tmp_path):
+    files, rows = BatchFiles(spark, str(tmp_path / "landing")), made_up_records(spark, 400)
+    assert files.write(rows, 0, "day=01", max_rows=1)["files"] == 400
+    assert files.read().rdd.getNumPartitions() == 1
+    assert files.read().count() == 400
+    assert sorted(r["file"] for r in files.names().collect()) == sorted(r["file"] for r in files.bodies().collect())
+
+
 def test_a_flush_may_take_long(spark, monkeypatch):
     hours = iter(range(0, 10**7, 3600))
     monkeypatch.setattr(landing.time, "monotonic", lambda: next(hours))
