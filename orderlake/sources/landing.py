@@ -211,25 +211,29 @@ class RawTable:
         self.ensure()
         position = f"{checkpoint.rstrip('/')}/last_batch"
         last = int(read_text_file(self.spark, position) or -1)
-        new = BatchFiles(self.spark, landing_path).committed().where(F.col("batch_id") > last).select("writer", "batch_id").collect()
-        if not new:
+        landed = BatchFiles(self.spark, landing_path)
+        newest = landed.committed().agg(F.max("batch_id")).first()[0]
+        if newest is None or newest <= last:
             return {"files": 0, "rows": 0, "rejected": 0}
-        total = self.load(read_landed_dir(self.spark, landing_path, names=f"{{{','.join(r.writer for r in new)}}}-*"))
-        write_text_file(self.spark, position, str(max(r.batch_id for r in new)))
+        fs, jpath, _ = hadoop_fs(self.spark, landing_path)
+        key = canonical_key(F.concat(F.lit(f"{fs.makeQualified(jpath).toUri()}/"), "file")).alias("file_key")
+        total = self.load(landed.bodies(last).select(key, "body"), keys=landed.names(last).select(key))
+        write_text_file(self.spark, position, str(newest))
         return total
 
-    def load(self, files: DataFrame, only_new: bool = True) -> dict[str, int]:
+    def load(self, files: DataFrame, only_new: bool = True, keys: DataFrame | None = None) -> dict[str, int]:
         """Append the valid records of ``files``; quarantine the rest with their file key.
 
         With ``only_new`` (the default) files whose key is in the manifest are
         skipped; otherwise every file is loaded again, as the original loader did.
+        ``keys`` may give the keys of ``files`` where that saves reading the files a second time.
         Returns the numbers of files, rows appended and records rejected.
         """
         self.ensure()
-        todo = files
+        todo, keys = files, files.select("file_key") if keys is None else keys
         known = self.loaded_keys()
         if only_new and known is not None:
-            todo = files.join(known, "file_key", "left_anti")
+            todo, keys = (df.join(known, "file_key", "left_anti") for df in (todo, keys))
         load_id = uuid.uuid4().hex
         # Dealt out evenly by size first: however many files one task reads, none parses and holds them all.
         checked = validated(records(todo.select("file_key", "body").hint("rebalance"))).persist()
@@ -244,7 +248,7 @@ class RawTable:
             good.write.parquet(f"{self.rows_path}/load_id={load_id}")
             bad.write.parquet(f"{self.quarantine_path}/load_id={load_id}")
             # The manifest entry commits the load; files without records are recorded too.
-            todo.select("file_key").distinct().write.parquet(f"{self.manifest_path}/load_id={load_id}")
+            keys.distinct().write.parquet(f"{self.manifest_path}/load_id={load_id}")
         finally:
             checked.unpersist()
         return {"files": int(stats["files"]), "rows": int(stats["rows"]), "rejected": int(stats["rejected"])}

@@ -44,6 +44,21 @@ def test_one_task_reads_many_files(spark, tmp_path):
     assert sorted(r["file"] for r in files.names().collect()) == sorted(r["file"] for r in files.bodies().collect())
 
 
+def test_a_load_reads_each_landed_file_once(spark, tmp_path):
+    opened = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def body(key):
+        opened.add(1)
+        return f"{','.join(ORDER_FIELDS)}\n{key}{',' * 10}\n"
+
+    keys = spark.range(50).select(F.col("id").cast("string").alias("file_key"))
+    loaded = RawTable(spark, str(tmp_path / "raw")).load(keys.withColumn("body", body.asNondeterministic()("file_key")), keys=keys)
+    assert loaded == {"files": 50, "rows": 50, "rejected": 0}
+    assert opened.value == 50
+    assert RawTable(spark, str(tmp_path / "raw")).loaded_keys().count() == 50
+
+
 def test_a_flush_may_take_long(spark, monkeypatch):
     hours = iter(range(0, 10**7, 3600))
     monkeypatch.setattr(landing.time, "monotonic", lambda: next(hours))
