@@ -19,16 +19,30 @@ _NEXT_NUMBER = rf'(?s)\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=[ \t\n\r]*+[,\
 _ONE_OBJECT = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*\z"
 # A value that may be an object or array; in quoted text it does no harm.
 _MAY_NEST = r":[ \t\n\r]*[\[{]"
+# Likewise a digit or minus that may begin a number; most bodies have only quoted values.
+_MAY_HAVE_NUMBER = r"[:,\[ \t\n\r]-?[0-9]"
 
 
-def _as_object(value: Column) -> Column:
+def _as_object(value: Column, text: Column) -> Column:
+    """``text``, which is ``value`` or the same with quoted numbers, as a map; NULL if it is not one object."""
     # As the only element of an array, the body must be one whole object.
-    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), _OBJECTS, _STRICT)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _OBJECTS, _STRICT)
     # Inside a lambda the result can be used twice without parsing twice.
     only = F.get(F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 1, F.get(p, F.lit(0)))), F.lit(0))
     return F.when(value.rlike(_ONE_OBJECT), only)
 
 
+def _plain(value: Column) -> Column:
+    # Quoted, a number keeps its digits as written.
+    quoted = F.when(value.rlike(_MAY_HAVE_NUMBER), F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"')).otherwise(value)
+    return _as_object(value, quoted)
+
+
+def is_json_object(value: Column) -> Column:
+    """Whether the body is a JSON object, as :func:`json_object` sees it."""
+    return _plain(value).isNotNull()
+
+
 def json_object(value: Column) -> Column:
     """The body parsed as a JSON object, or NULL when it is not one.
 
@@ -38,9 +52,8 @@ def json_object(value: Column) -> Column:
     strict JSON parser.  :func:`order_fields` reads the result; keep it in a column of its
     own, as each use of this expression parses the body again.
     """
-    # Quoted, a number keeps its digits as written.
-    plain = _as_object(F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"'))
-    nested = F.when(value.rlike(_MAY_NEST), _as_object(value))
+    plain = _plain(value)
+    nested = F.when(value.rlike(_MAY_NEST), _as_object(value, value))
     names = F.transform(F.array(plain), lambda p: F.struct(p.alias("plain"), (F.size(F.array_distinct(F.map_keys(p))) < F.size(p)).alias("repeats")))
     return F.struct(F.get(names, F.lit(0)).alias("main"), nested.alias("nested"))
 

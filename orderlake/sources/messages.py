@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.jsontext import json_object, order_fields
+from orderlake.functions.jsontext import is_json_object, json_object, order_fields
 from orderlake.functions.rules import is_calendar_date
 from orderlake.schemas import ORDER_FIELDS
 
@@ -29,6 +29,11 @@ def decode(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return parsed.select(*keep, F.inline(F.array(record)))
 
 
+def not_objects(messages: DataFrame) -> DataFrame:
+    """``value`` of the ordinary messages whose body is not a JSON object: those that :func:`decode` finds not ``ok``."""
+    return messages.where(F.col("error").isNull()).select("value").where(~is_json_object(F.col("value").cast("string")))
+
+
 def landing_records(decoded: DataFrame) -> DataFrame:
     """The record a decoded message lands as: empty text becomes NULL (an empty CSV field)."""
     return decoded.where("ok").select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in ORDER_FIELDS])
@@ -64,7 +69,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     before the shuffle, which carries one row per name and type.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    bodies = messages.where(F.col("error").isNull() & json_object(F.col("value").cast("string"))["main"]["plain"].isNotNull())
+    bodies = messages.where(F.col("error").isNull() & is_json_object(F.col("value").cast("string")))
     values = bodies.select("broker_ts", F.try_parse_json("value").cast("map<string,variant>").alias("_fields"))
     carried = F.transform(
         F.map_entries("_fields"), lambda e: F.struct(e["key"].alias("field_name"), _json_type(e["value"]).alias("json_type"))

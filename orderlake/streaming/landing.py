@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.schemas import ORDER_FIELDS, WIRE_SCHEMA
 from orderlake.sources.batch_files import BatchFiles
-from orderlake.sources.messages import decode, landing_records
+from orderlake.sources.messages import decode, landing_records, not_objects
 from orderlake.sources.tables import hadoop_fs, path_exists
 
 def _trigger(writer, interval: str | None):
@@ -119,8 +119,7 @@ def land(
         messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{checkpoint}/landing"), interval
     ).start()
     quarantine_path = f"{landing_path.rstrip('/')}/_quarantine"
-    decoded = decode(messages.repartition(spread) if spread else messages, keep=["value"])
-    bad = decoded.where(~F.col("ok")).select("value", F.current_timestamp().alias("quarantined_at"))
+    bad = not_objects(messages.repartition(spread) if spread else messages).withColumn("quarantined_at", F.current_timestamp())
     quarantine_query = _trigger(
         bad.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/quarantine")

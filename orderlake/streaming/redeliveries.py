@@ -23,7 +23,7 @@ from orderlake.plans.running_report import RunningReport, added_up, figures
 from orderlake.schemas import ORDER_FIELDS
 from orderlake.sources.batch_files import BatchFiles
 from orderlake.sources.landing import validated
-from orderlake.sources.messages import decode, landing_records
+from orderlake.sources.messages import decode, landing_records, not_objects
 from orderlake.sources.tables import hadoop_fs, path_exists
 
 WINDOW = "interval 24 hours"
@@ -110,8 +110,7 @@ def land_once(messages: DataFrame, root: str, checkpoint: str, *, max_rows: int
         bodies = taken.where(copies > 0).select(F.explode(F.array_repeat("value", copies)).alias("value"), F.lit(None).cast("string").alias("error"))
         records = landing_records(decode(bodies, keep=[]))
         BatchFiles(batch.sparkSession, f"{root}/landed").write(records, batch_id, f"batch_id={batch_id}", max_rows)
-        bad = decode(batch, keep=["value"]).where(~F.col("ok")).select("value")
-        bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
+        not_objects(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
 
     return _start(messages, write_batch, checkpoint, interval)
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from orderlake.functions.jsontext import json_object, order_fields
 from orderlake.schemas import ORDER_FIELDS
+from orderlake.sources import messages
+from tests import bruteforce as B
 
 NUMBERS = ["0", "-0", "1.50", "1e2", "-0.0", "1E+05", "12345678901234567890123", "0.10000000000000000001", "-7"]
 BROKEN = ["01", "1.", ".5", "+1", "--1", "1 2", "NaN", "Infinity", "tru", "'x'", "1.5.2", "0x1", "-", "1e", "[1,]", "{1:2}", "{1.5:2}", '{"a" 1}', "[1 1]", '"a', '"\n"']
@@ -82,3 +85,12 @@ def test_a_body_is_parsed_once_per_message(spark, small_dir):
     plan = message_arrival_lag(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     # Once with numbers kept as written, once for nested values.
     assert plan.count("from_json") <= 2
+
+
+def test_bodies_set_apart_are_those_that_do_not_decode(spark):
+    # Bodies made up for the test.
+    bodies = ['{"price": 1.50}', '{"price":-2,"x":[3, 4]}', '{"price":01}', '{"price":.5}', '{"price":1.}', "5", "[1]", '"a"', "{}", "", None, '{"a":1} {"b":2}', '{"a":"b, 5}']
+    rows = spark.createDataFrame([(b, None) for b in bodies] + [("x", "broker error")], "value string, error string")
+    apart = [r.value for r in messages.not_objects(rows).collect()]
+    assert Counter(apart) == Counter(r.value for r in messages.decode(rows, keep=["value"]).where("not ok").collect())
+    assert Counter(apart) == Counter(b for b in bodies if b is None or not B.decode_value(b)[0])
