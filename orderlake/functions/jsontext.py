@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.schemas import ORDER_FIELDS
+from orderlake.schemas import ORDER_FIELDS, WIRE_SCHEMA
 
 # Strict JSON: neither single-quoted text nor NaN is JSON.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
@@ -19,28 +19,41 @@ _NEXT_NUMBER = rf'(?s)\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=[ \t\n\r]*+[,\
 _ONE_OBJECT = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*\z"
 # A value that may be an object or array; in quoted text it does no harm.
 _MAY_NEST = r":[ \t\n\r]*[\[{]"
-# Likewise a digit or minus that may begin a number; most bodies have only quoted values.
-_MAY_HAVE_NUMBER = r"[:,\[ \t\n\r]-?[0-9]"
+# The same or a number; most bodies have only quoted values.
+_MAY_BE_UNQUOTED = r":[ \t\n\r]*+[-0-9\[{]"
 
 
-def _as_object(value: Column, text: Column) -> Column:
-    """``text``, which is ``value`` or the same with quoted numbers, as a map; NULL if it is not one object."""
-    # As the only element of an array, the body must be one whole object.
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _OBJECTS, _STRICT)
+def _objects(value: Column, text: Column, objects: T.ArrayType, count: Column) -> Column:
+    """The ``count`` objects that ``text``, made from ``value``, consists of; NULL if ``value`` is not one object."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), objects, _STRICT)
     # Inside a lambda the result can be used twice without parsing twice.
-    only = F.get(F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 1, F.get(p, F.lit(0)))), F.lit(0))
-    return F.when(value.rlike(_ONE_OBJECT), only)
+    whole = F.get(F.transform(F.array(parsed), lambda p: F.when(F.size(p) == count, p)), F.lit(0))
+    # Only bodies with space around them need the pattern.
+    return F.when((value.startswith("{") & value.endswith("}")) | value.rlike(_ONE_OBJECT), whole)
 
 
-def _plain(value: Column) -> Column:
-    # Quoted, a number keeps its digits as written.
-    quoted = F.when(value.rlike(_MAY_HAVE_NUMBER), F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"')).otherwise(value)
-    return _as_object(value, quoted)
+def _numbers_quoted(value: Column) -> Column:
+    """``value`` with its numbers as strings: parsed so, a number keeps its digits as written."""
+    return F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"')
 
 
 def is_json_object(value: Column) -> Column:
     """Whether the body is a JSON object, as :func:`json_object` sees it."""
-    return _plain(value).isNotNull()
+    any_object = _objects(value, _numbers_quoted(value), _OBJECTS, F.lit(1))
+    return F.when(is_plain_text(value), quoted_order(value).isNotNull()).otherwise(any_object.isNotNull())
+
+
+def is_plain_text(value: Column) -> Column:
+    """Whether a body has neither numbers nor nested values, so that :func:`quoted_order` can read it."""
+    return ~F.coalesce(value.rlike(_MAY_BE_UNQUOTED), F.lit(False))
+
+
+def quoted_order(value: Column) -> Column:
+    """The 11 order fields, as :func:`order_fields` gives them, of a body with quoted values only; NULL if it is not an object.
+
+    This takes a third of the time of :func:`json_object`, which reads any body.
+    """
+    return F.get(_objects(value, value, T.ArrayType(WIRE_SCHEMA), F.lit(1)), F.lit(0))
 
 
 def json_object(value: Column) -> Column:
@@ -52,10 +65,17 @@ def json_object(value: Column) -> Column:
     strict JSON parser.  :func:`order_fields` reads the result; keep it in a column of its
     own, as each use of this expression parses the body again.
     """
-    plain = _plain(value)
-    nested = F.when(value.rlike(_MAY_NEST), _as_object(value, value))
-    names = F.transform(F.array(plain), lambda p: F.struct(p.alias("plain"), (F.size(F.array_distinct(F.map_keys(p))) < F.size(p)).alias("repeats")))
-    return F.struct(F.get(names, F.lit(0)).alias("main"), nested.alias("nested"))
+    # Both forms are parsed at once; no string can reach over the line break between them.
+    may_nest = F.coalesce(value.rlike(_MAY_NEST), F.lit(False))
+    as_written = F.when(may_nest, F.concat(F.lit("\n,"), value)).otherwise("")
+    found = _objects(value, F.concat(_numbers_quoted(value), as_written), _OBJECTS, F.when(may_nest, 2).otherwise(1))
+
+    def parts(p: Column) -> Column:
+        plain = F.get(p, F.lit(0))
+        repeats = F.size(F.array_distinct(F.map_keys(plain))) < F.size(plain)
+        return F.struct(F.struct(plain.alias("plain"), repeats.alias("repeats")).alias("main"), F.get(p, F.lit(1)).alias("nested"))
+
+    return F.get(F.transform(F.array(found), parts), F.lit(0))
 
 
 def _value(obj: Column, repeats: Column, name: str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.jsontext import is_json_object, json_object, order_fields
+from orderlake.functions.jsontext import is_json_object, is_plain_text, json_object, order_fields, quoted_order
 from orderlake.functions.rules import is_calendar_date
 from orderlake.schemas import ORDER_FIELDS
 
@@ -22,11 +22,16 @@ def decode(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     fields are NULL.  Columns named in ``keep`` are carried along first.
     """
     keep = keep if keep is not None else ["msg_id"]
-    # Exploding a single element keeps Spark from working out the body, or a field, anew at every use.
-    obj = F.explode(F.array(json_object(F.col("value").cast("string"))))
-    parsed = messages.where(F.col("error").isNull()).select(*keep, obj.alias("_obj"))
-    record = F.struct(F.col("_obj.main.plain").isNotNull().alias("ok"), *order_fields(F.col("_obj")))
-    return parsed.select(*keep, F.inline(F.array(record)))
+    value = F.col("value").cast("string")
+    def record(ok: Column, fields: list[Column]) -> Column:
+        return F.struct(ok.alias("ok"), *[f.alias(name) for f, name in zip(fields, ORDER_FIELDS)])
+
+    # Most bodies have only quoted values and need no map of all their names.  Transforming and then exploding a
+    # single element keeps Spark from working out the body, or a field, anew at every use.
+    quoted = F.transform(F.array(quoted_order(value)), lambda o: record(o.isNotNull(), [o[name] for name in ORDER_FIELDS]))
+    others = F.transform(F.array(json_object(value)), lambda o: record(o["main"]["plain"].isNotNull(), order_fields(o)))
+    records = F.when(is_plain_text(value), quoted).otherwise(others)
+    return messages.where(F.col("error").isNull()).select(*keep, F.inline(records))
 
 
 def not_objects(messages: DataFrame) -> DataFrame:

@@ -181,32 +181,29 @@ def land_with_retry(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode(batch.repartition(spread) if spread else batch, keep=["value"]).persist()
-        try:
-            records = landing_records(decoded)
-            destination = None
-            for attempt in range(1, attempts + 1):
-                try:
-                    if fail is not None and fail(batch_id, attempt):
-                        raise OSError(f"injected failure of batch {batch_id}, attempt {attempt}")
-                    written = BatchFiles(spark, f"{root}/landed").write(records, batch_id, f"batch_id={batch_id}", max_rows)
-                    destination = "landed"
+        # Only a repeated write decodes anew: keeping the decoded batch would cost every batch more.
+        records = landing_records(decode(batch.repartition(spread) if spread else batch, keep=[]))
+        destination = None
+        for attempt in range(1, attempts + 1):
+            try:
+                if fail is not None and fail(batch_id, attempt):
+                    raise OSError(f"injected failure of batch {batch_id}, attempt {attempt}")
+                written = BatchFiles(spark, f"{root}/landed").write(records, batch_id, f"batch_id={batch_id}", max_rows)
+                destination = "landed"
+                break
+            except Exception:
+                if attempt == attempts:
                     break
-                except Exception:
-                    if attempt == attempts:
-                        break
-                    if backoff_seconds:
-                        time.sleep(backoff_seconds * attempt)
-            if destination is None:
-                written = BatchFiles(spark, f"{root}/dead_letter").write(records, batch_id, f"batch_id={batch_id}")
-                destination = "dead_letter"
-            metrics = spark.createDataFrame(
-                [(int(batch_id), int(batch.count()), written["records"], written["files"], destination)],
-                "batch_id long, messages_read long, records_landed long, files_written long, destination string",
-            )
-            metrics.write.mode("overwrite").parquet(f"{root}/_metrics/batch_id={batch_id}")
-        finally:
-            decoded.unpersist()
+                if backoff_seconds:
+                    time.sleep(backoff_seconds * attempt)
+        if destination is None:
+            written = BatchFiles(spark, f"{root}/dead_letter").write(records, batch_id, f"batch_id={batch_id}")
+            destination = "dead_letter"
+        metrics = spark.createDataFrame(
+            [(int(batch_id), int(batch.count()), written["records"], written["files"], destination)],
+            "batch_id long, messages_read long, records_landed long, files_written long, destination string",
+        )
+        metrics.write.mode("overwrite").parquet(f"{root}/_metrics/batch_id={batch_id}")
 
     writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, interval).start()

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from orderlake.functions.jsontext import json_object, order_fields
+from orderlake.functions.jsontext import is_plain_text, json_object, order_fields, quoted_order
 from orderlake.schemas import ORDER_FIELDS
 from orderlake.sources import messages
 from tests import bruteforce as B
@@ -94,3 +94,15 @@ def test_bodies_set_apart_are_those_that_do_not_decode(spark):
     apart = [r.value for r in messages.not_objects(rows).collect()]
     assert Counter(apart) == Counter(r.value for r in messages.decode(rows, keep=["value"]).where("not ok").collect())
     assert Counter(apart) == Counter(b for b in bodies if b is None or not B.decode_value(b)[0])
+
+
+def test_quoted_bodies_are_read_without_a_map_of_their_names(spark):
+    # Bodies made up for the test: repeated and unknown names, escapes, space, and some that are not JSON.
+    quoted = ['{"price": "1.50", "price": "2"}', '{"x": "\\u00e9", "price": "a: \\"1"}', '\n{"price" :\ttrue, "country": null}\n', "{}"]
+    broken = ["", "{", '{"price": tru}', '{"price": "a}', '{"price": "a"} {}', '{"price": "a"},{"price": "b"}', '["a"]', '{"x": \'a\'}', '{"x": NaN}']
+    rows = spark.createDataFrame([(b,) for b in quoted + broken], "value string")
+    got = {r.value: (r.plain, r.o) for r in rows.select("value", is_plain_text(F.col("value")).alias("plain"), quoted_order(F.col("value")).alias("o")).collect()}
+    assert all(plain for plain, _ in got.values())
+    assert [b for b in quoted + broken if got[b][1] is None] == broken
+    for body in quoted:
+        assert all(same(got[body][1][name], expected(body).get(name)) for name in ORDER_FIELDS)

@@ -17,6 +17,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from orderlake.jobs import reference_sql as S
 from orderlake.jobs import streams
@@ -198,3 +199,14 @@ def test_a_load_opens_only_new_landed_files(spark, tmp_path):
     assert counts[0] > 0 and counts[1] > 0
     assert table.read().count() == len(_typed_raw(_landed_expected("sf0.001")))
     assert table.load_new(out, str(tmp_path / "load")) == {"files": 0, "rows": 0, "rejected": 0}
+
+
+def test_a_retried_batch_is_not_copied_before_it_lands(spark, tmp_path, monkeypatch):
+    copies = []
+    keep = DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: copies.append(df) or keep(df, *level))
+    root = str(tmp_path / "out")
+    stream = subscribe_files(spark, _write_topic_files(tmp_path, 1))
+    landing.land_with_retry(stream, root, str(tmp_path / "ckpt"), fail=lambda b, attempt: attempt < 3).awaitTermination()
+    assert Counter(tuple(r)[1:] for r in landing.read_retry_output(spark, root).collect()) == Counter(_landed_expected("sf0.001"))
+    assert not copies
