@@ -70,24 +70,27 @@ class BatchFiles:
     def has(self, batch_id: int) -> bool:
         return path_exists(self.spark, f"{self.root}/_committed/batch_id={batch_id}/_SUCCESS")
 
-    def write(self, records: DataFrame, batch_id: int, folder: str, max_rows: int | None = None) -> dict[str, int]:
+    def write(self, records: DataFrame, batch_id: int, folder: str, max_rows: int | None = None, folder_per_task: bool = False) -> dict[str, int]:
         """Write ``records`` to ``<root>/<folder>``, at most ``max_rows`` per file, in place of what the batch had before.
 
+        With ``folder_per_task`` each task writes to a folder of its own below that: tasks that add
+        very many files to the same folder wait for each other.
         Returns the numbers of files and records.
         """
         root, header = self.root, ",".join(ORDER_FIELDS)
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             store, base = fs.FileSystem.from_uri(root)
-            store.create_dir(f"{base}/{folder}", recursive=True)
             writer, files, written, out = uuid.uuid4().hex, 0, 0, None
+            target = f"{folder}/{writer}" if folder_per_task else folder
+            store.create_dir(f"{base}/{target}", recursive=True)
             try:
                 for batch in batches:
                     lines = batch["line"].to_pylist()
                     at = 0
                     while at < len(lines):
                         if out is None:
-                            out = store.open_output_stream(f"{base}/{_file_name(folder, writer, files)}")
+                            out = store.open_output_stream(f"{base}/{_file_name(target, writer, files)}")
                             out.write(f"{header}\n".encode())
                             files, room = files + 1, max_rows
                         part = lines[at:] if room is None else lines[at:at + room]
@@ -102,7 +105,7 @@ class BatchFiles:
                 if out is not None:
                     out.close()
             if files:
-                yield pa.RecordBatch.from_pylist([{"writer": writer, "folder": folder, "files": files, "records": written}])
+                yield pa.RecordBatch.from_pylist([{"writer": writer, "folder": target, "files": files, "records": written}])
 
         lines = records.select(F.to_csv(F.struct(*ORDER_FIELDS), CSV_WRITE_OPTIONS).alias("line"))
         done = [tuple(r) for r in lines.mapInArrow(write_files, _WRITTEN).collect()]

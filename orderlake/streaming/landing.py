@@ -188,7 +188,7 @@ def land_with_retry(
             try:
                 if fail is not None and fail(batch_id, attempt):
                     raise OSError(f"injected failure of batch {batch_id}, attempt {attempt}")
-                written = BatchFiles(spark, f"{root}/landed").write(records, batch_id, f"batch_id={batch_id}", max_rows)
+                written = BatchFiles(spark, f"{root}/landed").write(records, batch_id, f"batch_id={batch_id}", max_rows, folder_per_task=True)
                 destination = "landed"
                 break
             except Exception:

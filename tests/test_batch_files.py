@@ -36,6 +36,13 @@ def test_readers_see_complete_batches_only(spark, tmp_path):
     assert RawTable(spark, str(tmp_path / "raw")).load_new(root, str(tmp_path / "load")) == {"files": 15, "rows": 100, "rejected": 0}
 
 
+def test_tasks_can_write_to_folders_of_their_own(spark, tmp_path):
+    files, rows = BatchFiles(spark, str(tmp_path / "landing")), made_up_records(spark, 100)
+    assert files.write(rows, 0, "batch_id=0", max_rows=8, folder_per_task=True) == {"files": 15, "records": 100}
+    assert len(glob.glob(f"{tmp_path}/landing/batch_id=0/*")) == 3
+    assert sorted(map(str, files.read().select(*ORDER_FIELDS).collect())) == sorted(map(str, rows.collect()))
+
+
 def test_one_task_reads_many_files(spark, tmp_path):
     files, rows = BatchFiles(spark, str(tmp_path / "landing")), made_up_records(spark, 400)
     assert files.write(rows, 0, "day=01", max_rows=1)["files"] == 400
