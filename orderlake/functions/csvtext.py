@@ -32,7 +32,8 @@ def split_records(body: Column) -> Column:
     # Each record is matched together with the line end before it, so no
     # match is ever empty and the regex engine never skips a character.
     trimmed = F.regexp_replace(body, r"\n\z", "")
-    return F.regexp_extract_all(F.concat(F.lit("\n"), trimmed), F.lit(f"\\n({RECORD})"), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit("\n"), trimmed), F.lit(f"\\n({RECORD})"), 1)
+    return F.when(body.contains('"'), quoted).otherwise(F.split(trimmed, "\n", -1))
 
 
 def split_fields(record: Column) -> Column:
@@ -49,6 +50,13 @@ def is_well_formed(record: Column) -> Column:
     return record.rlike(WELL_FORMED)
 
 
+def fields_of(record: Column) -> Column:
+    """Array of the field values of one record, or NULL when its quotes are misplaced."""
+    quoted = F.when(is_well_formed(record), F.transform(split_fields(record), unquote))
+    # Most records have no quotes at all: every comma then ends a field.
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ",", -1))
+
+
 def unquote(field: Column) -> Column:
     """Field value: outer quotes removed and doubled quotes undone."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)

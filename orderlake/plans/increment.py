@@ -99,9 +99,13 @@ def load_csv(spark: SparkSession, csv_path: str, root: str, *, slices_per_run: l
 
     ``slices_per_run`` has one entry per increment: how many slices it sends, None for all that are left.
     """
-    source = read_orders_csv(spark, csv_path)
-    for max_slices in slices_per_run:
-        ingest_increment(spark, source, PipelinePaths(root), max_slices=max_slices, landing_spread=landing_spread)
+    # The file can only be read in one piece: that is done once, and its records are then dealt out.
+    source = read_orders_csv(spark, csv_path).repartition(spark.sparkContext.defaultParallelism).persist()
+    try:
+        for max_slices in slices_per_run:
+            ingest_increment(spark, source, PipelinePaths(root), max_slices=max_slices, landing_spread=landing_spread)
+    finally:
+        source.unpersist()
     return RawTable(spark, f"{root}/raw_orders").read()
 
 

@@ -94,11 +94,10 @@ def records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
     exploded = files.select("file_key", *keep, F.posexplode(csvtext.split_records(F.col("body"))).alias("_pos", "_record"))
     data = exploded.where(F.col("_pos") > 0)
-    fields = F.transform(csvtext.split_fields(F.col("_record")), csvtext.unquote)
     return data.select(
         "file_key",
         F.col("_pos").cast("int").alias("record_no"),
-        F.when(csvtext.is_well_formed(F.col("_record")), fields).alias("fields"),
+        csvtext.fields_of(F.col("_record")).alias("fields"),
         *([*keep, "_record"] if keep else []),
     )
 

@@ -37,3 +37,11 @@ def test_records_and_fields_round_trip(spark):
     assert all(r["ok"] for r in parsed)
     got = sorted((r["doc_no"], r["i"], list(r["fields"])) for r in parsed)
     assert got == sorted(expected)
+
+
+def test_fields_of_records_with_and_without_quotes(spark):
+    records = {"": [""], "a,,é": ["a", "", "é"], ",": ["", ""], "a\r, b ": ["a\r", " b "], '"a,b","c""d",': ["a,b", 'c"d', ""], 'a"b,c': None}
+    df = spark.createDataFrame([(r,) for r in records], "record string")
+    got = df.select("record", csvtext.fields_of(F.col("record")), csvtext.split_records(F.concat(F.lit("h\n"), "record", F.lit("\n")))).collect()
+    assert {r[0]: r[1] for r in got} == records
+    assert all(r[2] == ["h", r[0]] for r in got)

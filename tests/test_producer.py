@@ -7,7 +7,9 @@ import json
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from orderlake.plans import increment
 from orderlake.sources import source_file
 from tests import bruteforce as B
 from tests.conftest import data_root
@@ -51,3 +53,21 @@ def test_publish_in_runs_resumes_at_the_cursor(spark, small_dir, tmp_path):
         assert slice_no == (rank - 1) // 8
         assert list(body) == B.FIELDS
         assert body == {f: row[f] for f in B.FIELDS}
+
+
+def test_increments_parse_the_source_file_once(spark, tmp_path, monkeypatch):
+    # Made-up orders for the test; 40 records are five slices.
+    path = tmp_path / "orders.csv"
+    path.write_text("\n".join([",".join(B.FIELDS), *[f"T{i}" + "," * 10 for i in range(40)]]) + "\n")
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        parsed.add(1)
+        return text
+
+    read = source_file.read_orders_csv
+    monkeypatch.setattr(increment, "read_orders_csv", lambda s, p: read(s, p).withColumn("transaction", counted.asNondeterministic()("transaction")))
+    loaded = increment.load_csv(spark, str(path), str(tmp_path / "pipeline"), slices_per_run=[2, None, None])
+    assert sorted(r.transaction for r in loaded.collect()) == sorted(f"T{i}" for i in range(40))
+    assert parsed.value == 40
